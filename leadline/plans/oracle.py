@@ -1,0 +1,69 @@
+"""Comparison of a job's result with reference SQL run in DuckDB.
+
+Used by the test suite: the input tables are registered as DuckDB views under their
+own names, the SQL runs there, and both results are compared as multisets of rows.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+INPUT_TABLES = ("lead_exports", "contract_exports", "contract_history")
+
+
+def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("set TimeZone = 'UTC'")
+    for name in INPUT_TABLES:
+        path = os.path.join(root, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"create view {name} as select * from read_parquet('{path}')")
+    rel = con.sql(sql)
+    return rel.columns, rel.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def normalized(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def compare(df, root: str, sql: str) -> tuple[bool, str]:
+    """True when the DataFrame and the SQL give the same columns and rows."""
+    cols, expected = duckdb_rows(root, sql)
+    got = df.collect()
+    if list(df.columns) != list(cols):
+        return False, f"columns differ: {df.columns} vs {cols}"
+    a, b = normalized(got), normalized(expected)
+    if a == b:
+        return True, f"{len(a)} rows equal"
+    sa, sb = set(a), set(b)
+    only_spark = [r for r in a if r not in sb][:5]
+    only_sql = [r for r in b if r not in sa][:5]
+    return False, f"{len(a)} vs {len(b)} rows; only spark: {only_spark}; only sql: {only_sql}"

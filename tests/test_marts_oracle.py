@@ -1,0 +1,25 @@
+"""The marts against their reference SQL in DuckDB, on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from leadline.operators import attribution, customers, journeys, kpis, staging
+from leadline.plans import jobs, oracle
+
+CASES = [
+    ("stage_leads", staging.STAGED_LEADS_SQL),
+    ("stage_conversions", staging.STAGED_CONTRACTS_SQL),
+    ("merge_duplicate_leads", staging.MERGED_LEADS_SQL),
+    ("sessionize_leads", journeys.SESSIONIZE_LEADS_SQL),
+    ("lead_attribution", attribution.LEAD_ATTRIBUTION_SQL),
+    ("customer_journeys", journeys.CUSTOMER_JOURNEYS_SQL),
+    ("monthly_kpis", kpis.MONTHLY_KPIS_SQL),
+    ("customer_lifecycle", customers.CUSTOMER_LIFECYCLE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, mid_root, name, sql):
+    ok, message = oracle.compare(getattr(jobs, name)(spark, mid_root), mid_root, sql)
+    assert ok, message
