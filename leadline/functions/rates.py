@@ -57,3 +57,18 @@ def wilson_bounds(successes: str | Column, total: str | Column, z: float = WILSO
     low = F.when(n > 0, F.round(F.lit(100.0) * (centre - spread) / q, 1))
     high = F.when(n > 0, F.round(F.lit(100.0) * (centre + spread) / q, 1))
     return [low.alias(low_name), high.alias(high_name)]
+
+
+def _exact_div(num: Column, den: Column) -> Column:
+    """Integer quotient of non-negative ``num`` by positive ``den``, exactly."""
+    return (num - F.pmod(num, den)) / den
+
+
+def ratio_tenths(num: str | Column, den: str | Column) -> Column:
+    """num / den rounded to one decimal, halves away from zero; NULL when den is 0 or NULL.
+
+    Works on integer totals: round(10 |num| / den) = floor((20 |num| + den) / (2 den)).
+    """
+    n, d = col_(num).cast("long"), col_(den).cast("long")
+    t = _exact_div(F.abs(n) * F.lit(20) + d, d * F.lit(2))
+    return F.when(d > 0, F.signum(n) * t / F.lit(10.0))

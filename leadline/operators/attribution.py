@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from leadline import ATTRIBUTION_WINDOW_DAYS
 from leadline.operators import staging
+from leadline.sources.checkpoints import materialize
 from leadline.operators.staging import UNKNOWN, merge_duplicate_leads
 
 MART_COLUMNS = [
@@ -170,7 +171,8 @@ def mark_first_last_touch(touches: DataFrame) -> DataFrame:
 def attribute(merged_leads: DataFrame, contracts: DataFrame,
               window_days: int = ATTRIBUTION_WINDOW_DAYS) -> DataFrame:
     """The lead mart from merged leads and staged contracts."""
-    linked = link_contracts(one_row_per_contract(contracts), merged_leads)
+    merged_leads = materialize(merged_leads, "merged_leads")
+    linked = materialize(link_contracts(one_row_per_contract(contracts), merged_leads), "linked_contracts")
     touches = mark_first_last_touch(assign_touches(merged_leads, linked, window_days))
     t = touches.drop("lead_date")
     joined = merged_leads.join(t, "lead_id", "left")

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline import ATTRIBUTION_WINDOW_DAYS as W
-from leadline.operators import attribution, customers, journeys, kpis, staging
+from leadline.operators import (analyses, attribution, customers, journeys, kpis, profiling, quality,
+                                reports, staging)
 from leadline.sources import tables
+from leadline.sources.checkpoints import materialize
 
 
 class Inputs:
@@ -46,14 +48,18 @@ class Inputs:
     def contracts(self) -> DataFrame:
         return self._get("contracts", lambda: staging.stage_conversions(self.raw_contracts))
 
+    @property
+    def cleaned_contracts(self) -> DataFrame:
+        return self._get("cleaned_contracts", lambda: staging.clean_contracts(self.raw_contracts))
+
     @property
     def merged(self) -> DataFrame:
         return self._get("merged", lambda: staging.merge_duplicate_leads(self.leads))
 
     @property
     def mart(self) -> DataFrame:
-        return self._get("mart", lambda: attribution.attribute(self.merged, self.contracts,
-                                                               self.window_days))
+        return self._get("mart", lambda: materialize(
+            attribution.attribute(self.merged, self.contracts, self.window_days), "lead_mart"))
 
     @property
     def journeys(self) -> DataFrame:
@@ -85,7 +91,8 @@ def sessionize_leads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lead_attribution(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).mart
+    inputs = Inputs(spark, root)
+    return attribution.attribute(inputs.merged, inputs.contracts, W)
 
 
 def customer_journeys(spark: SparkSession, root: str) -> DataFrame:
@@ -98,3 +105,371 @@ def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).customers
+
+
+# Checks ------------------------------------------------------------------------------
+
+def check_raw_exports(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return quality.check_raw_exports(i.raw_leads, i.raw_contracts)
+
+
+def check_staged_tables(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return quality.check_staged_tables(i.leads, i.contracts)
+
+
+def check_marts(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return quality.check_marts(i.mart, i.journeys, i.monthly, i.customers, W)
+
+
+def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return quality.run_checks(i.raw_leads, i.raw_contracts, i.leads, i.contracts, i.mart,
+                              i.journeys, i.monthly, i.customers, W)
+
+
+def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return quality.reconcile_totals(i.mart, i.journeys, i.monthly, i.customers, i.contracts)
+
+
+def check_link_email(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return quality.check_link_email(i.contracts, i.leads)
+
+
+def check_linked_is_last_touch(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return quality.check_linked_is_last_touch(i.mart, i.contracts)
+
+
+def check_one_domain_per_name(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_one_domain_per_name(Inputs(spark, root).customers)
+
+
+def check_repeated_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_repeated_contracts(Inputs(spark, root).mart, W)
+
+
+# Profiling ---------------------------------------------------------------------------
+
+def table_overview(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.table_overview({tables.LEAD_EXPORTS: i.raw_leads,
+                                     tables.CONTRACT_EXPORTS: i.raw_contracts,
+                                     tables.CONTRACT_HISTORY: i.history})
+
+
+def shape_profile(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.shape_profile(i.raw_leads, i.raw_contracts)
+
+
+def mixed_shape_columns(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.mixed_shape_columns(shape_profile(spark, root))
+
+
+def missing_profile(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.missing_profile(i.raw_leads, i.raw_contracts)
+
+
+def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.category_counts(i.raw_leads, i.raw_contracts)
+
+
+def email_normalization_funnel(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.email_normalization_funnel(i.raw_leads, i.raw_contracts)
+
+
+def date_format_evidence(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.date_format_evidence(i.raw_leads, i.raw_contracts)
+
+
+def infer_date_formats(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.infer_date_formats(date_format_evidence(spark, root))
+
+
+def date_parse_audit(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.date_parse_audit(Inputs(spark, root).raw_leads)
+
+
+def monthly_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.monthly_event_counts(i.leads, i.contracts)
+
+
+def amount_parse_audit(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.amount_parse_audit(Inputs(spark, root).raw_contracts)
+
+
+def premium_summary(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.premium_summary(Inputs(spark, root).contracts)
+
+
+def duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.duplicate_profile(i.leads, i.cleaned_contracts)
+
+
+def duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.duplicate_conflicts(Inputs(spark, root).leads)
+
+
+def leads_per_person(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.leads_per_person(Inputs(spark, root).leads)
+
+
+def multi_domain_leads(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.multi_domain_leads(Inputs(spark, root).leads)
+
+
+def link_status(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.link_status(i.contracts, i.leads)
+
+
+def link_id_ranges(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.link_id_ranges(i.contracts, i.leads)
+
+
+def link_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.link_cardinality(Inputs(spark, root).contracts)
+
+
+def link_consistency(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.link_consistency(i.contracts, i.merged)
+
+
+def touch_lags(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.touch_lags(i.contracts, i.merged)
+
+
+def infer_attribution_window(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.infer_attribution_window(touch_lags(spark, root))
+
+
+def lag_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.lag_histogram(touch_lags(spark, root))
+
+
+def window_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.window_sensitivity(touch_lags(spark, root))
+
+
+def intervening_leads(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.intervening_leads(touch_lags(spark, root))
+
+
+def next_lead_after_signing(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.next_lead_after_signing(i.contracts, i.merged)
+
+
+def close_contract_pairs(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.close_contract_pairs(i.contracts, i.merged, W)
+
+
+def profile_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The whole profiling run as one long table of (section, line)."""
+    i = Inputs(spark, root)
+    lags = materialize(profiling.touch_lags(i.contracts, i.merged), "touch_lags")
+    shapes = profiling.shape_profile(i.raw_leads, i.raw_contracts)
+    evidence = profiling.date_format_evidence(i.raw_leads, i.raw_contracts)
+    return reports.report_lines({
+        "table_overview": table_overview(spark, root),
+        "shape_profile": shapes,
+        "mixed_shape_columns": profiling.mixed_shape_columns(shapes),
+        "missing_profile": profiling.missing_profile(i.raw_leads, i.raw_contracts),
+        "category_counts": profiling.category_counts(i.raw_leads, i.raw_contracts),
+        "email_normalization_funnel": profiling.email_normalization_funnel(i.raw_leads, i.raw_contracts),
+        "date_format_evidence": evidence,
+        "infer_date_formats": profiling.infer_date_formats(evidence),
+        "date_parse_audit": profiling.date_parse_audit(i.raw_leads),
+        "monthly_event_counts": profiling.monthly_event_counts(i.leads, i.contracts),
+        "amount_parse_audit": profiling.amount_parse_audit(i.raw_contracts),
+        "premium_summary": profiling.premium_summary(i.contracts),
+        "duplicate_profile": profiling.duplicate_profile(i.leads, i.cleaned_contracts),
+        "duplicate_conflicts": profiling.duplicate_conflicts(i.leads),
+        "leads_per_person": profiling.leads_per_person(i.leads),
+        "multi_domain_leads": profiling.multi_domain_leads(i.leads),
+        "link_status": profiling.link_status(i.contracts, i.leads),
+        "link_id_ranges": profiling.link_id_ranges(i.contracts, i.leads),
+        "link_cardinality": profiling.link_cardinality(i.contracts),
+        "link_consistency": profiling.link_consistency(i.contracts, i.merged),
+        "infer_attribution_window": profiling.infer_attribution_window(lags),
+        "lag_histogram": profiling.lag_histogram(lags),
+        "window_sensitivity": profiling.window_sensitivity(lags),
+        "intervening_leads": profiling.intervening_leads(lags),
+        "next_lead_after_signing": profiling.next_lead_after_signing(i.contracts, i.merged),
+        "close_contract_pairs": profiling.close_contract_pairs(i.contracts, i.merged, W),
+    })
+
+
+# Analyses ----------------------------------------------------------------------------
+
+def rate_without_pending(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.rate_without_pending(Inputs(spark, root).mart)
+
+
+def orphan_candidates(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return analyses.orphan_candidates(i.contracts, i.mart, W)
+
+
+def date_convention_check(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return analyses.date_convention_check(i.raw_leads, i.raw_contracts)
+
+
+# Reports -----------------------------------------------------------------------------
+
+def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    return reports.preview_rows(Inputs(spark, root).mart)
+
+
+def conversion_overview(spark: SparkSession, root: str) -> DataFrame:
+    return reports.conversion_overview(Inputs(spark, root).mart)
+
+
+def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return reports.conversion_funnel(conversion_overview(spark, root))
+
+
+def time_to_sign_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return reports.time_to_sign_by_channel(Inputs(spark, root).mart)
+
+
+def multi_touch_conversions(spark: SparkSession, root: str) -> DataFrame:
+    return reports.multi_touch_conversions(Inputs(spark, root).mart)
+
+
+def follow_up_leads(spark: SparkSession, root: str) -> DataFrame:
+    return reports.follow_up_leads(Inputs(spark, root).mart)
+
+
+def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return reports.headline_kpis(i.journeys, i.mart, i.customers)
+
+
+def longest_journeys(spark: SparkSession, root: str) -> DataFrame:
+    return reports.longest_journeys(Inputs(spark, root).journeys)
+
+
+def conversion_paths(spark: SparkSession, root: str) -> DataFrame:
+    return reports.conversion_paths(Inputs(spark, root).journeys)
+
+
+def conversion_by_touch_count(spark: SparkSession, root: str) -> DataFrame:
+    return reports.conversion_by_touch_count(Inputs(spark, root).customers)
+
+
+def busiest_segments(spark: SparkSession, root: str) -> DataFrame:
+    return reports.busiest_segments(Inputs(spark, root).monthly)
+
+
+def rate_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rate_intervals(Inputs(spark, root).monthly)
+
+
+def channel_performance(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return reports.channel_performance(i.monthly, i.mart)
+
+
+def attribution_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return reports.attribution_comparison(channel_performance(spark, root))
+
+
+def monthly_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_cohorts(Inputs(spark, root).monthly)
+
+
+def channel_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return reports.channel_scorecard(i.mart, i.monthly)
+
+
+def outcome_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.outcome_mix(channel_scorecard(spark, root))
+
+
+def vertical_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return reports.vertical_scorecard(i.monthly, i.mart)
+
+
+def value_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return reports.value_concentration(Inputs(spark, root).customers)
+
+
+def top_customers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_customers(Inputs(spark, root).customers)
+
+
+def lifecycle_paths(spark: SparkSession, root: str) -> DataFrame:
+    return reports.lifecycle_paths(Inputs(spark, root).customers)
+
+
+def stage_flows(spark: SparkSession, root: str) -> DataFrame:
+    return reports.stage_flows(lifecycle_paths(spark, root))
+
+
+def stage_totals(spark: SparkSession, root: str) -> DataFrame:
+    return reports.stage_totals(stage_flows(spark, root))
+
+
+def return_behaviour(spark: SparkSession, root: str) -> DataFrame:
+    return reports.return_behaviour(Inputs(spark, root).customers)
+
+
+def conversion_report(spark: SparkSession, root: str) -> DataFrame:
+    """The lead-conversion report as one run, one (section, line) row per report line."""
+    mart = Inputs(spark, root).mart
+    overview = reports.conversion_overview(mart)
+    return reports.report_lines({
+        "overview": overview,
+        "funnel": reports.conversion_funnel(overview),
+        "time_to_sign_by_channel": reports.time_to_sign_by_channel(mart),
+        "multi_touch_conversions": reports.multi_touch_conversions(mart),
+        "follow_up_leads": reports.follow_up_leads(mart),
+    })
+
+
+def kpi_report(spark: SparkSession, root: str) -> DataFrame:
+    """The KPI and customer report as one run, one (section, line) row per report line."""
+    i = Inputs(spark, root)
+    performance = reports.channel_performance(i.monthly, i.mart)
+    scorecard = reports.channel_scorecard(i.mart, i.monthly)
+    paths = reports.lifecycle_paths(i.customers)
+    flows = reports.stage_flows(paths)
+    return reports.report_lines({
+        "headline_kpis": reports.headline_kpis(i.journeys, i.mart, i.customers),
+        "longest_journeys": reports.longest_journeys(i.journeys),
+        "conversion_paths": reports.conversion_paths(i.journeys),
+        "conversion_by_touch_count": reports.conversion_by_touch_count(i.customers),
+        "busiest_segments": reports.busiest_segments(i.monthly),
+        "rate_intervals": reports.rate_intervals(i.monthly),
+        "channel_performance": performance,
+        "attribution_comparison": reports.attribution_comparison(performance),
+        "monthly_cohorts": reports.monthly_cohorts(i.monthly),
+        "channel_scorecard": scorecard,
+        "outcome_mix": reports.outcome_mix(scorecard),
+        "vertical_scorecard": reports.vertical_scorecard(i.monthly, i.mart),
+        "value_concentration": reports.value_concentration(i.customers),
+        "top_customers": reports.top_customers(i.customers),
+        "lifecycle_paths": paths,
+        "stage_flows": flows,
+        "stage_totals": reports.stage_totals(flows),
+        "return_behaviour": reports.return_behaviour(i.customers),
+    })
