@@ -7,13 +7,19 @@ the whole job at once and prunes unused columns at the scan.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadline import ATTRIBUTION_WINDOW_DAYS as W
-from leadline.operators import (analyses, attribution, customers, journeys, kpis, profiling, quality,
-                                reports, staging)
+from leadline.operators import (analyses, approx, attribution, customers, history, identity, journeys,
+                                kpis, profiling, propensity, quality, reports, staging)
+from leadline.plans import daily
 from leadline.sources import tables
-from leadline.sources.checkpoints import materialize
+from leadline.sources.checkpoints import materialize, require_shared_dir
+from leadline.sources.store import VersionedStore
 
 
 class Inputs:
@@ -473,3 +479,70 @@ def kpi_report(spark: SparkSession, root: str) -> DataFrame:
         "stage_totals": reports.stage_totals(flows),
         "return_behaviour": reports.return_behaviour(i.customers),
     })
+
+
+# History, publishing and the daily build ------------------------------------------------
+
+def snapshot_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """The contract history after merging the staged delivery at its load time."""
+    i = Inputs(spark, root)
+    return history.snapshot_contracts(i.history, i.contracts,
+                                      F.lit(daily.delivery_time(i.raw_contracts)))
+
+
+def warehouse_for(spark: SparkSession, root: str) -> str:
+    """A store folder per input folder, below the cluster's shared checkpoint folder."""
+    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    return os.path.join(require_shared_dir(spark), "leadline-warehouse", digest)
+
+
+def daily_build(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    counts, _ = daily.daily_build(spark, i.raw_leads, i.raw_contracts, i.history,
+                                  warehouse_for(spark, root), W)
+    return counts
+
+
+def gated_publish(spark: SparkSession, root: str) -> DataFrame:
+    """The check report of a build with the decision to publish it."""
+    i = Inputs(spark, root)
+    _, report = daily.daily_build(spark, i.raw_leads, i.raw_contracts, i.history,
+                                  warehouse_for(spark, root), W)
+    return report
+
+
+def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Row and key counts of the input tables, appended to the store's audit log."""
+    i = Inputs(spark, root)
+    run_id = daily.delivery_time(i.raw_contracts)
+    counts = daily.row_count_audit({tables.LEAD_EXPORTS: i.raw_leads,
+                                    tables.CONTRACT_EXPORTS: i.raw_contracts,
+                                    tables.CONTRACT_HISTORY: i.history}, run_id)
+    store = VersionedStore(spark, warehouse_for(spark, root))
+    stored = store.write_table(store.new_attempt("audit-" + run_id.strftime("%Y%m%dT%H%M%S")),
+                               "input_counts", counts)
+    store.record_counts(run_id.strftime("%Y%m%dT%H%M%S"), "inputs", stored)
+    return stored
+
+
+# Identity, approximate aggregates and propensity -----------------------------------------
+
+def email_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return identity.email_identity_clusters(i.leads, i.contracts)
+
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers(Inputs(spark, root).leads)
+
+
+def approx_premium_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_premium_quartiles(Inputs(spark, root).contracts)
+
+
+def approx_days_to_sign_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_days_to_sign_percentiles(Inputs(spark, root).mart)
+
+
+def lead_conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
+    return propensity.lead_conversion_propensity(Inputs(spark, root).mart, W)

@@ -13,16 +13,33 @@ the reuse is lost.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_checkpoint_dir(spark: SparkSession) -> str | None:
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The configured shared folder; in local mode a scratch folder is set if none is.
+
+    On a cluster a machine-local folder would not survive the loss of an executor, so
+    there the setting must come from the deployment and ``None`` means "not set".
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
         return path
-    return spark.sparkContext.getCheckpointDir() or None
+    if spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="leadline-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        return path
+    return None
+
+
+def require_shared_dir(spark: SparkSession) -> str:
+    path = shared_checkpoint_dir(spark)
+    if path is None:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    return path
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
