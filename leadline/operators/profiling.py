@@ -17,6 +17,7 @@ from leadline.functions.dates import date_from_parts, parse_date_by_shape
 from leadline.functions.shapes import display_shape, value_shape
 from leadline.functions.text import clean, clean_lower, domain_part, is_blank, local_part, trimmed
 from leadline.operators.bands import band_join, earlier_pairs
+from leadline.operators import staging
 from leadline.operators.staging import UNKNOWN
 from leadline.sources.tables import CONTRACT_COLUMNS, LEAD_COLUMNS
 
@@ -464,3 +465,52 @@ def close_contract_pairs(contracts: DataFrame, merged: DataFrame, window_days: i
             .select("email", "vertical", F.col("l_conversion_id").alias("conversion_id"),
                     F.col("r_conversion_id").alias("other_conversion_id"),
                     F.datediff("r_signed_date", "l_signed_date").cast("long").alias("days_apart")))
+
+
+# Reference SQL (DuckDB) for profiles with an exact result.
+LINK_STATUS_SQL = f"""
+with c as ({staging.STAGED_CONTRACTS_SQL}), l as (select distinct lead_id from ({staging.STAGED_LEADS_SQL}))
+select case when c.lead_id is null then 'lead_id missing'
+            when c.lead_id in (select lead_id from l) then 'matched'
+            else 'lead_id not in leads' end as link_status,
+       count(*) as contracts
+from c group by 1
+"""
+
+LINK_CARDINALITY_SQL = f"""
+with c as ({staging.STAGED_CONTRACTS_SQL}),
+per_lead as (select lead_id, count(*) as contracts_per_lead from c where lead_id is not null group by lead_id)
+select contracts_per_lead, count(*) as lead_ids from per_lead group by contracts_per_lead
+"""
+
+LEADS_PER_PERSON_SQL = f"""
+with l as ({staging.STAGED_LEADS_SQL}),
+p as (select email, count(distinct lead_id) as leads from l where email is not null and lead_id is not null
+      group by email)
+select leads, count(*) as people from p group by leads
+"""
+
+MONTHLY_EVENT_COUNTS_SQL = f"""
+with e as (select 'lead created' as event, created_at as d from ({staging.STAGED_LEADS_SQL})
+           union all
+           select 'contract signed', signed_date from ({staging.STAGED_CONTRACTS_SQL}))
+select event, date_trunc('month', d)::date as month, count(*) as events from e where d is not null group by 1, 2
+"""
+
+EMAIL_NORMALIZATION_FUNNEL_SQL = f"""
+with e as (select email from lead_exports union all select email from contract_exports)
+select 'raw' as step, count(distinct email) as distinct_emails from e
+union all
+select 'trimmed', count(distinct nullif(trim(email, ' \t\u00a0'), '')) from e
+union all
+select 'lower-cased', count(distinct lower(nullif(trim(email, ' \t\u00a0'), ''))) from e
+"""
+
+MISSING_PROFILE_SQL = "\nunion all\n".join(
+    f"select '{table}' as table_name, '{col}' as column_name, "
+    f"count(*) filter (where nullif(trim({col}, ' \t\u00a0'), '') is null) as missing, count(*) as rows, "
+    f"(count(*) filter (where nullif(trim({col}, ' \t\u00a0'), '') is null))::double / count(*) as missing_share, "
+    f"count(*) filter (where nullif(trim({col}, ' \t\u00a0'), '') is null) > 0 as has_gaps from {source}"
+    for table, source, cols in (("leads", "lead_exports", LEAD_COLUMNS),
+                                ("conversions", "contract_exports", CONTRACT_COLUMNS))
+    for col in cols)

@@ -17,6 +17,11 @@ from pyspark.sql import types as T
 from leadline.sources.tables import CONTRACT_COLUMNS, LEAD_COLUMNS
 
 
+# The parser reports an empty unquoted field as this marker, which becomes NULL; a quoted
+# empty field ("") stays the empty string.
+UNQUOTED_EMPTY = "\u0000"
+
+
 def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
@@ -33,7 +38,7 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str],
           .option("escape", '"')
           .option("multiLine", "true")
           .option("mode", "FAILFAST")
-          .option("nullValue", "")
+          .option("nullValue", UNQUOTED_EMPTY)
           .option("emptyValue", "")
           .option("ignoreLeadingWhiteSpace", "false")
           .option("ignoreTrailingWhiteSpace", "false")

@@ -1,10 +1,11 @@
-"""The marts against their reference SQL in DuckDB, on the sf0.01 tables."""
+"""Jobs against their reference SQL in DuckDB, on the sf0.01 tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from leadline.operators import attribution, customers, journeys, kpis, staging
+from leadline.operators import (analyses, attribution, customers, history, journeys, kpis, profiling,
+                                reports, staging)
 from leadline.plans import jobs, oracle
 
 CASES = [
@@ -16,6 +17,23 @@ CASES = [
     ("customer_journeys", journeys.CUSTOMER_JOURNEYS_SQL),
     ("monthly_kpis", kpis.MONTHLY_KPIS_SQL),
     ("customer_lifecycle", customers.CUSTOMER_LIFECYCLE_SQL),
+    ("snapshot_contracts", history.SNAPSHOT_CONTRACTS_SQL),
+    ("conversion_overview", reports.CONVERSION_OVERVIEW_SQL),
+    ("conversion_funnel", reports.CONVERSION_FUNNEL_SQL),
+    ("multi_touch_conversions", reports.MULTI_TOUCH_CONVERSIONS_SQL),
+    ("follow_up_leads", reports.FOLLOW_UP_LEADS_SQL),
+    ("busiest_segments", reports.BUSIEST_SEGMENTS_SQL),
+    ("monthly_cohorts", reports.MONTHLY_COHORTS_SQL),
+    ("time_to_sign_by_channel", reports.TIME_TO_SIGN_BY_CHANNEL_SQL),
+    ("conversion_by_touch_count", reports.CONVERSION_BY_TOUCH_COUNT_SQL),
+    ("lifecycle_paths", reports.LIFECYCLE_PATHS_SQL),
+    ("rate_without_pending", analyses.RATE_WITHOUT_PENDING_SQL),
+    ("link_status", profiling.LINK_STATUS_SQL),
+    ("link_cardinality", profiling.LINK_CARDINALITY_SQL),
+    ("leads_per_person", profiling.LEADS_PER_PERSON_SQL),
+    ("monthly_event_counts", profiling.MONTHLY_EVENT_COUNTS_SQL),
+    ("email_normalization_funnel", profiling.EMAIL_NORMALIZATION_FUNNEL_SQL),
+    ("missing_profile", profiling.MISSING_PROFILE_SQL),
 ]
 
 
@@ -23,3 +41,14 @@ CASES = [
 def test_matches_reference_sql(spark, mid_root, name, sql):
     ok, message = oracle.compare(getattr(jobs, name)(spark, mid_root), mid_root, sql)
     assert ok, message
+
+
+@pytest.mark.parametrize("name,sql", CASES[:8], ids=[c[0] for c in CASES[:8]])
+def test_matches_reference_sql_on_odd_rows(spark, data_dir, name, sql):
+    import os
+
+    root = os.path.join(data_dir, "odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd-row tables next to the scale folders")
+    ok, message = oracle.compare(getattr(jobs, name)(spark, root), root, sql)
+    assert ok, message
