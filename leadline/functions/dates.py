@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadline.functions.shapes import value_shape
+from leadline.functions.shapes import shape_regex
 from leadline.functions.text import trimmed
 
 # The registered format of each date shape (Spark datetime patterns).
@@ -33,12 +33,11 @@ def parse_date_by_shape(c: str | Column, formats: dict[str, str] | None = None)
     """Trim, then parse with the format of the value's shape; anything else is NULL."""
     formats = formats or DATE_FORMATS_BY_SHAPE
     value = trimmed(c)
-    shape = value_shape(value)
     expr = None
     for shape_text, fmt in formats.items():
+        matches = value.rlike(shape_regex(shape_text))
         branch = F.try_to_date(value, fmt)
-        expr = (F.when(shape == shape_text, branch) if expr is None
-                else expr.when(shape == shape_text, branch))
+        expr = F.when(matches, branch) if expr is None else expr.when(matches, branch)
     return expr.cast("date")
 
 

@@ -8,6 +8,8 @@ Shapes pick the date format of a value and summarise unknown text columns.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,21 @@ def display_shape(c: str | Column) -> Column:
     v = col_(c)
     return (F.when(v.isNull() | (v == F.lit("")), F.lit(EMPTY_SHAPE))
             .otherwise(F.translate(value_shape(v), " ", SPACE_MARK)))
+
+
+def shape_regex(shape: str) -> str:
+    """An anchored regex matching exactly the values of ``shape``.
+
+    ``9`` is one digit, ``A`` a run of capitals, ``a`` a run of lower-case letters and
+    every other character itself, so ``value_shape(v) == shape`` exactly when ``v``
+    matches; one regex test replaces three replacement passes per value.
+    """
+    parts = []
+    for ch in shape:
+        parts.append({"9": "[0-9]", "A": "[A-Z]+", "a": "[a-z]+"}.get(ch, re.escape(ch)))
+    return "^" + "".join(parts) + "$"
+
+
+def has_shape(c: str | Column, shapes: list[str]) -> Column:
+    """True where the value has one of ``shapes``."""
+    return col_(c).rlike("|".join(f"(?:{shape_regex(s)})" for s in shapes))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from leadline import ATTRIBUTION_WINDOW_DAYS
 from leadline.functions.amounts import parse_amount
-from leadline.functions.shapes import value_shape
+from leadline.functions.shapes import has_shape
 from leadline.functions.text import clean, local_part, trimmed
 
 RESULT_COLUMNS = ["table_name", "check_name", "failures", "status"]
@@ -134,7 +134,7 @@ def with_status(results: list[DataFrame]) -> DataFrame:
 # Raw exports -------------------------------------------------------------------------
 
 def _bad_shape(c: str) -> Column:
-    return clean(c).isNotNull() & ~value_shape(trimmed(c)).isin(DATE_SHAPES)
+    return clean(c).isNotNull() & ~has_shape(trimmed(c), DATE_SHAPES)
 
 
 def raw_export_checks(raw_leads: DataFrame, raw_contracts: DataFrame) -> list[DataFrame]:

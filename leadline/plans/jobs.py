@@ -25,10 +25,14 @@ from leadline.sources.store import VersionedStore
 class Inputs:
     """Lazily built staged inputs and marts of one root folder, shared within a job."""
 
-    def __init__(self, spark: SparkSession, root: str, window_days: int = W):
-        self.spark, self.root, self.window_days = spark, root, window_days
+    def __init__(self, spark: SparkSession, root: str, window_days: int = W, shared: bool = False):
+        """``shared`` writes staged and merged tables once for jobs with many branches."""
+        self.spark, self.root, self.window_days, self.shared = spark, root, window_days, shared
         self._cache: dict[str, DataFrame] = {}
 
+    def _stage(self, name, build):
+        return self._get(name, (lambda: materialize(build(), name)) if self.shared else build)
+
     def _get(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()
@@ -48,11 +52,11 @@ class Inputs:
 
     @property
     def leads(self) -> DataFrame:
-        return self._get("leads", lambda: staging.stage_leads(self.raw_leads))
+        return self._stage("leads", lambda: staging.stage_leads(self.raw_leads))
 
     @property
     def contracts(self) -> DataFrame:
-        return self._get("contracts", lambda: staging.stage_conversions(self.raw_contracts))
+        return self._stage("contracts", lambda: staging.stage_conversions(self.raw_contracts))
 
     @property
     def cleaned_contracts(self) -> DataFrame:
@@ -60,7 +64,7 @@ class Inputs:
 
     @property
     def merged(self) -> DataFrame:
-        return self._get("merged", lambda: staging.merge_duplicate_leads(self.leads))
+        return self._stage("merged", lambda: staging.merge_duplicate_leads(self.leads))
 
     @property
     def mart(self) -> DataFrame:
@@ -121,23 +125,23 @@ def check_raw_exports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_staged_tables(spark: SparkSession, root: str) -> DataFrame:
-    i = Inputs(spark, root)
+    i = Inputs(spark, root, shared=True)
     return quality.check_staged_tables(i.leads, i.contracts)
 
 
 def check_marts(spark: SparkSession, root: str) -> DataFrame:
-    i = Inputs(spark, root)
+    i = Inputs(spark, root, shared=True)
     return quality.check_marts(i.mart, i.journeys, i.monthly, i.customers, W)
 
 
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    i = Inputs(spark, root)
+    i = Inputs(spark, root, shared=True)
     return quality.run_checks(i.raw_leads, i.raw_contracts, i.leads, i.contracts, i.mart,
                               i.journeys, i.monthly, i.customers, W)
 
 
 def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
-    i = Inputs(spark, root)
+    i = Inputs(spark, root, shared=True)
     return quality.reconcile_totals(i.mart, i.journeys, i.monthly, i.customers, i.contracts)
 
 
@@ -287,7 +291,7 @@ def close_contract_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_exports(spark: SparkSession, root: str) -> DataFrame:
     """The whole profiling run as one long table of (section, line)."""
-    i = Inputs(spark, root)
+    i = Inputs(spark, root, shared=True)
     lags = materialize(profiling.touch_lags(i.contracts, i.merged), "touch_lags")
     shapes = profiling.shape_profile(i.raw_leads, i.raw_contracts)
     evidence = profiling.date_format_evidence(i.raw_leads, i.raw_contracts)
@@ -364,7 +368,7 @@ def follow_up_leads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
-    i = Inputs(spark, root)
+    i = Inputs(spark, root, shared=True)
     return reports.headline_kpis(i.journeys, i.mart, i.customers)
 
 
@@ -441,7 +445,7 @@ def return_behaviour(spark: SparkSession, root: str) -> DataFrame:
 
 def conversion_report(spark: SparkSession, root: str) -> DataFrame:
     """The lead-conversion report as one run, one (section, line) row per report line."""
-    mart = Inputs(spark, root).mart
+    mart = Inputs(spark, root, shared=True).mart
     overview = reports.conversion_overview(mart)
     return reports.report_lines({
         "overview": overview,
@@ -454,7 +458,7 @@ def conversion_report(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_report(spark: SparkSession, root: str) -> DataFrame:
     """The KPI and customer report as one run, one (section, line) row per report line."""
-    i = Inputs(spark, root)
+    i = Inputs(spark, root, shared=True)
     performance = reports.channel_performance(i.monthly, i.mart)
     scorecard = reports.channel_scorecard(i.mart, i.monthly)
     paths = reports.lifecycle_paths(i.customers)
