@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from leadline.operators import (analyses, attribution, customers, history, journeys, kpis, profiling,
-                                reports, staging)
+                                quality, reports, staging)
 from leadline.plans import jobs, oracle
 
 CASES = [
@@ -34,6 +34,17 @@ CASES = [
     ("monthly_event_counts", profiling.MONTHLY_EVENT_COUNTS_SQL),
     ("email_normalization_funnel", profiling.EMAIL_NORMALIZATION_FUNNEL_SQL),
     ("missing_profile", profiling.MISSING_PROFILE_SQL),
+    ("top_customers", reports.TOP_CUSTOMERS_SQL),
+    ("longest_journeys", reports.LONGEST_JOURNEYS_SQL),
+    ("conversion_paths", reports.CONVERSION_PATHS_SQL),
+    ("return_behaviour", reports.RETURN_BEHAVIOUR_SQL),
+    ("stage_flows", reports.STAGE_FLOWS_SQL),
+    ("stage_totals", reports.STAGE_TOTALS_SQL),
+    ("preview_rows", reports.PREVIEW_ROWS_SQL),
+    ("check_link_email", quality.CHECK_LINK_EMAIL_SQL),
+    ("check_linked_is_last_touch", quality.CHECK_LINKED_IS_LAST_TOUCH_SQL),
+    ("check_one_domain_per_name", quality.CHECK_ONE_DOMAIN_PER_NAME_SQL),
+    ("check_repeated_contracts", quality.CHECK_REPEATED_CONTRACTS_SQL),
 ]
 
 
