@@ -514,3 +514,43 @@ MISSING_PROFILE_SQL = "\nunion all\n".join(
     for table, source, cols in (("leads", "lead_exports", LEAD_COLUMNS),
                                 ("conversions", "contract_exports", CONTRACT_COLUMNS))
     for col in cols)
+
+_STG_L = f"l as ({staging.STAGED_LEADS_SQL})"
+_STG_C = f"c as ({staging.STAGED_CONTRACTS_SQL})"
+
+LINK_ID_RANGES_SQL = f"""
+with {_STG_L}, {_STG_C}, ids as (select distinct lead_id from l where lead_id is not null),
+cls as (select c.lead_id, case when c.lead_id in (select lead_id from ids) then 'matched'
+                               else 'lead_id not in leads' end as id_set
+        from c where c.lead_id is not null)
+select 'leads' as id_set, count(*) as ids, min(lead_id) as min_id, max(lead_id) as max_id from ids
+union all
+select id_set, count(lead_id), min(lead_id), max(lead_id) from cls group by id_set
+"""
+
+LINK_CONSISTENCY_SQL = f"""
+with m as ({staging.MERGED_LEADS_SQL}), {_STG_C}
+select count(*) as linked_contracts, count(*) filter (where c.email = m.email) as same_email,
+       count(*) filter (where m.vertical <> 'unknown') as known_vertical
+from c join m on c.lead_id = m.lead_id
+"""
+
+MULTI_DOMAIN_LEADS_SQL = f"""
+with {_STG_L},
+r as (select lead_id, email, split_part(email, '@', 1) as name,
+             case when position('@' in email) > 0 then substr(email, position('@' in email) + 1) else '' end
+                 as domain
+      from l where email is not null),
+n as (select name, count(distinct domain) as domains from r group by name having count(distinct domain) >= 2)
+select distinct r.lead_id, r.email, r.name, n.domains from r join n on r.name = n.name
+"""
+
+AMOUNT_PARSE_AUDIT_SQL = f"""
+with p as (select trim(premium, ' \t ') as v, {staging._sql_amount('premium')} as fixed
+           from contract_exports)
+select count(*) filter (where v <> '') as non_blank,
+       count(*) filter (where v <> '' and not regexp_full_match(v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+           as lost_plain,
+       count(*) filter (where v <> '' and fixed is null) as lost_after_fix
+from p
+"""

@@ -45,6 +45,11 @@ CASES = [
     ("check_linked_is_last_touch", quality.CHECK_LINKED_IS_LAST_TOUCH_SQL),
     ("check_one_domain_per_name", quality.CHECK_ONE_DOMAIN_PER_NAME_SQL),
     ("check_repeated_contracts", quality.CHECK_REPEATED_CONTRACTS_SQL),
+    ("link_id_ranges", profiling.LINK_ID_RANGES_SQL),
+    ("link_consistency", profiling.LINK_CONSISTENCY_SQL),
+    ("multi_domain_leads", profiling.MULTI_DOMAIN_LEADS_SQL),
+    ("amount_parse_audit", profiling.AMOUNT_PARSE_AUDIT_SQL),
+    ("outcome_mix", reports.OUTCOME_MIX_SQL),
 ]
 
 
