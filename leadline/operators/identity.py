@@ -5,13 +5,8 @@ e-mail with the e-mails of the lead rows it names. Within a lead id the e-mails
 linked as a star to the smallest one, which connects them as well as all pairs would
 while producing one edge per e-mail instead of one per pair.
 
-Components are found by iterative minimum-label propagation on DataFrames: each
-e-mail takes the smallest label among itself and its neighbours until no label
-changes. Every round joins the edge list with the current labels and aggregates by
-e-mail (partial aggregation, so a highly connected e-mail only streams), and its
-result is materialised in the shared checkpoint folder so that the plan does not grow
-with the number of rounds. Rounds run until nothing changes; the number of rounds is
-bounded by the longest shortest path inside a component.
+Components come from :mod:`leadline.operators.components`, whose number of rounds does
+not grow with the length of chains of e-mails.
 """
 
 from __future__ import annotations
@@ -19,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.sources.checkpoints import materialize
+from leadline.operators.components import connected_components
 
 
 def email_edges(leads: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Undirected edges (a, b) between e-mails, both directions, no self loops."""
+    """Undirected links (a, b) between different e-mails."""
     lead_rows = leads.where(F.col("email").isNotNull() & F.col("lead_id").isNotNull()).select(
         "lead_id", "email").distinct()
     hubs = lead_rows.groupBy("lead_id").agg(F.min("email").alias("hub"))
@@ -31,28 +26,7 @@ def email_edges(leads: DataFrame, contracts: DataFrame) -> DataFrame:
     linked = (contracts.where(F.col("email").isNotNull() & F.col("lead_id").isNotNull())
               .select("lead_id", F.col("email").alias("a")).distinct()
               .join(hubs, "lead_id").select("a", F.col("hub").alias("b")))
-    one_way = star.unionByName(linked).where(F.col("a") != F.col("b"))
-    return one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """(vertex, label) with label the smallest vertex of its component.
-
-    ``vertices`` has one column ``v``; ``edges`` has columns ``a`` and ``b`` in both
-    directions.
-    """
-    labels = materialize(vertices.select(F.col("v"), F.col("v").alias("label")).distinct(), "cc_labels")
-    edges = materialize(edges.select("a", "b"), "cc_edges")
-    while True:
-        offers = (edges.join(labels.withColumnRenamed("v", "a"), "a")
-                  .select(F.col("b").alias("v"), F.col("label")))
-        best = (labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label")))
-        best = materialize(best, "cc_labels")
-        changed = (best.alias("n").join(labels.alias("o"), "v")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = best
-        if changed == 0:
-            return labels
+    return star.unionByName(linked).where(F.col("a") != F.col("b"))
 
 
 def email_identity_clusters(leads: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -60,7 +34,8 @@ def email_identity_clusters(leads: DataFrame, contracts: DataFrame) -> DataFrame
     vertices = (leads.select(F.col("email").alias("v"))
                 .unionByName(contracts.select(F.col("email").alias("v")))
                 .where(F.col("v").isNotNull()).distinct())
-    labels = connected_components(vertices, email_edges(leads, contracts))
+    linked = connected_components(email_edges(leads, contracts))
+    labels = vertices.join(linked, "v", "left").select("v", F.coalesce("label", "v").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label")
             .select(F.col("v").alias("email"), F.col("label").alias("cluster_id"),

@@ -1,13 +1,11 @@
-"""Materialising intermediate tables that several branches of a job read.
+"""Intermediate tables that several steps of a job read.
 
 Spark re-executes a shared sub-plan once per consumer unless an exchange can be
 reused, and differently pushed filters usually prevent that. Writing the table once as
 Parquet into the shared folder the cluster names in ``spark.checkpoint.dir`` cuts the
 lineage: later stages, and retries after a lost executor, read the files instead of
 recomputing from the raw scan, with column pruning and filter pushdown on the read.
-A table is written once per run under a fresh name and never overwritten. Without a
-configured folder the DataFrame is returned unchanged: results stay the same and only
-the reuse is lost.
+A table is written once under a fresh name and never overwritten.
 """
 
 from __future__ import annotations
@@ -19,35 +17,53 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_checkpoint_dir(spark: SparkSession) -> str | None:
+def shared_checkpoint_dir(spark: SparkSession) -> str:
     """The configured shared folder; in local mode a scratch folder is set if none is.
 
     On a cluster a machine-local folder would not survive the loss of an executor, so
-    there the setting must come from the deployment and ``None`` means "not set".
+    there the setting must come from the deployment and a missing one is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
         return path
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
         path = tempfile.mkdtemp(prefix="leadline-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", path)
         return path
-    return None
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
 
 
-def require_shared_dir(spark: SparkSession) -> str:
-    path = shared_checkpoint_dir(spark)
-    if path is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path
+require_shared_dir = shared_checkpoint_dir
+
+
+class ScratchTables:
+    """The intermediate tables of one job, each in a folder of its own.
+
+    ``write`` stores a table and reads it back; ``drop`` deletes tables that this
+    object wrote and that no later step reads. Tables behind a returned result stay.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = os.path.join(shared_checkpoint_dir(spark), "leadline-tables", f"{job}-{uuid.uuid4().hex}")
+        self._paths: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(self.root, f"{len(self._paths):03d}-{name}")
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._paths.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Deletes the files of tables written by this object; others are left alone."""
+        for table in tables:
+            for mine, path in self._paths:
+                if mine is table:
+                    target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                    target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back, when one is set."""
-    spark = df.sparkSession
-    root = shared_checkpoint_dir(spark)
-    if root is None:
-        return df
-    path = os.path.join(root, "leadline-tables", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` to the shared checkpoint folder and read it back."""
+    return ScratchTables(df.sparkSession, name).write(df, name)
