@@ -30,6 +30,9 @@ MOST_LABELLED = 6_000
 MOST_FEATURES = 200
 STEM_LETTERS = (4, 5, 6)
 FOLDS = 3
+PENALTY = 0.2
+#: A feature below this would arise by chance once in a thousand.
+LEAST_CHI_SQUARE = 10.8
 WORD = re.compile(r"\w+")
 
 
@@ -76,7 +79,8 @@ class Presence:
         share = target[rows].mean() if len(rows) else 0
         expected = np.maximum(n * share, 1e-9)
         chi = np.maximum(np.abs(yes - expected) - 0.5, 0) ** 2 / (expected * max(1 - share, 1e-9))
-        return np.argsort(-chi, kind="stable")[:most]
+        best = np.argsort(-chi, kind="stable")[:most]
+        return best[chi[best] >= LEAST_CHI_SQUARE]
 
     def fit(self, rows: np.ndarray, earlier: np.ndarray, target: np.ndarray) -> Link:
         """Logistic regression over ``rows`` with a quadratic penalty, by Newton's method."""
@@ -88,7 +92,7 @@ class Presence:
         x[self.row[used], place[self.col[used]]] = 1
         x[:, len(chosen):-1], x[:, -1] = earlier, 1
         x, y = x[rows], target[rows]
-        penalty = np.append(np.ones(x.shape[1] - 1), 1e-3)
+        penalty = np.append(np.full(x.shape[1] - 1, PENALTY), 1e-3)
         w = np.zeros(x.shape[1])
         for _ in range(10):
             p = logistic(x @ w)
