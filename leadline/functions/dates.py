@@ -42,6 +42,10 @@ def parse_date_by_shape(c: str | Column, formats: dict[str, str] | None = None)
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
-    """A real date from text parts, else NULL (no exception for 30 February)."""
+    """A real date from text parts, else NULL (no exception for 30 February).
+
+    The year must have four digits, month and day one or two.
+    """
+    sized = year.rlike("^[0-9]{4}$") & month.rlike("^[0-9]{1,2}$") & day.rlike("^[0-9]{1,2}$")
     iso = F.concat_ws("-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.try_to_date(iso, "yyyy-MM-dd")
+    return F.when(sized, F.try_to_date(iso, "yyyy-MM-dd"))

@@ -28,16 +28,15 @@ def pct_1dp(a: str | Column, b: str | Column) -> Column:
     return F.when(b > 0, tenths / F.lit(10.0))
 
 
-def round_whole(value: Column) -> Column:
-    """Whole units, halves away from zero, as ``decimal(38,0)``."""
-    return F.round(value.cast("decimal(38,6)"), 0).cast("decimal(38,0)")
-
-
 def per_unit_whole(total: str | Column, units: str | Column) -> Column:
-    """total / units in whole units (halves away from zero); NULL when units is 0."""
-    t = col_(total).cast("decimal(38,2)")
-    u = col_(units).cast("decimal(38,0)")
-    return F.when(u != 0, round_whole(F.try_divide(t, u)))
+    """total / units in whole units, halves away from zero, as ``decimal(38,0)``; NULL when units is 0.
+
+    Rounded once, on whole cents: round(|t| / u) = floor((2 |t| + u) / (2 u)).
+    """
+    cents = (col_(total).cast("decimal(38,2)") * F.lit(100)).cast("long")
+    per = col_(units).cast("long") * F.lit(100)
+    whole = _exact_div(F.abs(cents) * F.lit(2) + per, per * F.lit(2))
+    return F.when(per > 0, F.signum(cents) * whole).cast("decimal(38,0)")
 
 
 def wilson_bounds(successes: str | Column, total: str | Column, z: float = WILSON_Z,

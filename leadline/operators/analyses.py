@@ -14,7 +14,6 @@ from leadline import ATTRIBUTION_WINDOW_DAYS
 from leadline.functions.dates import DATE_FORMATS_BY_SHAPE, DAY_FIRST_FORMATS_BY_SHAPE, parse_date_by_shape
 from leadline.functions.rates import pct_1dp
 from leadline.functions.text import clean
-from leadline.operators import attribution
 from leadline.operators.bands import band_join
 
 
@@ -80,19 +79,3 @@ def date_convention_check(raw_leads: DataFrame, raw_contracts: DataFrame) -> Dat
             F.count_if(both & (F.col("s") < F.col("l"))).alias("signed_before_lead"),
             F.min(lag).alias("min_days_to_sign"), F.max(lag).alias("max_days_to_sign")))
     return parts[0].unionByName(parts[1])
-
-
-# Reference SQL (DuckDB) for the pending-free conversion rate.
-RATE_WITHOUT_PENDING_SQL = f"""
-with mart as ({attribution.LEAD_ATTRIBUTION_SQL}),
-a as (select count(*) as leads, count(*) filter (where is_last_touch) as conversions,
-             count(*) filter (where is_last_touch and contract_status in ('active', 'cancelled'))
-                 as conversions_without_pending
-      from mart)
-select leads, conversions,
-       case when leads > 0 then ((2000 * conversions + leads) // (2 * leads)) / 10.0 end as conversion_rate_pct,
-       conversions_without_pending,
-       case when leads > 0 then ((2000 * conversions_without_pending + leads) // (2 * leads)) / 10.0 end
-           as conversion_rate_without_pending_pct
-from a
-"""

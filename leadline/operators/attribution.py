@@ -31,7 +31,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline import ATTRIBUTION_WINDOW_DAYS
-from leadline.operators import staging
 from leadline.sources.checkpoints import materialize
 from leadline.operators.staging import UNKNOWN, merge_duplicate_leads
 
@@ -201,50 +200,3 @@ def lead_attribution(staged_leads: DataFrame, staged_contracts: DataFrame,
 def attribution_cutoff(mart: DataFrame) -> DataFrame:
     """One row: the latest signing day of any attributed contract (NULL if none)."""
     return mart.agg(F.max("signed_date").alias("cutoff"))
-
-
-# Reference SQL (DuckDB) for the lead mart: the rules above as a literal range join.
-LEAD_ATTRIBUTION_SQL = f"""
-with leads as ({staging.MERGED_LEADS_SQL}),
-contracts as ({staging.STAGED_CONTRACTS_SQL}),
-contract_rows as (
-    select * from contracts
-    qualify row_number() over (partition by conversion_id
-                               order by signed_date nulls last, lead_id nulls last, email nulls last,
-                                        premium nulls last, status nulls last) = 1
-),
-linked as (
-    select c.*, l.vertical as contract_vertical
-    from contract_rows c join leads l on c.lead_id = l.lead_id
-),
-window_pairs as (
-    select l.lead_id, k.conversion_id, k.signed_date, k.status, k.premium
-    from leads l join linked k
-      on l.email = k.email and l.vertical = k.contract_vertical and k.contract_vertical <> 'unknown'
-     and l.lead_date between k.signed_date - {ATTRIBUTION_WINDOW_DAYS} and k.signed_date
-    where l.lead_id not in (select lead_id from linked)
-    qualify row_number() over (partition by l.lead_id
-                               order by k.signed_date, k.conversion_id) = 1
-),
-touches as (
-    select lead_id, conversion_id, signed_date, status, premium from linked
-    union all
-    select lead_id, conversion_id, signed_date, status, premium from window_pairs
-),
-flagged as (
-    select t.*,
-           row_number() over (partition by t.conversion_id
-                              order by l.lead_date asc nulls last, t.lead_id asc) = 1 as is_first_touch,
-           row_number() over (partition by t.conversion_id
-                              order by l.lead_date desc nulls last, t.lead_id desc) = 1 as is_last_touch
-    from touches t join leads l on t.lead_id = l.lead_id
-)
-select l.lead_id, l.lead_date, date_trunc('month', l.lead_date)::date as lead_month,
-       l.vertical, l.source, l.region, l.email,
-       f.conversion_id is not null as is_converted, f.conversion_id,
-       coalesce(f.is_first_touch, false) as is_first_touch,
-       coalesce(f.is_last_touch, false) as is_last_touch,
-       f.signed_date, f.status as contract_status, f.premium,
-       date_diff('day', l.lead_date, f.signed_date) as days_to_sign
-from leads l left join flagged f on l.lead_id = f.lead_id
-"""

@@ -17,7 +17,6 @@ from leadline.functions.dates import date_from_parts, parse_date_by_shape
 from leadline.functions.shapes import display_shape, value_shape
 from leadline.functions.text import clean, clean_lower, domain_part, is_blank, local_part, trimmed
 from leadline.operators.bands import band_join, earlier_pairs
-from leadline.operators import staging
 from leadline.operators.staging import UNKNOWN
 from leadline.sources.tables import CONTRACT_COLUMNS, LEAD_COLUMNS
 
@@ -167,9 +166,9 @@ def infer_date_formats(evidence: DataFrame) -> DataFrame:
     n = F.count(F.lit(1)).over(Window.partitionBy("shape"))
     checked = per_format.withColumn("_formats", n)
     fail = F.raise_error(F.concat(F.lit("date shape has several formats: "), F.col("shape")))
-    return checked.select(
-        F.when(F.col("_formats") > 1, fail.cast("string")).otherwise(F.col("shape")).alias("shape"),
-        "format", F.col("distinct_values").cast("long").alias("distinct_values"))
+    # A filter runs whichever columns are read, so the job fails even when rows are only counted.
+    return (checked.where(F.when(F.col("_formats") > 1, fail.cast("boolean")).otherwise(F.lit(True)))
+            .select("shape", "format", F.col("distinct_values").cast("long").alias("distinct_values")))
 
 
 _STRICT_DATE = r"^([0-9]{4})([-./])([0-9]{2})\2([0-9]{2})$"
@@ -465,92 +464,3 @@ def close_contract_pairs(contracts: DataFrame, merged: DataFrame, window_days: i
             .select("email", "vertical", F.col("l_conversion_id").alias("conversion_id"),
                     F.col("r_conversion_id").alias("other_conversion_id"),
                     F.datediff("r_signed_date", "l_signed_date").cast("long").alias("days_apart")))
-
-
-# Reference SQL (DuckDB) for profiles with an exact result.
-LINK_STATUS_SQL = f"""
-with c as ({staging.STAGED_CONTRACTS_SQL}), l as (select distinct lead_id from ({staging.STAGED_LEADS_SQL}))
-select case when c.lead_id is null then 'lead_id missing'
-            when c.lead_id in (select lead_id from l) then 'matched'
-            else 'lead_id not in leads' end as link_status,
-       count(*) as contracts
-from c group by 1
-"""
-
-LINK_CARDINALITY_SQL = f"""
-with c as ({staging.STAGED_CONTRACTS_SQL}),
-per_lead as (select lead_id, count(*) as contracts_per_lead from c where lead_id is not null group by lead_id)
-select contracts_per_lead, count(*) as lead_ids from per_lead group by contracts_per_lead
-"""
-
-LEADS_PER_PERSON_SQL = f"""
-with l as ({staging.STAGED_LEADS_SQL}),
-p as (select email, count(distinct lead_id) as leads from l where email is not null and lead_id is not null
-      group by email)
-select leads, count(*) as people from p group by leads
-"""
-
-MONTHLY_EVENT_COUNTS_SQL = f"""
-with e as (select 'lead created' as event, created_at as d from ({staging.STAGED_LEADS_SQL})
-           union all
-           select 'contract signed', signed_date from ({staging.STAGED_CONTRACTS_SQL}))
-select event, date_trunc('month', d)::date as month, count(*) as events from e where d is not null group by 1, 2
-"""
-
-EMAIL_NORMALIZATION_FUNNEL_SQL = f"""
-with e as (select email from lead_exports union all select email from contract_exports)
-select 'raw' as step, count(distinct email) as distinct_emails from e
-union all
-select 'trimmed', count(distinct nullif(trim(email, ' \t\u00a0'), '')) from e
-union all
-select 'lower-cased', count(distinct lower(nullif(trim(email, ' \t\u00a0'), ''))) from e
-"""
-
-MISSING_PROFILE_SQL = "\nunion all\n".join(
-    f"select '{table}' as table_name, '{col}' as column_name, "
-    f"count(*) filter (where nullif(trim({col}, ' \t\u00a0'), '') is null) as missing, count(*) as rows, "
-    f"(count(*) filter (where nullif(trim({col}, ' \t\u00a0'), '') is null))::double / count(*) as missing_share, "
-    f"count(*) filter (where nullif(trim({col}, ' \t\u00a0'), '') is null) > 0 as has_gaps from {source}"
-    for table, source, cols in (("leads", "lead_exports", LEAD_COLUMNS),
-                                ("conversions", "contract_exports", CONTRACT_COLUMNS))
-    for col in cols)
-
-_STG_L = f"l as ({staging.STAGED_LEADS_SQL})"
-_STG_C = f"c as ({staging.STAGED_CONTRACTS_SQL})"
-
-LINK_ID_RANGES_SQL = f"""
-with {_STG_L}, {_STG_C}, ids as (select distinct lead_id from l where lead_id is not null),
-cls as (select c.lead_id, case when c.lead_id in (select lead_id from ids) then 'matched'
-                               else 'lead_id not in leads' end as id_set
-        from c where c.lead_id is not null)
-select 'leads' as id_set, count(*) as ids, min(lead_id) as min_id, max(lead_id) as max_id from ids
-union all
-select id_set, count(lead_id), min(lead_id), max(lead_id) from cls group by id_set
-"""
-
-LINK_CONSISTENCY_SQL = f"""
-with m as ({staging.MERGED_LEADS_SQL}), {_STG_C}
-select count(*) as linked_contracts, count(*) filter (where c.email = m.email) as same_email,
-       count(*) filter (where m.vertical <> 'unknown') as known_vertical
-from c join m on c.lead_id = m.lead_id
-"""
-
-MULTI_DOMAIN_LEADS_SQL = f"""
-with {_STG_L},
-r as (select lead_id, email, split_part(email, '@', 1) as name,
-             case when position('@' in email) > 0 then substr(email, position('@' in email) + 1) else '' end
-                 as domain
-      from l where email is not null),
-n as (select name, count(distinct domain) as domains from r group by name having count(distinct domain) >= 2)
-select distinct r.lead_id, r.email, r.name, n.domains from r join n on r.name = n.name
-"""
-
-AMOUNT_PARSE_AUDIT_SQL = f"""
-with p as (select trim(premium, ' \t ') as v, {staging._sql_amount('premium')} as fixed
-           from contract_exports)
-select count(*) filter (where v <> '') as non_blank,
-       count(*) filter (where v <> '' and not regexp_full_match(v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
-           as lost_plain,
-       count(*) filter (where v <> '' and fixed is null) as lost_after_fix
-from p
-"""

@@ -39,7 +39,7 @@ def lead_features(mart: DataFrame, window_days: int = ATTRIBUTION_WINDOW_DAYS) -
                     F.date_format("lead_date", "MM").alias("month_of_year"),
                     F.log1p(F.coalesce("person_leads", F.lit(1)).cast("double")).alias("person_leads_log"),
                     F.col("label").cast("double").alias("label"),
-                    (settled | (F.col("label") == 1)).alias("settled")))
+                    settled.alias("settled"), F.col("label").alias("converted")))
 
 
 def propensity_pipeline() -> Pipeline:
@@ -65,5 +65,5 @@ def lead_conversion_propensity(mart: DataFrame, window_days: int = ATTRIBUTION_W
     """Open leads with their modelled probability of converting."""
     features = lead_features(mart, window_days)
     model = fit_propensity(features)
-    open_leads = features.where(~F.col("settled"))
+    open_leads = features.where(~F.col("settled") & (F.col("converted") == 0))
     return score(model, open_leads).select(*OUTPUT_COLUMNS)

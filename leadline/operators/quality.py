@@ -372,43 +372,3 @@ def run_checks(raw_leads, raw_contracts, leads, contracts, mart, journeys, month
         + staged_checks(leads, contracts)
         + mart_checks(mart, journeys, monthly, customers, window_days)
         + cross_table_checks(mart, journeys, monthly, customers, contracts, leads, window_days))
-
-
-# Reference SQL (DuckDB) for the cross-table checks with row outputs.
-def _cross_sql():
-    from leadline.operators import attribution, customers, staging
-
-    mart = f"mart as ({attribution.LEAD_ATTRIBUTION_SQL})"
-    return {
-        "check_link_email": f"""
-with c as ({staging.STAGED_CONTRACTS_SQL}), l as ({staging.STAGED_LEADS_SQL})
-select c.conversion_id, c.email, c.lead_id, l.email as lead_email
-from c join l on c.lead_id = l.lead_id where c.email <> l.email
-""",
-        "check_linked_is_last_touch": f"""
-with {mart}, c as ({staging.STAGED_CONTRACTS_SQL})
-select m.conversion_id, c.lead_id as linked_lead_id, m.lead_id as last_touch_lead_id
-from mart m join c on m.conversion_id = c.conversion_id
-where m.is_last_touch and c.lead_id <> m.lead_id
-""",
-        "check_one_domain_per_name": f"""
-with customers as ({customers.CUSTOMER_LIFECYCLE_SQL})
-select split_part(customer_email, '@', 1) as name, count(*) as email_addresses
-from customers where customer_email is not null group by 1 having count(*) > 1
-""",
-        "check_repeated_contracts": f"""
-with {mart}, last as (select email, vertical, conversion_id, signed_date from mart where is_last_touch)
-select a.email, a.vertical, a.conversion_id, b.conversion_id as next_conversion_id,
-       date_diff('day', a.signed_date, b.signed_date) as days_apart
-from last a join last b on a.email = b.email and a.vertical = b.vertical
- and b.signed_date between a.signed_date and a.signed_date + {ATTRIBUTION_WINDOW_DAYS}
- and (a.signed_date, a.conversion_id) < (b.signed_date, b.conversion_id)
-""",
-    }
-
-
-CROSS_TABLE_SQL = _cross_sql()
-CHECK_LINK_EMAIL_SQL = CROSS_TABLE_SQL["check_link_email"]
-CHECK_LINKED_IS_LAST_TOUCH_SQL = CROSS_TABLE_SQL["check_linked_is_last_touch"]
-CHECK_ONE_DOMAIN_PER_NAME_SQL = CROSS_TABLE_SQL["check_one_domain_per_name"]
-CHECK_REPEATED_CONTRACTS_SQL = CROSS_TABLE_SQL["check_repeated_contracts"]

@@ -94,62 +94,3 @@ def merge_duplicate_leads(staged_leads: DataFrame) -> DataFrame:
                  consensus("vertical").alias("vertical"),
                  consensus("source").alias("source"),
                  consensus("region").alias("region")))
-
-
-# Reference SQL (DuckDB, over the input tables as views) stating what staging returns.
-_PAD = " \t\u00a0"
-
-
-def _sql_clean(col: str) -> str:
-    return f"nullif(trim({col}, '{_PAD}'), '')"
-
-
-def _sql_shape(expr: str) -> str:
-    return (f"regexp_replace(regexp_replace(regexp_replace({expr}, '[0-9]', '9', 'g'), "
-            f"'[A-Z]+', 'A', 'g'), '[a-z]+', 'a', 'g')")
-
-
-def _sql_date(col: str, slash: str = "%m/%d/%Y") -> str:
-    v = f"trim({col}, '{_PAD}')"
-    return (f"(case {_sql_shape(v)} when '9999-99-99' then try_strptime({v}, '%Y-%m-%d') "
-            f"when '99.99.9999' then try_strptime({v}, '%d.%m.%Y') "
-            f"when '99/99/9999' then try_strptime({v}, '{slash}') end)::date")
-
-
-def _sql_amount(col: str) -> str:
-    v = f"replace({_sql_clean(col)}, ',', '.')"
-    return (f"(case when regexp_full_match({v}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
-            f"then try_cast({v} as decimal(12,2)) end)")
-
-
-STAGED_LEADS_SQL = f"""
-select cast({_sql_clean('lead_id')} as bigint) as lead_id,
-       lower({_sql_clean('email')}) as email,
-       {_sql_clean('vertical')} as vertical,
-       {_sql_clean('source')} as source,
-       {_sql_date('created_at')} as created_at,
-       {_sql_clean('region')} as region
-from lead_exports
-"""
-
-CLEANED_CONTRACTS_SQL = f"""
-select cast({_sql_clean('conversion_id')} as bigint) as conversion_id,
-       cast({_sql_clean('lead_id')} as bigint) as lead_id,
-       lower({_sql_clean('email')}) as email,
-       {_sql_amount('premium')} as premium,
-       {_sql_date('signed_date')} as signed_date,
-       case lower({_sql_clean('status')}) when 'aktiv' then 'active'
-            else lower({_sql_clean('status')}) end as status
-from contract_exports
-"""
-
-STAGED_CONTRACTS_SQL = f"select distinct * from ({CLEANED_CONTRACTS_SQL})"
-
-MERGED_LEADS_SQL = f"""
-select lead_id, max(email) as email, min(created_at) as lead_date,
-       coalesce(case when min(vertical) = max(vertical) then min(vertical) end, 'unknown') as vertical,
-       coalesce(case when min(source) = max(source) then min(source) end, 'unknown') as source,
-       coalesce(case when min(region) = max(region) then min(region) end, 'unknown') as region
-from ({STAGED_LEADS_SQL})
-group by lead_id
-"""

@@ -15,7 +15,8 @@ changes. The kept mart is stored in e-mail hash buckets; a batch rewrites only t
 buckets holding rows of R, into a new folder, and appends the new bucket locations to
 a manifest. A progress log records the last processed load time; it is appended after
 the manifest, so a run stopped half-way repeats that batch with the same result and
-never counts a batch twice.
+never counts a batch twice. Batches are cut by load time, so rows that loaded at the same
+moment are never parted, and numbered on from the progress log.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from leadline.sources.checkpoints import materialize
 
 BUCKETS = 64
 MANIFEST_SCHEMA = "batch_id bigint, bucket int, path string, written_at timestamp"
-PROGRESS_SCHEMA = "batch_id bigint, last_loaded_at timestamp, written_at timestamp"
+PROGRESS_SCHEMA = "batch_id bigint, last_loaded_micros bigint, written_at timestamp"
 
 
 def _bucket(email_col) -> F.Column:
@@ -51,9 +52,11 @@ class KeptMart:
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
-    def progress(self) -> dt.datetime | None:
-        rows = self._log("_progress", PROGRESS_SCHEMA).agg(F.max("last_loaded_at")).collect()
-        return rows[0][0]
+    def progress(self) -> tuple[int, int | None]:
+        """(number of the next batch, last processed load time in microseconds since 1970)."""
+        last, loaded = self._log("_progress", PROGRESS_SCHEMA).agg(
+            F.max("batch_id"), F.max("last_loaded_micros")).first()
+        return (0 if last is None else last + 1), loaded
 
     def bucket_paths(self) -> list[tuple[int, str]]:
         """Current folder of every bucket (one small row per bucket)."""
@@ -77,12 +80,12 @@ class KeptMart:
     def append_staged(self, batch_id: int, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(os.path.join(self.root, "staged", f"batch_id={batch_id}"))
 
-    def record(self, batch_id: int, entries: list[tuple[int, str]], last_loaded_at) -> None:
+    def record(self, batch_id: int, entries: list[tuple[int, str]], last_loaded_micros: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         if entries:
             self.spark.createDataFrame([(batch_id, b, p, now) for b, p in entries], MANIFEST_SCHEMA) \
                 .coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_manifest"))
-        self.spark.createDataFrame([(batch_id, last_loaded_at, now)], PROGRESS_SCHEMA) \
+        self.spark.createDataFrame([(batch_id, last_loaded_micros, now)], PROGRESS_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_progress"))
 
 
@@ -123,7 +126,7 @@ def affected_sets(staged_all: DataFrame, contracts: DataFrame, batch_ids: DataFr
 def apply_batch(kept: KeptMart, batch_id: int, raw_batch: DataFrame, contracts: DataFrame,
                 window_days: int = ATTRIBUTION_WINDOW_DAYS) -> None:
     """Stages one batch of raw lead rows and rewrites the buckets of affected customers."""
-    last_loaded = raw_batch.agg(F.max("_loaded_at")).collect()[0][0]
+    last_loaded = raw_batch.agg(F.max(F.unix_micros("_loaded_at"))).first()[0]
     kept.append_staged(batch_id, staging.stage_leads(raw_batch))
     staged_all = kept.staged()
     old_mart = kept.read()
@@ -153,15 +156,22 @@ def apply_batch(kept: KeptMart, batch_id: int, raw_batch: DataFrame, contracts:
     kept.record(batch_id, [(b, os.path.join(version, f"_bucket={b}")) for b in buckets], last_loaded)
 
 
-def run_incremental(spark: SparkSession, batches: list[DataFrame], contracts: DataFrame, root: str,
-                    window_days: int = ATTRIBUTION_WINDOW_DAYS) -> DataFrame:
-    """Applies raw lead batches in load order, skipping those already processed."""
+def run_incremental(spark: SparkSession, raw_leads: DataFrame, contracts: DataFrame, root: str,
+                    period: str = "month", window_days: int = ATTRIBUTION_WINDOW_DAYS) -> DataFrame | None:
+    """Applies all raw lead rows that loaded after the last processed load time.
+
+    They are taken in load order, one batch per ``period`` (a unit of ``date_trunc``) of load
+    times. ``raw_leads`` may hold all rows or only new ones; rows up to the last processed
+    load time are passed over. A delivery must therefore be complete before it is applied.
+    """
     kept = KeptMart(spark, root)
-    done = kept.progress()
-    for batch_id, batch in enumerate(batches):
-        last = batch.agg(F.max("_loaded_at")).collect()[0][0]
-        if last is None or (done is not None and last <= done):
-            continue
-        apply_batch(kept, batch_id, batch, contracts, window_days)
+    _, done = kept.progress()
+    loaded, part = F.unix_micros("_loaded_at"), F.date_trunc(period, "_loaded_at")
+    new = raw_leads if done is None else raw_leads.where(loaded > done)
+    ends = new.groupBy(part).agg(F.max(loaded).alias("last")).where("last is not null").orderBy("last").collect()
+    for row in ends:
+        number, done = kept.progress()
+        batch = new.where((loaded <= row["last"]) & (F.lit(True) if done is None else loaded > done))
+        apply_batch(kept, number, batch, contracts, window_days)
     out = kept.read()
     return out.select(*attribution.MART_COLUMNS) if out is not None else None

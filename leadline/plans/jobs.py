@@ -73,15 +73,15 @@ class Inputs:
 
     @property
     def journeys(self) -> DataFrame:
-        return self._get("journeys", lambda: journeys.customer_journeys(self.mart, self.window_days))
+        return self._stage("journeys", lambda: journeys.customer_journeys(self.mart, self.window_days))
 
     @property
     def monthly(self) -> DataFrame:
-        return self._get("monthly", lambda: kpis.monthly_kpis(self.mart, self.window_days))
+        return self._stage("monthly", lambda: kpis.monthly_kpis(self.mart, self.window_days))
 
     @property
     def customers(self) -> DataFrame:
-        return self._get("customers", lambda: customers.customer_lifecycle(self.mart, self.contracts))
+        return self._stage("customers", lambda: customers.customer_lifecycle(self.mart, self.contracts))
 
 
 def stage_leads(spark: SparkSession, root: str) -> DataFrame:
@@ -100,21 +100,27 @@ def sessionize_leads(spark: SparkSession, root: str) -> DataFrame:
     return journeys.sessionize_leads(Inputs(spark, root).merged, W)
 
 
+def store_table(spark: SparkSession, root: str, name: str, table: DataFrame) -> DataFrame:
+    """Stores ``table`` under its warehouse name and returns the stored rows."""
+    return VersionedStore(spark, warehouse_for(spark, root)).replace_table(name, table)
+
+
 def lead_attribution(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    return attribution.attribute(inputs.merged, inputs.contracts, W)
+    return store_table(spark, root, "mart_lead_conversions",
+                       attribution.attribute(inputs.merged, inputs.contracts, W))
 
 
 def customer_journeys(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).journeys
+    return store_table(spark, root, "agg_customer_journeys", Inputs(spark, root).journeys)
 
 
 def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).monthly
+    return store_table(spark, root, "agg_lead_conversions_monthly", Inputs(spark, root).monthly)
 
 
 def customer_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).customers
+    return store_table(spark, root, "agg_customers", Inputs(spark, root).customers)
 
 
 # Checks ------------------------------------------------------------------------------
@@ -490,13 +496,13 @@ def kpi_report(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_contracts(spark: SparkSession, root: str) -> DataFrame:
     """The contract history after merging the staged delivery at its load time."""
     i = Inputs(spark, root)
-    return history.snapshot_contracts(i.history, i.contracts,
-                                      F.lit(daily.delivery_time(i.raw_contracts)))
+    return store_table(spark, root, "contract_history", history.snapshot_contracts(
+        i.history, i.contracts, F.lit(daily.delivery_time(i.raw_contracts))))
 
 
 def warehouse_for(spark: SparkSession, root: str) -> str:
     """A store folder per input folder, below the cluster's shared checkpoint folder."""
-    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(require_shared_dir(spark), "leadline-warehouse", digest)
 
 

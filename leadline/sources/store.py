@@ -4,6 +4,8 @@ Layout below ``root``::
 
     versions/<run>/<attempt>/<table>/   every table of one attempt of a run
     _published/                         append-only log: which attempt readers see
+    tables/<table>/<state>/             states of tables stored one at a time
+    _current/                           append-only log: which state of those is current
     _audit/                             append-only row counts per table and attempt
 
 A run writes all its tables into a fresh attempt folder; nothing that readers can see
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 PUBLISHED_SCHEMA = "run_id string, version_path string, published_at timestamp"
+CURRENT_SCHEMA = "table_name string, path string, written_at timestamp"
 AUDIT_SCHEMA = "run_id string, attempt string, table_name string, row_count bigint, recorded_at timestamp"
 
 
@@ -42,6 +45,19 @@ class VersionedStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def replace_table(self, name: str, df: DataFrame) -> DataFrame:
+        """Stores the new state of a single table and returns the stored rows.
+
+        The rows go to a fresh folder and one log entry then makes them current, so a table
+        may be computed from its own last state, and a stop half-way changes nothing.
+        """
+        path = os.path.join(self.root, "tables", name, uuid.uuid4().hex)
+        df.write.parquet(path)
+        now = dt.datetime.now(dt.timezone.utc)
+        (self.spark.createDataFrame([(name, path, now)], CURRENT_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_current")))
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def publish(self, run_id: str, version_path: str) -> None:
         row = self.spark.createDataFrame(
             [(run_id, version_path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
@@ -69,6 +85,12 @@ class VersionedStore:
     def audit(self) -> DataFrame:
         return self._log("_audit", AUDIT_SCHEMA)
 
+    def read_table(self, name: str) -> DataFrame | None:
+        """The current state of a table stored with ``replace_table``."""
+        rows = (self._log("_current", CURRENT_SCHEMA).where(F.col("table_name") == name)
+                .orderBy(F.col("written_at").desc()).limit(1).collect())
+        return self.spark.read.parquet(rows[0]["path"]) if rows else None
+
     def current_version(self) -> str | None:
         """Path of the published attempt (one small row from the publication log)."""
         rows = self.published().orderBy(F.col("published_at").desc()).limit(1).collect()

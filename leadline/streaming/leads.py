@@ -1,27 +1,25 @@
 """Streaming jobs over arriving raw lead rows.
 
 Both jobs read raw lead files with an explicit all-text schema, stage each row as the
-batch job does, keep their running results in Spark's state store (checkpointed with
-the query's progress), and upsert the changed rows of every micro-batch into a kept
-table. Each micro-batch writes its own folder ``batch_id=<n>`` in overwrite mode, so a
-batch replayed after a restart replaces its own output instead of adding to it; the
-current kept row of a key is the one from the highest batch.
-
-* ``merged_leads``: one consensus row per lead id, exactly as the batch merge computes
-  it. The merge keeps, per lead id, the greatest e-mail, the earliest day and the
-  smallest and largest value of each attribute; all are associative, so the result
-  does not depend on batch boundaries or arrival order, and a late copy can still
-  turn a value into ``unknown``. No watermark: no row is dropped for being late.
-* ``daily_lead_counts``: rows and distinct lead ids per (creation day, channel). The
-  state is kept per (day, channel, lead id) until the event-time watermark passes the
-  day by more than ``late_days``, so rows arriving that late still count.
+batch job does, and reduce every micro-batch to partial results that are written to a
+folder of their own, ``batch_id=<n>``, in overwrite mode. A micro-batch that is repeated
+after a stop therefore replaces its own output instead of adding to it. Readers combine
+the partial results, which is exact because counts, minima and maxima can be combined in
+any order: results do not depend on batch boundaries or arrival order, no row is dropped
+for being late, and a wrong date in one row affects no other day.
+
+* ``merged_leads``: one consensus row per lead id, exactly as the batch merge computes it.
+* ``daily_lead_counts``: rows and distinct lead ids per (creation day, channel).
+
+Once a stream has stopped, ``compact`` rewrites its kept partial results as one row per key.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,7 +28,7 @@ from leadline.sources.csv_exports import text_schema
 from leadline.sources.tables import LEAD_COLUMNS
 
 RAW_LEAD_SCHEMA = text_schema(LEAD_COLUMNS).add("_loaded_at", "timestamp")
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ATTRIBUTES = ("vertical", "source", "region")
 
 
 def raw_lead_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -40,70 +38,67 @@ def raw_lead_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
             .parquet(source_dir))
 
 
-def _upsert_batches(kept_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(kept_dir, f"batch_id={batch_id}"))
-    return write
+def _start(staged: DataFrame, reduce: Callable[[DataFrame], DataFrame], kept_dir: str, progress_dir: str,
+           name: str) -> StreamingQuery:
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).write.mode("overwrite").parquet(os.path.join(kept_dir, f"batch_id={batch_id}"))
+
+    return (staged.writeStream.queryName(name).option("checkpointLocation", progress_dir)
+            .foreachBatch(keep).trigger(availableNow=True).start())
 
 
-def _start(frame: DataFrame, kept_dir: str, progress_dir: str, name: str) -> StreamingQuery:
-    spark = frame.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").find("RocksDB") < 0:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    return (frame.writeStream.outputMode("update")
-            .queryName(name)
-            .option("checkpointLocation", progress_dir)
-            .foreachBatch(_upsert_batches(kept_dir))
-            .trigger(availableNow=True)
-            .start())
+# Consensus rows -------------------------------------------------------------------------
+def _lead_parts(source: Callable[[str, str], Column]) -> list[Column]:
+    """Partial results of the merge; ``source`` names the input of each one."""
+    return [F.max(source("email", "email")).alias("email"), F.min(source("created_at", "lead_date")).alias("lead_date"),
+            *[f(source(c, f"{c}_{end}")).alias(f"{c}_{end}") for c in ATTRIBUTES for f, end in ((F.min, "min"), (F.max, "max"))]]
 
 
 def merged_leads_query(spark: SparkSession, source_dir: str, kept_dir: str, progress_dir: str,
                        files_per_trigger: int = 1) -> StreamingQuery:
-    """Starts the stream that keeps one consensus row per lead id up to date."""
-    staged = stage_leads(raw_lead_stream(spark, source_dir, files_per_trigger))
-    parts = (staged.groupBy("lead_id")
-             .agg(F.max("email").alias("email"), F.min("created_at").alias("lead_date"),
-                  *[x for c in ("vertical", "source", "region")
-                    for x in (F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max"))]))
-    return _start(parts, kept_dir, progress_dir, "merged_leads")
+    """Starts the stream that keeps the consensus row of every lead id up to date."""
+    return _start(stage_leads(raw_lead_stream(spark, source_dir, files_per_trigger)),
+                  lambda batch: batch.groupBy("lead_id").agg(*_lead_parts(lambda raw, _: F.col(raw))),
+                  kept_dir, progress_dir, "merged_leads")
 
 
-def read_merged_leads(spark: SparkSession, kept_dir: str) -> DataFrame:
-    """The kept consensus rows: the latest state of every lead id."""
-    kept = spark.read.parquet(kept_dir)
-    value_cols = [c for c in kept.columns if c not in ("lead_id", "batch_id")]
-    latest = (kept.groupBy("lead_id")
-              .agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("r")))
+def combine_leads(kept: DataFrame) -> DataFrame:
+    return kept.groupBy("lead_id").agg(*_lead_parts(lambda _, part: F.col(part)))
+
 
-    def consensus(c: str):
-        lo, hi = F.col(f"r.{c}_min"), F.col(f"r.{c}_max")
-        return F.coalesce(F.when(lo == hi, lo), F.lit(UNKNOWN)).alias(c)
+def read_merged_leads(spark: SparkSession, kept_dir: str) -> DataFrame:
+    """One consensus row per lead id over everything that has arrived."""
+    def consensus(c: str) -> Column:
+        low, high = F.col(f"{c}_min"), F.col(f"{c}_max")
+        return F.coalesce(F.when(low == high, low), F.lit(UNKNOWN)).alias(c)
 
-    return latest.select("lead_id", F.col("r.email").alias("email"), F.col("r.lead_date").alias("lead_date"),
-                         consensus("vertical"), consensus("source"), consensus("region"))
+    return combine_leads(spark.read.parquet(kept_dir)).select(
+        "lead_id", "email", "lead_date", *[consensus(c) for c in ATTRIBUTES])
 
 
+# Daily counts ---------------------------------------------------------------------------
 def daily_lead_counts_query(spark: SparkSession, source_dir: str, kept_dir: str, progress_dir: str,
-                            late_days: int = 45, files_per_trigger: int = 1) -> StreamingQuery:
+                            files_per_trigger: int = 1) -> StreamingQuery:
     """Starts the stream that counts rows per (creation day, channel, lead id)."""
-    staged = (stage_leads(raw_lead_stream(spark, source_dir, files_per_trigger))
-              .where(F.col("created_at").isNotNull())
-              .withColumn("event_time", F.col("created_at").cast("timestamp"))
-              .withWatermark("event_time", f"{late_days + 1} days"))
-    per_lead = (staged.groupBy("event_time", "created_at", "source", "lead_id")
-                .agg(F.count(F.lit(1)).alias("rows")))
-    return _start(per_lead.drop("event_time"), kept_dir, progress_dir, "daily_lead_counts")
+    staged = stage_leads(raw_lead_stream(spark, source_dir, files_per_trigger)).where("created_at is not null")
+    return _start(staged, lambda batch: batch.groupBy("created_at", "source", "lead_id").agg(F.count(F.lit(1)).alias("rows")),
+                  kept_dir, progress_dir, "daily_lead_counts")
+
+
+def combine_counts(kept: DataFrame) -> DataFrame:
+    return kept.groupBy("created_at", "source", "lead_id").agg(F.sum("rows").alias("rows"))
 
 
 def read_daily_lead_counts(spark: SparkSession, kept_dir: str) -> DataFrame:
-    """Rows and distinct lead ids per (creation day, channel) from the kept counts."""
-    kept = spark.read.parquet(kept_dir)
-    key = [F.col("created_at"), F.col("source"), F.col("lead_id")]
-    latest = (kept.groupBy(*key).agg(F.max_by("rows", "batch_id").alias("rows")))
-    return (latest.groupBy("created_at", "source")
-            .agg(F.sum("rows").cast("long").alias("lead_rows"),
-                 F.count("lead_id").alias("lead_ids")))
+    """Rows and distinct lead ids per (creation day, channel) over everything that has arrived."""
+    return (combine_counts(spark.read.parquet(kept_dir)).groupBy("created_at", "source")
+            .agg(F.sum("rows").cast("long").alias("lead_rows"), F.count("lead_id").alias("lead_ids")))
+
+
+def compact(spark: SparkSession, kept_dir: str, combine: Callable[[DataFrame], DataFrame], target_dir: str) -> DataFrame:
+    """Writes the kept partial results as one row per key to the new folder ``target_dir``."""
+    combine(spark.read.parquet(kept_dir)).write.parquet(target_dir)
+    return spark.read.parquet(target_dir)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -112,4 +107,3 @@ def run_to_end(query: StreamingQuery) -> None:
     exc = query.exception()
     if exc is not None:
         raise exc
-

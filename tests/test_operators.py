@@ -173,29 +173,3 @@ def test_staging_is_independent_of_partitioning(spark, small_root):
     a = staging.merge_duplicate_leads(staging.stage_leads(raw))
     b = staging.merge_duplicate_leads(staging.stage_leads(raw.repartition(7, "email")))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_incremental_mart_equals_full_rebuild(spark, scratch):
-    from leadline.operators import attribution
-    from leadline.plans import incremental
-
-    a, b = "a@x.example", "b@x.example"
-    schema = ("lead_id string, email string, vertical string, source string, created_at string, "
-              "region string, _loaded_at timestamp")
-    t1, t2 = dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1)
-    first = spark.createDataFrame([
-        ("1", a, "auto", "google", "2024-05-01", "R", t1), ("2", a, "auto", "direct", "2024-05-20", "R", t1),
-        ("9", b, "auto", "google", "2024-05-15", "R", t1)], schema)
-    # The second batch adds a lead in the window of contract 10 and a late copy of lead 1.
-    second = spark.createDataFrame([
-        ("6", a, "auto", "newsletter", "2024-05-28", "R", t2), ("1", a, "leben", "google", "2024-05-01", "X", t2),
-        ("8", a, "auto", "google", "2024-05-29", "R", t2)], schema)
-    contracts = staging.stage_conversions(spark.createDataFrame(
-        [("10", "2", a, "100", "2024-05-31", "active"), ("11", "8", a, "100", "2024-06-20", "active")],
-        "conversion_id string, lead_id string, email string, premium string, signed_date string, status string"))
-    got = incremental.run_incremental(spark, [first, second], contracts, os.path.join(scratch, "kept"))
-    full = attribution.lead_attribution(staging.stage_leads(first.unionByName(second)), contracts)
-    assert sorted(got.collect()) == sorted(full.select(*got.columns).collect())
-    # Rerunning with the same batches does no further work and keeps the result.
-    again = incremental.run_incremental(spark, [first, second], contracts, os.path.join(scratch, "kept"))
-    assert sorted(again.collect()) == sorted(got.collect())

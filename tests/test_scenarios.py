@@ -35,16 +35,6 @@ def mart_of(spark, lead_rows, contract_rows, window=40):
     return attribution.lead_attribution(leads, conv, window), conv
 
 
-def test_dates_parse_by_shape(spark):
-    values = ["2024-05-12", "06.10.2024", "25.09.2024", "03/05/2024", "07/26/2024", "2024/05/12",
-              "26/07/2024", " 2024-05-01", "30.02.2024"]
-    rows = [(str(i), "a@x.example", "auto", "google", v, "R") for i, v in enumerate(values)]
-    got = {r.lead_id: r.created_at for r in staging.stage_leads(leads_df(spark, rows)).collect()}
-    want = [d("2024-05-12"), d("2024-10-06"), d("2024-09-25"), d("2024-03-05"), d("2024-07-26"),
-            None, None, d("2024-05-01"), None]
-    assert [got[i] for i in range(len(values))] == want
-
-
 def test_lead_cleaning(spark):
     rows = [(" 42", "  Anna.X@Example.COM\t", None, " google", "2024-01-01", "  "),
             ("43", "ÜBER@EXAMPLE.COM", "Auto", "direct", "2024-01-01", "Nordgau")]
@@ -60,52 +50,6 @@ def test_bad_id_fails_the_job(spark):
         staging.stage_leads(leads_df(spark, rows)).collect()
 
 
-def test_contract_cleaning_and_collapse(spark):
-    rows = [("1", "", "a@x.example", "1299,57", "2024-01-01", "active"),
-            ("2", None, "b@x.example", "422.42", "2024-01-01", "ACTIVE"),
-            ("3", " 7", "c@x.example", "-73.36", "2024-01-01", " aktiv"),
-            ("4", "8", "d@x.example", None, "2024-01-01", "cancelled"),
-            ("5", "9", "e@x.example", "n/a", "2024-01-01", "paused"),
-            ("6", "9", "f@x.example", "1.299,57", "2024-01-01", "pending"),
-            ("7", "10", " G@x.example", "5", "2024-01-01", "active"),
-            ("7", "10", "g@x.example ", "5", "2024-01-01", "active")]
-    out = {r.conversion_id: r for r in staging.stage_conversions(contracts_df(spark, rows)).collect()}
-    assert len(out) == 7
-    assert out[1].premium == Decimal("1299.57") and out[1].lead_id is None
-    assert out[2].premium == Decimal("422.42") and out[2].lead_id is None
-    assert out[3].premium == Decimal("-73.36") and out[3].lead_id == 7
-    assert [out[i].status for i in (1, 2, 3, 4, 5)] == ["active", "active", "active", "cancelled", "paused"]
-    assert out[4].premium is None and out[5].premium is None and out[6].premium is None
-
-
-def test_merge_and_link(spark):
-    lead_rows = [("1", "a@x.example", "auto", "google", "2024-05-01", "Wien"),
-                 ("1", "a@x.example", None, "newsletter", "2024-05-01", "Tirol"),
-                 ("2", "b@x.example", "leben", "direct", "2024-05-10", None)]
-    contract_rows = [("10", "2", "b@x.example", "100", "2024-05-31", "active"),
-                     ("11", "99", "c@x.example", "100", "2024-05-31", "active")]
-    mart, _ = mart_of(spark, lead_rows, contract_rows)
-    rows = {r.lead_id: r for r in mart.collect()}
-    assert len(rows) == 2
-    assert (rows[1].vertical, rows[1].source, rows[1].region) == ("auto", "unknown", "unknown")
-    assert not rows[1].is_converted and rows[1].conversion_id is None
-    assert rows[2].region == "unknown" and rows[2].conversion_id == 10 and rows[2].days_to_sign == 21
-
-
-def test_exclusive_attribution(spark):
-    a, b = "a@x.example", "b@x.example"
-    lead_rows = [("1", a, "auto", "google", "2024-05-01", "R"), ("2", a, "auto", "direct", "2024-05-20", "R"),
-                 ("3", a, "leben", "google", "2024-05-25", "R"), ("4", a, "auto", "google", "2024-03-01", "R"),
-                 ("5", a, "auto", "google", "2024-06-10", "R"), ("6", a, "auto", "newsletter", "2024-05-28", "R"),
-                 ("8", a, "auto", "google", "2024-05-29", "R"), ("9", b, "auto", "google", "2024-05-15", "R")]
-    contract_rows = [("10", "2", a, "100", "2024-05-31", "active"), ("11", "8", a, "100", "2024-06-20", "active")]
-    mart, _ = mart_of(spark, lead_rows, contract_rows)
-    got = {r.lead_id: (r.conversion_id, r.is_first_touch, r.is_last_touch) for r in mart.collect()}
-    assert got == {1: (10, True, False), 2: (10, False, False), 3: (None, False, False),
-                   4: (None, False, False), 5: (11, False, True), 6: (10, False, True),
-                   8: (11, True, False), 9: (None, False, False)}
-
-
 def test_window_edges_and_ties(spark):
     a = "a@x.example"
     lead_rows = [("1", a, "auto", "google", "2024-06-30", "R"),   # same day as signing
@@ -154,23 +98,6 @@ def _mart_rows(spark, rows):
     return spark.createDataFrame(out, schema)
 
 
-def test_journeys(spark):
-    mart = _mart_rows(spark, [
-        (1, "a", "auto", "google", "2024-01-01", None, False, False, None),
-        (2, "a", "auto", "direct", "2024-01-31", None, False, False, None),
-        (3, "a", "auto", "newsletter", "2024-03-21", None, False, False, None),
-        (4, "a", "leben", "google", "2024-01-15", None, False, False, None),
-        (5, "b", "auto", "google", "2024-02-01", 10, True, False, "2024-02-20"),
-        (6, "b", "auto", "direct", "2024-02-10", 10, False, True, "2024-02-20"),
-        (8, "c", "haushalt", "newsletter", "2024-06-01", 11, True, True, "2024-06-30"),
-        (9, "d", "haushalt", "direct", "2024-06-10", None, False, False, None)])
-    got = {r.journey_id: (r.path, r.days_to_convert, r.is_complete, r.touchpoints)
-           for r in journeys.customer_journeys(mart, 40).collect()}
-    assert got == {1: ("google > direct", None, True, 2), 3: ("newsletter", None, True, 1),
-                   4: ("google", None, True, 1), 5: ("google > direct", 19, True, 2),
-                   8: ("newsletter", 29, True, 1), 9: ("direct", None, False, 1)}
-
-
 def test_session_gaps_of_w_and_w_plus_one(spark):
     mart = _mart_rows(spark, [
         (1, "a", "auto", "google", "2024-01-01", None, False, False, None),
@@ -200,36 +127,66 @@ def test_monthly_models_credit_their_own_month(spark):
     assert rows[("direct", 2)].active_premium == Decimal("1.00")
 
 
-def test_customer_totals(spark):
-    a, b, c = "a@x.example", "b@x.example", "c@x.example"
-    lead_rows = [("1", a, "auto", "google", "2024-01-01", "R"), ("2", a, "auto", "google", "2024-01-02", "R"),
-                 ("3", b, "auto", "google", "2024-01-01", "R"), ("4", c, "auto", "google", "2024-01-01", "R")]
-    contract_rows = [("10", "1", a, "100.00", "2024-01-20", "cancelled"),
-                     ("11", "999", a, "250.00", "2024-01-21", "active"),
-                     ("12", "3", b, None, "2024-01-20", "active"),
-                     ("13", None, "solo@x.example", "5", "2024-01-20", "active")]
-    mart, conv = mart_of(spark, lead_rows, contract_rows)
-    got = {r.customer_email: r for r in customers.customer_lifecycle(mart, conv).collect()}
-    assert (got[a].conversions, got[a].total_active_premium, got[a].has_active_contract) == (2, Decimal("250.00"), True)
-    assert (got[b].conversions, got[b].total_active_premium, got[b].has_active_contract) == (1, None, True)
-    assert (got[c].conversions, got[c].total_active_premium, got[c].has_active_contract) == (0, Decimal("0.00"), False)
-    assert got["solo@x.example"].leads == 0 and got["solo@x.example"].acquisition_source is None
-
-
-def test_customer_returns(spark):
-    a, b, c, e = "a@x.example", "b@x.example", "c@x.example", "e@x.example"
-    lead_rows = [("1", a, "auto", "google", "2024-01-10", "R"), ("2", a, "leben", "newsletter", "2024-03-01", "R"),
-                 ("3", b, "haushalt", "direct", "2024-01-05", "R"), ("4", b, "haushalt", "google", "2024-02-20", "R"),
-                 ("5", c, "auto", "google", "2024-01-01", "R"),
-                 ("6", e, "auto", "direct", "2024-01-01", "R"), ("7", e, "auto", "newsletter", "2024-02-01", "R"),
-                 ("8", e, "auto", "google", "2024-01-20", "R")]
-    contract_rows = [("10", "1", a, "1", "2024-01-31", "active"), ("11", "3", b, "1", "2024-01-25", "active"),
-                     ("12", "777", e, "1", "2024-01-20", "active")]
-    mart, conv = mart_of(spark, lead_rows, contract_rows)
-    got = {r.customer_email: r for r in customers.customer_lifecycle(mart, conv).collect()}
-    assert (got[a].acquisition_source, got[a].days_to_return, got[a].return_source, got[a].return_vertical) == \
-        ("google", 30, "newsletter", "new")
-    assert (got[b].days_to_return, got[b].return_source, got[b].return_vertical) == (26, "google", "same")
-    assert got[c].returned_after_contract is False and got[c].days_to_return is None
-    # A lead on the day of the first contract is not a return.
-    assert (got[e].days_to_return, got[e].return_source, got[e].return_vertical) == (12, "newsletter", "unknown")
+def test_dates_take_the_format_of_their_shape(spark):
+    texts = ["2024-11-03", " 03.11.2024", "11/03/2024", "11/31/2024", "2024/11/03", "3.11.2024", "", None]
+    rows = [(str(i), "p@q.example", "auto", "google", t, "Talgau") for i, t in enumerate(texts)]
+    got = {r.lead_id: r.created_at for r in staging.stage_leads(leads_df(spark, rows)).collect()}
+    assert got == {0: d("2024-11-03"), 1: d("2024-11-03"), 2: d("2024-11-03"), **dict.fromkeys(range(3, 8))}
+
+
+def test_contracts_equal_after_cleaning_are_one_row(spark):
+    rows = [("501", "31", "Nora@Shop.example ", "88,10", "05.07.2024", "aktiv"),
+            ("501 ", "31", "nora@shop.example", "88.10", "2024-07-05", " ACTIVE"),
+            ("502", " ", "nora@shop.example", "tbd", "07/06/2024", "pending"),
+            ("502", None, "nora@shop.example", None, "2024-07-06", "cancelled")]
+    got = sorted((r.conversion_id, r.lead_id, str(r.premium), r.status)
+                 for r in staging.stage_conversions(contracts_df(spark, rows)).collect())
+    assert got == [(501, 31, "88.10", "active"), (502, None, "None", "cancelled"), (502, None, "None", "pending")]
+
+
+def test_lead_copies_agree_or_become_unknown(spark):
+    copies = [("77", "kim@post.example", "leben", "direct", "2024-09-09", "Seenland"),
+              ("77", " KIM@post.example", "leben", "google", "2024-09-08", None),
+              ("78", "lee@post.example", "auto", "google", "2024-09-10", "Seenland")]
+    got = {r.lead_id: tuple(r)[1:] for r in staging.merge_duplicate_leads(staging.stage_leads(leads_df(spark, copies))).collect()}
+    assert got[77] == ("kim@post.example", d("2024-09-08"), "leben", "unknown", "Seenland")
+    assert got[78] == ("lee@post.example", d("2024-09-10"), "auto", "google", "Seenland")
+
+
+def test_a_lead_goes_to_its_own_contract_before_the_earliest(spark):
+    """Two policies of one person: the later one names lead 203, which the earlier one would win by date."""
+    kim = "kim@post.example"
+    leads = [("201", kim, "leben", "google", "2024-08-02", "Talgau"), ("202", kim, "leben", "direct", "2024-09-01", "Talgau"),
+             ("203", kim, "leben", "newsletter", "2024-08-20", "Talgau"), ("204", kim, "auto", "google", "2024-08-21", "Talgau")]
+    contracts = [("900", "201", kim, "10", "2024-08-25", "active"), ("901", "203", kim, "10", "2024-09-05", "active")]
+    mart, _ = mart_of(spark, leads, contracts)
+    got = {r.lead_id: (r.conversion_id, r.is_first_touch, r.is_last_touch, r.days_to_sign) for r in mart.collect()}
+    assert got == {201: (900, True, True, 23), 203: (901, True, False, 16), 202: (901, False, True, 4),
+                   204: (None, False, False, None)}
+
+
+def test_open_leads_form_sessions_and_contracts_form_paths(spark):
+    mart = _mart_rows(spark, [
+        (61, "u", "leben", "direct", "2024-04-01", None, False, False, None),
+        (62, "u", "leben", "direct", "2024-05-12", None, False, False, None),
+        (63, "u", "leben", "google", "2024-06-20", None, False, False, None),
+        (64, "v", "auto", "newsletter", "2024-07-01", 300, True, False, "2024-07-30"),
+        (65, "v", "auto", "google", "2024-07-15", 300, False, True, "2024-07-30")])
+    got = {r.journey_id: (r.path, r.touchpoints, r.is_complete, r.days_to_convert)
+           for r in journeys.customer_journeys(mart, 40).collect()}
+    assert got == {61: ("direct", 1, True, None), 62: ("direct > google", 2, True, None),
+                   64: ("newsletter > google", 2, True, 29)}
+
+
+def test_customer_lifecycle(spark):
+    kim, lee, max_ = "kim@post.example", "lee@post.example", "max@post.example"
+    leads = [("1001", kim, "leben", "google", "2024-02-03", "R"), ("1002", kim, "leben", "direct", "2024-02-20", "R"),
+             ("1003", kim, "auto", "newsletter", "2024-02-20", "R"), ("1004", lee, "auto", "google", "2024-02-03", "R")]
+    contracts = [("70", "1001", kim, "40.50", "2024-02-10", "active"), ("71", "1003", kim, "9.50", "2024-03-01", "active"),
+                 ("72", "5", max_, "3", "2024-02-10", "pending")]
+    mart, staged = mart_of(spark, leads, contracts)
+    got = {r.customer_email: r for r in customers.customer_lifecycle(mart, staged).collect()}
+    assert (got[kim].leads, got[kim].conversions, got[kim].total_active_premium) == (3, 2, Decimal("50.00"))
+    assert (got[kim].acquisition_source, got[kim].days_to_return, got[kim].return_source) == ("google", 10, "direct")
+    assert (got[lee].conversions, got[lee].has_active_contract, got[lee].returned_after_contract) == (0, False, False)
+    assert (got[max_].leads, got[max_].conversions, got[max_].has_active_contract) == (0, 1, False)
