@@ -17,9 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadline.sources.checkpoints import ScratchTables
+
 #: Seed words of the weakly labelled categories.
 SEED_WORDS = {
     "insult": ("idiot", "moron", "stupid", "loser", "clown", "fool"),
@@ -27,6 +29,7 @@ SEED_WORDS = {
 }
 CATEGORIES = (*SEED_WORDS, "toxic")
 MOST_LABELLED = 6_000
+MOST_CANDIDATES = 2_000
 MOST_FEATURES = 200
 STEM_LETTERS = (4, 5, 6)
 FOLDS = 3
@@ -127,11 +130,29 @@ def predict_chain(chain: list[Link], texts: list[set[str]]) -> np.ndarray:
     return found
 
 
+def candidate_features(rows: DataFrame) -> list[str]:
+    """The features of the labelled ``rows`` that tell most about any category, by chi-square."""
+    counts = {c: F.count_if(c).cast("double") for c in CATEGORIES}
+    totals = rows.agg(F.count(F.lit(1)).alias("all"), *[n.alias(c) for c, n in counts.items()]).first()
+    seen = (rows.select(F.explode("features").alias("feature"), *CATEGORIES).groupBy("feature")
+            .agg(F.count(F.lit(1)).alias("n"), *[n.alias(c) for c, n in counts.items()]).where("n >= 3"))
+
+    def chi_square(c: str) -> Column:
+        share = totals[c] / max(totals["all"], 1)
+        expected = F.col("n") * share + 1e-9
+        return F.pow(F.greatest(F.abs(F.col(c) - expected) - 0.5, F.lit(0.0)), 2) / (expected * max(1 - share, 1e-9))
+
+    best = seen.select("feature", F.greatest(*[chi_square(c) for c in CATEGORIES]).alias("chi"))
+    return [r["feature"] for r in best.where(F.col("chi") >= LEAST_CHI_SQUARE)
+            .orderBy(F.desc("chi"), "feature").limit(MOST_CANDIDATES).collect()]
+
+
 def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED, id_col: str = "doc_id",
           text_col: str = "text") -> list[Link]:
     """Trains on at most ``most`` labelled documents, picked by a hash of their id.
 
     Rows without id, text or label are not used. Without any usable row the chain is empty.
+    The driver only gets the features that tell something about a category.
     """
     picked = (labels.where(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("labelled_id")).agg(F.max("toxic").alias("toxic_label"))
@@ -141,15 +162,19 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED, id_col:
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([sorted(features_of(t)) for t in texts])
 
-    rows = (docs.select(F.col(id_col).alias("labelled_id"), F.col(text_col).alias("labelled_text"))
-            .where("labelled_text is not null").join(F.broadcast(picked), "labelled_id")
-            .select("labelled_id", "toxic_label", features("labelled_text").alias("features")).toPandas())
-    if rows.empty:
+    tables, toxic = ScratchTables(docs.sparkSession, "toxicity"), F.col("toxic_label") == 1
+    seeded = [(toxic & F.arrays_overlap("features", F.lit(list(words)))).alias(c) for c, words in SEED_WORDS.items()]
+    rows = tables.write(docs.select(F.col(id_col).alias("labelled_id"), F.col(text_col).alias("labelled_text"))
+                        .where("labelled_text is not null").join(F.broadcast(picked), "labelled_id")
+                        .select("labelled_id", "toxic_label", features("labelled_text").alias("features"))
+                        .select("labelled_id", "features", *seeded, toxic.alias(CATEGORIES[-1])), "labelled")
+    telling = F.lit(candidate_features(rows)).cast("array<string>")
+    found = rows.select("labelled_id", F.array_intersect("features", telling).alias("features"), *CATEGORIES).toPandas()
+    tables.drop(rows)
+    if found.empty:
         return []
-    rows = rows.sort_values("labelled_id", kind="stable")
-    texts, toxic = [set(w) for w in rows["features"]], rows["toxic_label"].to_numpy(int)
-    seeded = [[int(bool(y and t & set(seeds))) for t, y in zip(texts, toxic)] for seeds in SEED_WORDS.values()]
-    return fit_chain(texts, np.array([*seeded, toxic]).T)
+    found = found.sort_values("labelled_id", kind="stable")
+    return fit_chain([set(w) for w in found["features"]], found[list(CATEGORIES)].to_numpy(int))
 
 
 def score_documents(docs: DataFrame, chain: list[Link], text_col: str = "text") -> DataFrame:
