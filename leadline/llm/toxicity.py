@@ -183,9 +183,11 @@ def score_documents(docs: DataFrame, chain: list[Link], text_col: str = "text")
     Null and empty texts have no words and get the probabilities of an empty text. With an
     empty chain all probabilities are 0.
     """
+    known = frozenset(f for link in chain for f in link.features)
+
     @F.pandas_udf(", ".join(f"{c} double" for c in CATEGORIES))
     def probabilities(texts: pd.Series) -> pd.DataFrame:
-        found = predict_chain(chain, [features_of(t) for t in texts]) if chain else np.zeros((len(texts), len(CATEGORIES)))
+        found = predict_chain(chain, [features_of(t) & known for t in texts]) if chain else np.zeros((len(texts), len(CATEGORIES)))
         return pd.DataFrame(found, columns=list(CATEGORIES))
 
     return docs.withColumn("toxicity", probabilities(text_col))
