@@ -33,19 +33,20 @@ def orphan_candidates(contracts: DataFrame, mart: DataFrame,
                       window_days: int = ATTRIBUTION_WINDOW_DAYS) -> DataFrame:
     """Per unattributed contract: leads of its e-mail in its window, and those already taken.
 
-    The window lookup is a band join on (e-mail, time bucket); orphans without any lead
-    in their window keep a row with zeros.
+    Leads are counted per e-mail and day before the window lookup, so one orphan meets at
+    most one row for each day of its window; orphans without any lead keep a row with zeros.
     """
     attributed = mart.where(F.col("conversion_id").isNotNull()).select("conversion_id").distinct()
     orphans = contracts.join(attributed, "conversion_id", "left_anti")
     heads = orphans.select("conversion_id", "status").distinct()
     probes = orphans.select("conversion_id", "status", "email", "signed_date").distinct()
-    leads = mart.where(F.col("email").isNotNull()).select("email", "lead_id", "lead_date", "is_converted")
+    leads = (mart.where(F.col("email").isNotNull()).groupBy("email", "lead_date")
+             .agg(F.count(F.lit(1)).alias("leads"), F.count_if("is_converted").alias("taken")))
     pairs = band_join(probes, leads, ["email"], "signed_date", "lead_date", -window_days, 0)
     counts = (pairs.groupBy(F.col("l_conversion_id").alias("conversion_id"),
                             F.col("l_status").alias("status"))
-              .agg(F.count(F.lit(1)).alias("leads_in_window"),
-                   F.count_if("r_is_converted").alias("already_touchpoints_of_another_contract")))
+              .agg(F.sum("r_leads").alias("leads_in_window"),
+                   F.sum("r_taken").alias("already_touchpoints_of_another_contract")))
     joined = heads.alias("h").join(
         counts.alias("c"),
         (F.col("h.conversion_id") == F.col("c.conversion_id"))

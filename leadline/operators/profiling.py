@@ -16,7 +16,7 @@ from leadline.functions.amounts import parse_amount, parses_plainly
 from leadline.functions.dates import date_from_parts, parse_date_by_shape
 from leadline.functions.shapes import display_shape, value_shape
 from leadline.functions.text import clean, clean_lower, domain_part, is_blank, local_part, trimmed
-from leadline.operators.bands import band_join, earlier_pairs
+from leadline.operators.bands import band_join, earlier_pairs, range_join, spread_join
 from leadline.operators.staging import UNKNOWN
 from leadline.sources.tables import CONTRACT_COLUMNS, LEAD_COLUMNS
 
@@ -313,8 +313,7 @@ def multi_domain_leads(leads: DataFrame) -> DataFrame:
                     domain_part("email").alias("domain")))
     domains = (rows.select("name", "domain").distinct().groupBy("name")
                .agg(F.count(F.lit(1)).alias("domains")).where(F.col("domains") >= 2))
-    return (rows.select("lead_id", "email", "name").distinct()
-            .join(domains, "name", "inner")
+    return (spread_join(rows.select("lead_id", "email", "name").distinct(), domains, "name", "lead_id")
             .select("lead_id", "email", "name", "domains"))
 
 
@@ -390,43 +389,80 @@ def touch_lags(contracts: DataFrame, merged: DataFrame) -> DataFrame:
                         F.col("r_lead_id").alias("lead_id"), lag.alias("lag_days"), label.alias("label"))
 
 
-def infer_attribution_window(lags: DataFrame) -> DataFrame:
+def lag_counts(contracts: DataFrame, merged: DataFrame) -> DataFrame:
+    """Rows of ``touch_lags`` per label and lag, counted without forming them.
+
+    Contracts and leads are first counted per (e-mail, vertical, day); pairs of days then
+    multiply their counts. Work per person is bounded by calendar days, however many leads
+    one shared address has. Linked leads are found by their id and taken off the total.
+    """
+    linked = linked_with_lead(contracts, merged).where(F.col("vertical") != UNKNOWN)
+    deal_days = linked.groupBy("email", "vertical", "signed_date").agg(F.count(F.lit(1)).alias("contracts"))
+    lead_days = (merged.where(F.col("email").isNotNull()).groupBy("email", "vertical", "lead_date")
+                 .agg(F.count(F.lit(1)).alias("leads")))
+    days = earlier_pairs(deal_days, lead_days, ["email", "vertical"], "signed_date", "lead_date")
+    none = F.lit(0).cast("long")
+    every = days.select(F.datediff("l_signed_date", "r_lead_date").cast("long").alias("lag_days"),
+                        (F.col("l_contracts") * F.col("r_leads")).alias("all"), none.alias("linked"))
+    own = (linked.where((F.col("email") == F.col("lead_email")) & (F.col("linked_lead_date") <= F.col("signed_date")))
+           .select(F.datediff("signed_date", "linked_lead_date").cast("long").alias("lag_days"),
+                   none.alias("all"), F.lit(1).cast("long").alias("linked")))
+    per_lag = every.unionByName(own).groupBy("lag_days").agg(F.sum("linked").alias("linked"),
+                                                             (F.sum("all") - F.sum("linked")).alias("other"))
+    return per_lag.unpivot(["lag_days"], ["linked", "other"], "label", "leads").where(F.col("leads") > 0)
+
+
+def infer_attribution_window(counts: DataFrame) -> DataFrame:
     """Count, min, exact median and max lag of linked leads, and the count of others."""
     linked = F.col("label") == "linked"
     lag = F.when(linked, F.col("lag_days"))
-    return lags.agg(F.count_if(linked).alias("linked"), F.min(lag).alias("min_lag"),
-                    F.median(lag).cast("double").alias("median_lag"), F.max(lag).alias("max_lag"),
-                    F.count_if(~linked).alias("others"))
 
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("leads"))), F.lit(0)).cast("long")
+
+    return counts.agg(total(linked).alias("linked"), F.min(lag).alias("min_lag"),
+                      F.percentile(lag, F.lit(0.5), F.col("leads")).cast("double").alias("median_lag"),
+                      F.max(lag).alias("max_lag"), total(~linked).alias("others"))
 
-def lag_histogram(lags: DataFrame, width: int = 5, max_lag: int = 120) -> DataFrame:
+
+def lag_histogram(counts: DataFrame, width: int = 5, max_lag: int = 120) -> DataFrame:
     """Leads per lag bin of ``width`` days from 1 up to ``max_lag``, per label."""
     start = (F.floor((F.col("lag_days") - 1) / width) * width + 1).cast("int")
-    return (lags.where(F.col("lag_days").between(1, max_lag))
+    return (counts.where(F.col("lag_days").between(1, max_lag))
             .groupBy("label", start.alias("bin_start"))
-            .agg(F.count(F.lit(1)).alias("leads"))
+            .agg(F.sum("leads").alias("leads"))
             .select("label", "bin_start", (F.col("bin_start") + width - 1).alias("bin_end"), "leads"))
 
 
-def window_sensitivity(lags: DataFrame, windows: list[int] = WINDOWS) -> DataFrame:
+def window_sensitivity(counts: DataFrame, windows: list[int] = WINDOWS) -> DataFrame:
     """Linked and other leads that each candidate window would take in (all windows kept)."""
-    linked = F.col("label") == "linked"
-    agg = lags.agg(*[x for w in windows for x in (
-        F.count_if(linked & (F.col("lag_days") <= w)).alias(f"l{w}"),
-        F.count_if(~linked & (F.col("lag_days") <= w)).alias(f"o{w}"))])
+    def within(label: str, w: int) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("label") == label) & (F.col("lag_days") <= w), F.col("leads"))), F.lit(0))
+
+    agg = counts.agg(*[x for w in windows for x in (within("linked", w).alias(f"l{w}"), within("other", w).alias(f"o{w}"))])
     rows = F.array(*[F.struct(F.lit(w).alias("window_days"), F.col(f"l{w}").alias("linked"),
                               F.col(f"o{w}").alias("others")) for w in windows])
     return agg.select(F.explode(rows).alias("r")).select("r.*")
 
 
-def intervening_leads(lags: DataFrame) -> DataFrame:
-    """Other leads dated after a contract's linked lead and up to signing."""
-    linked = lags.where(F.col("label") == "linked").select(
-        "conversion_id", F.col("lead_id").alias("linked_lead_id"), F.col("lag_days").alias("linked_lag"))
-    others = lags.where(F.col("label") == "other")
-    return (others.join(linked, "conversion_id", "inner")
-            .where(F.col("lag_days") < F.col("linked_lag"))
-            .select("conversion_id", "linked_lead_id", "lead_id", "lag_days"))
+def intervening_leads(contracts: DataFrame, merged: DataFrame) -> DataFrame:
+    """Other leads of the same person and vertical dated after a contract's linked lead and up to signing.
+
+    Only leads inside each contract's own range of days are joined.
+    """
+    deals = linked_with_lead(contracts, merged).where(F.col("vertical") != UNKNOWN)
+    linked = (deals.where((F.col("email") == F.col("lead_email")) & (F.col("linked_lead_date") <= F.col("signed_date")))
+              .select("conversion_id", F.col("lead_id").alias("linked_lead_id"),
+                      F.datediff("signed_date", "linked_lead_date").alias("linked_lag")))
+    ranges = (deals.select("conversion_id", "email", "vertical", "signed_date", F.col("lead_id").alias("own_lead_id"))
+              .join(linked, "conversion_id", "inner")
+              .withColumn("after", F.date_sub("signed_date", F.col("linked_lag") - 1)))
+    leads = merged.where(F.col("email").isNotNull()).select("email", "vertical", "lead_id", "lead_date")
+    pairs = range_join(ranges, leads, ["email", "vertical"], "after", "signed_date", "lead_date")
+    return (pairs.where(~F.col("r_lead_id").eqNullSafe(F.col("l_own_lead_id")))
+            .select(F.col("l_conversion_id").alias("conversion_id"), F.col("l_linked_lead_id").alias("linked_lead_id"),
+                    F.col("r_lead_id").alias("lead_id"),
+                    F.datediff("l_signed_date", "r_lead_date").cast("long").alias("lag_days")))
 
 
 def next_lead_after_signing(contracts: DataFrame, merged: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ A lead is *settled* once its attribution window has closed before the data cutof
 (the latest attributed signing day): it either converted or can no longer be
 credited. Settled leads train a logistic regression (Spark ML, distributed gradient
 steps) on the lead's channel, product line, region and creation month, and on how many
-leads its person has created. Open leads, unconverted and still inside their window,
+leads its person had created up to that day. Open leads, unconverted and still inside their window,
 get the model's probability of converting.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
@@ -30,10 +30,12 @@ def lead_features(mart: DataFrame, window_days: int = ATTRIBUTION_WINDOW_DAYS) -
                   F.first("vertical").alias("vertical"), F.first("source").alias("source"),
                   F.first("region").alias("region"),
                   F.max(F.col("is_converted").cast("int")).alias("label")))
-    per_person = leads.groupBy("email").agg(F.count(F.lit(1)).alias("person_leads"))
+    so_far = Window.partitionBy("email").orderBy("lead_date")
+    per_day = (leads.groupBy("email", "lead_date").agg(F.count(F.lit(1)).alias("day_leads"))
+               .select("email", "lead_date", F.sum("day_leads").over(so_far).alias("person_leads")))
     cutoff = mart.agg(F.max("signed_date").alias("cutoff"))
     settled = F.date_add("lead_date", window_days) <= F.col("cutoff")
-    return (leads.join(per_person, "email", "left").crossJoin(F.broadcast(cutoff))
+    return (leads.join(per_day, ["email", "lead_date"], "left").crossJoin(F.broadcast(cutoff))
             .where(F.col("lead_date").isNotNull())
             .select("lead_id", "lead_date", "email", "vertical", "source", "region",
                     F.date_format("lead_date", "MM").alias("month_of_year"),

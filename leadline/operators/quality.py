@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline import ATTRIBUTION_WINDOW_DAYS
@@ -349,6 +349,21 @@ def check_repeated_contracts(mart: DataFrame,
         F.datediff("r_signed_date", "l_signed_date").cast("long").alias("days_apart"))
 
 
+def count_repeated_contracts(mart: DataFrame, window_days: int = ATTRIBUTION_WINDOW_DAYS) -> DataFrame:
+    """The number of rows of ``check_repeated_contracts``, from counts per day instead of pairs."""
+    person = ["email", "vertical"]
+    per_day = (mart.where(F.col("is_last_touch") & F.col("signed_date").isNotNull()
+                          & F.col("email").isNotNull() & F.col("vertical").isNotNull())
+               .groupBy(*person, "signed_date", "conversion_id").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy(*person, "signed_date")
+               .agg(F.sum("n").alias("contracts"), F.sum(F.col("n") * F.col("n")).alias("same")))
+    later = F.sum("contracts").over(Window.partitionBy(*person).orderBy(F.unix_date("signed_date"))
+                                    .rangeBetween(1, window_days))
+    same_day = (F.col("contracts") * F.col("contracts") - F.col("same")) / 2
+    return (per_day.select((same_day + F.col("contracts") * F.coalesce(later, F.lit(0))).alias("pairs"))
+            .agg(F.sum("pairs").alias("failures")))
+
+
 def cross_table_checks(mart, journeys, monthly, customers, contracts, staged_leads,
                        window_days: int = ATTRIBUTION_WINDOW_DAYS) -> list[DataFrame]:
     t = "cross_table"
@@ -359,8 +374,7 @@ def cross_table_checks(mart, journeys, monthly, customers, contracts, staged_lea
         count_check(check_linked_is_last_touch(mart, contracts), t, "linked_lead_is_last_touch",
                     Severity(0, 1)),
         count_check(check_one_domain_per_name(customers), t, "one_domain_per_name", WARN_ONLY),
-        count_check(check_repeated_contracts(mart, window_days), t,
-                    "no_repeated_contract_in_window", WARN_ONLY),
+        _result(count_repeated_contracts(mart, window_days), t, "no_repeated_contract_in_window", WARN_ONLY),
     ]
 
 

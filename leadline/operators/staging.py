@@ -37,23 +37,24 @@ def map_values(c: Column, synonyms: dict[str, str]) -> Column:
     return c if out is None else out.otherwise(c)
 
 
-def stage_leads(raw: DataFrame) -> DataFrame:
+def stage_leads(raw: DataFrame, date_formats: dict[str, str] | None = None) -> DataFrame:
     """One typed row per raw lead row; repeated rows and ids stay.
 
     E-mails are trimmed and lower-cased; vertical, source and region are trimmed with
-    case kept; the creation day is parsed with the format of its shape.
+    case kept; the creation day is parsed with the format of its shape, by default the
+    registered ones.
     """
     return raw.select(
         id_column("lead_id").alias("lead_id"),
         clean_lower("email").alias("email"),
         clean("vertical").alias("vertical"),
         clean("source").alias("source"),
-        parse_date_by_shape("created_at").alias("created_at"),
+        parse_date_by_shape("created_at", date_formats).alias("created_at"),
         clean("region").alias("region"),
     )
 
 
-def clean_contracts(raw: DataFrame) -> DataFrame:
+def clean_contracts(raw: DataFrame, date_formats: dict[str, str] | None = None) -> DataFrame:
     """Typed contract rows before equal rows are collapsed."""
     status = F.lower(clean("status"))
     return raw.select(
@@ -61,14 +62,14 @@ def clean_contracts(raw: DataFrame) -> DataFrame:
         id_column("lead_id").alias("lead_id"),
         clean_lower("email").alias("email"),
         parse_amount("premium").alias("premium"),
-        parse_date_by_shape("signed_date").alias("signed_date"),
+        parse_date_by_shape("signed_date", date_formats).alias("signed_date"),
         map_values(status, STATUS_SYNONYMS).alias("status"),
     )
 
 
-def stage_conversions(raw: DataFrame) -> DataFrame:
+def stage_conversions(raw: DataFrame, date_formats: dict[str, str] | None = None) -> DataFrame:
     """Typed contracts, one row per distinct cleaned row (the load time is ignored)."""
-    return clean_contracts(raw).distinct()
+    return clean_contracts(raw, date_formats).distinct()
 
 
 def consensus(c: str) -> Column:

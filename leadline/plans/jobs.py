@@ -269,20 +269,26 @@ def touch_lags(spark: SparkSession, root: str) -> DataFrame:
     return profiling.touch_lags(i.contracts, i.merged)
 
 
+def lag_counts(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return profiling.lag_counts(i.contracts, i.merged)
+
+
 def infer_attribution_window(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.infer_attribution_window(touch_lags(spark, root))
+    return profiling.infer_attribution_window(lag_counts(spark, root))
 
 
 def lag_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.lag_histogram(touch_lags(spark, root))
+    return profiling.lag_histogram(lag_counts(spark, root))
 
 
 def window_sensitivity(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.window_sensitivity(touch_lags(spark, root))
+    return profiling.window_sensitivity(lag_counts(spark, root))
 
 
 def intervening_leads(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.intervening_leads(touch_lags(spark, root))
+    i = Inputs(spark, root)
+    return profiling.intervening_leads(i.contracts, i.merged)
 
 
 def next_lead_after_signing(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +304,7 @@ def close_contract_pairs(spark: SparkSession, root: str) -> DataFrame:
 def profile_exports(spark: SparkSession, root: str) -> DataFrame:
     """The whole profiling run as one long table of (section, line)."""
     i = Inputs(spark, root, shared=True)
-    lags = materialize(profiling.touch_lags(i.contracts, i.merged), "touch_lags")
+    lags = materialize(profiling.lag_counts(i.contracts, i.merged), "lag_counts")
     shapes = profiling.shape_profile(i.raw_leads, i.raw_contracts)
     evidence = profiling.date_format_evidence(i.raw_leads, i.raw_contracts)
     return reports.report_lines({
@@ -325,7 +331,7 @@ def profile_exports(spark: SparkSession, root: str) -> DataFrame:
         "infer_attribution_window": profiling.infer_attribution_window(lags),
         "lag_histogram": profiling.lag_histogram(lags),
         "window_sensitivity": profiling.window_sensitivity(lags),
-        "intervening_leads": profiling.intervening_leads(lags),
+        "intervening_leads": profiling.intervening_leads(i.contracts, i.merged),
         "next_lead_after_signing": profiling.next_lead_after_signing(i.contracts, i.merged),
         "close_contract_pairs": profiling.close_contract_pairs(i.contracts, i.merged, W),
     })
