@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadline.functions.shapes import shape_regex
-from leadline.functions.text import trimmed
+from leadline.functions.text import col_, trimmed
 
 # The registered format of each date shape (Spark datetime patterns).
 DATE_FORMATS_BY_SHAPE = {
@@ -31,16 +31,21 @@ DAY_FIRST_FORMATS_BY_SHAPE = {
 
 def parse_date_by_shape(c: str | Column, formats: dict[str, str] | None = None) -> Column:
     """Trim, then parse with the format of the value's shape; anything else is NULL."""
-    formats = formats or DATE_FORMATS_BY_SHAPE
+    formats = DATE_FORMATS_BY_SHAPE if formats is None else formats
     value = trimmed(c)
-    expr = None
+    expr = F.when(F.lit(False), F.lit(None).cast("date"))
     for shape_text, fmt in formats.items():
         matches = value.rlike(shape_regex(shape_text))
         branch = F.try_to_date(value, fmt)
-        expr = F.when(matches, branch) if expr is None else expr.when(matches, branch)
+        expr = expr.when(matches, branch)
     return expr.cast("date")
 
 
+def utc_day(c: str | Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_(c)) / 86_400).cast("int"))
+
+
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """A real date from text parts, else NULL (no exception for 30 February).
 

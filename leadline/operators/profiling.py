@@ -171,6 +171,14 @@ def infer_date_formats(evidence: DataFrame) -> DataFrame:
             .select("shape", "format", F.col("distinct_values").cast("long").alias("distinct_values")))
 
 
+def formats_by_shape(inferred: DataFrame) -> dict[str, str]:
+    """Inferred formats as staging takes them; only a few dozen shapes can hold a date.
+
+    The single-letter patterns read one or two digits, as the shape has them.
+    """
+    return {r["shape"]: r["format"].replace("MM", "M").replace("dd", "d") for r in inferred.collect()}
+
+
 _STRICT_DATE = r"^([0-9]{4})([-./])([0-9]{2})\2([0-9]{2})$"
 _YEAR_LAST = r"^([0-9]{2})([-./])([0-9]{2})\2([0-9]{4})$"
 

@@ -120,9 +120,21 @@ def count_check(violations: DataFrame, table: str, name: str, sev: Severity = ST
     return _result(violations.agg(F.count(F.lit(1)).alias("failures")), table, name, sev)
 
 
-def with_status(results: list[DataFrame]) -> DataFrame:
-    """Union of check results with their status."""
+def with_status(results: list[DataFrame], baselines: DataFrame | None = None) -> DataFrame:
+    """Union of check results with their status.
+
+    ``baselines`` (``table_name, check_name, warn_if, error_if``) replaces the declared
+    thresholds of the checks it names; a NULL ``error_if`` makes a check warn only.
+    """
     union = reduce(lambda a, b: a.unionByName(b), [r for r in results if r is not None])
+    if baselines is not None:
+        kept = baselines.select("table_name", "check_name", F.struct("warn_if", "error_if").alias("new"))
+        named = F.col("new").isNotNull()
+        union = union.join(kept, ["table_name", "check_name"], "left").select(
+            "table_name", "check_name", "failures",
+            F.when(named, F.col("new.warn_if")).otherwise(F.col("warn_if")).alias("warn_if"),
+            F.when(named, F.col("new.error_if")).otherwise(F.col("error_if")).alias("error_if"),
+            F.when(named, F.col("new.error_if").isNull()).otherwise(F.col("warn_only")).alias("warn_only"))
     f = F.col("failures")
     status = (F.when(F.col("warn_only"), F.when(f > F.col("warn_if"), "warn").otherwise("pass"))
               .when(f > F.col("error_if"), "error")
@@ -185,9 +197,25 @@ def staged_checks(leads: DataFrame, contracts: DataFrame) -> list[DataFrame]:
     return out
 
 
-def check_staged_tables(leads: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The twenty declared checks on staged leads and contracts."""
-    return with_status(staged_checks(leads, contracts))
+def check_staged_tables(leads: DataFrame, contracts: DataFrame, baselines: DataFrame | None = None) -> DataFrame:
+    """The twenty declared checks on staged leads and contracts, by default with the declared thresholds."""
+    return with_status(staged_checks(leads, contracts), baselines)
+
+
+# Issues the exports are known to have; all other staged checks must hold.
+KNOWN_ISSUES = {
+    "stg_leads": ["not_null_vertical", "not_null_region", "unique_lead_id"],
+    "stg_conversions": ["not_null_lead_id", "not_null_premium", "exists_lead_id", "nonnegative_premium"],
+}
+
+
+def new_baselines(report: DataFrame) -> DataFrame:
+    """Thresholds that let known issues stay at their extent in ``report``, but not grow."""
+    known = reduce(lambda a, b: a | b, [(F.col("table_name") == t) & F.col("check_name").isin(names)
+                                        for t, names in KNOWN_ISSUES.items()])
+    error_if = F.when(known, F.col("failures")).when(F.col("check_name") != "accepted_region", F.lit(0))
+    return report.select("table_name", "check_name", F.lit(0).cast("long").alias("warn_if"),
+                         error_if.cast("long").alias("error_if"))
 
 
 # Marts -------------------------------------------------------------------------------

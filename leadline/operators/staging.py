@@ -54,16 +54,19 @@ def stage_leads(raw: DataFrame, date_formats: dict[str, str] | None = None) -> D
     )
 
 
+def staged_status() -> Column:
+    return map_values(F.lower(clean("status")), STATUS_SYNONYMS)
+
+
 def clean_contracts(raw: DataFrame, date_formats: dict[str, str] | None = None) -> DataFrame:
     """Typed contract rows before equal rows are collapsed."""
-    status = F.lower(clean("status"))
     return raw.select(
         id_column("conversion_id").alias("conversion_id"),
         id_column("lead_id").alias("lead_id"),
         clean_lower("email").alias("email"),
         parse_amount("premium").alias("premium"),
         parse_date_by_shape("signed_date", date_formats).alias("signed_date"),
-        map_values(status, STATUS_SYNONYMS).alias("status"),
+        staged_status().alias("status"),
     )
 
 

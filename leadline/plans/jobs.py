@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline import ATTRIBUTION_WINDOW_DAYS as W
-from leadline.operators import (analyses, approx, attribution, customers, history, identity, journeys,
-                                kpis, profiling, propensity, quality, reports, staging)
+from leadline.operators import (analyses, approx, attribution, channels, contract_book, customers, history,
+                                identity, intake, journeys, kpis, profiling, propensity, quality, reports, staging)
 from leadline.plans import daily
 from leadline.sources import tables
 from leadline.sources.checkpoints import materialize, require_shared_dir
@@ -92,6 +92,30 @@ def stage_conversions(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).contracts
 
 
+def stage_with_inferred_formats(spark: SparkSession, root: str) -> DataFrame:
+    """Stages both exports with the date formats their values show; stores both, returns the leads."""
+    i = Inputs(spark, root)
+    formats = profiling.formats_by_shape(profiling.infer_date_formats(
+        profiling.date_format_evidence(i.raw_leads, i.raw_contracts)))
+    store_table(spark, root, "stg_conversions", staging.stage_conversions(i.raw_contracts, formats))
+    return store_table(spark, root, "stg_leads", staging.stage_leads(i.raw_leads, formats))
+
+
+def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
+    """Stages all rows without a fault, stores faulty rows whole, and returns the list of faults."""
+    i = Inputs(spark, root)
+    leads, contracts = intake.with_lead_faults(i.raw_leads), intake.with_contract_faults(i.raw_contracts)
+    sound = F.size("faults") == 0
+    store_table(spark, root, "stg_leads", staging.stage_leads(leads.where(sound)))
+    store_table(spark, root, "stg_conversions", staging.stage_conversions(contracts.where(sound)))
+    return intake.fault_list(store_table(spark, root, "quarantine_leads", leads.where(~sound)),
+                             store_table(spark, root, "quarantine_conversions", contracts.where(~sound)))
+
+
+def weekly_lead_quality(spark: SparkSession, root: str) -> DataFrame:
+    return intake.weekly_lead_quality(Inputs(spark, root).raw_leads)
+
+
 def merge_duplicate_leads(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).merged
 
@@ -135,6 +159,23 @@ def check_staged_tables(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_staged_tables(i.leads, i.contracts)
 
 
+def renew_check_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """Stores today's extent of the known issues as thresholds and checks the staged tables by them."""
+    i = Inputs(spark, root, shared=True)
+    report = materialize(quality.check_staged_tables(i.leads, i.contracts), "staged_report")
+    baselines = store_table(spark, root, "check_baselines", quality.new_baselines(report))
+    checked = check_against_baselines(spark, root, i)
+    return (checked.join(baselines, ["table_name", "check_name"])
+            .select("table_name", "check_name", "failures", "warn_if", "error_if", "status"))
+
+
+def check_against_baselines(spark: SparkSession, root: str, inputs: Inputs | None = None) -> DataFrame:
+    """The checks on the staged tables with the thresholds last stored, if there are any."""
+    i = inputs or Inputs(spark, root, shared=True)
+    baselines = VersionedStore(spark, warehouse_for(spark, root)).read_table("check_baselines")
+    return quality.check_staged_tables(i.leads, i.contracts, baselines)
+
+
 def check_marts(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root, shared=True)
     return quality.check_marts(i.mart, i.journeys, i.monthly, i.customers, W)
@@ -353,6 +394,28 @@ def date_convention_check(spark: SparkSession, root: str) -> DataFrame:
     return analyses.date_convention_check(i.raw_leads, i.raw_contracts)
 
 
+def channel_lag_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return channels.channel_lag_distribution(Inputs(spark, root).mart)
+
+
+def markov_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return channels.markov_channel_attribution(Inputs(spark, root).journeys)
+
+
+def contract_delivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return contract_book.contract_delivery_changes(i.history, i.contracts)
+
+
+def active_premium_movements(spark: SparkSession, root: str) -> DataFrame:
+    return contract_book.active_premium_movements(Inputs(spark, root).history)
+
+
+def contract_survival_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return contract_book.contract_survival_by_channel(i.history, i.mart)
+
+
 # Reports -----------------------------------------------------------------------------
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
