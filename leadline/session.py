@@ -33,18 +33,3 @@ def build_session(app_name: str = "leadline", master: str | None = None,
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
-
-    Jobs that cut lineage or keep state write below it. It must be set by the
-    deployment (``spark.checkpoint.dir``); a machine-local default would not survive
-    the loss of an executor, so none is invented here.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path

@@ -27,9 +27,8 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     if path:
         return path
     if spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
-        path = tempfile.mkdtemp(prefix="leadline-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        return path
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="leadline-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
 
 
