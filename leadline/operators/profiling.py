@@ -84,7 +84,7 @@ def missing_profile(raw_leads: DataFrame, raw_contracts: DataFrame) -> DataFrame
                              F.col("missing").cast("long").alias("missing"), "rows"))
     out = parts[0].unionByName(parts[1])
     return out.select("table_name", "column_name", "missing", "rows",
-                      (F.col("missing") / F.col("rows")).alias("missing_share"),
+                      F.try_divide("missing", "rows").alias("missing_share"),
                       (F.col("missing") > 0).alias("has_gaps"))
 
 
