@@ -30,16 +30,17 @@ PHRASES = (
     ("apache license version 2", "apache-2"),
     ("cc by nc", "cc-by-nc"),
 )
-#: Label and wording of common license notices.
+#: Label and wording of common license notices, and the words of it that tell the license from others.
 NOTICES = (
-    ("mit", "Released under the MIT license"),
+    ("mit", "Released under the MIT license", "MIT"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("gpl-3", "Licensed under the GNU General Public License, version 3"),
+    ("apache-2", "Licensed under the Apache License, Version 2.0", "Apache 2"),
+    ("gpl-3", "Licensed under the GNU General Public License, version 3", "GNU General 3"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial International License"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial International License",
+     "NonCommercial"),
     ("all-rights-reserved", "All rights reserved"),
 )
 LEAST_SHARE = 0.8
@@ -67,19 +68,20 @@ def phrase_places(words: list[bytes], phrases: Sequence[tuple[list[bytes], str]]
 class NoticeIndex:
     """Prefix index over notices, given how often each of their words occurs in the corpus."""
 
-    def __init__(self, notices: Iterable[tuple[str, str]], frequency: dict[bytes, int], share: float):
-        self.labels, self.lengths, self.order, self.needed = [], [], [], []
+    def __init__(self, notices: Iterable[tuple[str, ...]], frequency: dict[bytes, int], share: float):
+        self.labels, self.lengths, self.order, self.needed, self.names = [], [], [], [], []
         self.prefix: dict[bytes, list[int]] = {}
-        listed = [(label, words_of(text)) for label, text in notices]
+        listed = [(label, words_of(text), words_of(" ".join(names))) for label, text, *names in notices]
         self.rank = {w: i for i, w in enumerate(sorted(
-            {w for _, words in listed for w in words}, key=lambda w: (frequency.get(w, 0), w)))}
-        for k, (label, words) in enumerate(listed):
+            {w for _, words, _ in listed for w in words}, key=lambda w: (frequency.get(w, 0), w)))}
+        for k, (label, words, names) in enumerate(listed):
             ordered = sorted({self.rank[w] for w in words})
             needed = math.ceil(share * len(ordered) - 1e-9)
             self.labels.append(label)
             self.lengths.append(len(words))
             self.order.append(ordered)
             self.needed.append(needed)
+            self.names.append({self.rank[w] for w in names})
             for w in set(words):
                 if self.rank[w] in ordered[:len(ordered) - needed + 1]:
                     self.prefix.setdefault(w, []).append(k)
@@ -108,7 +110,7 @@ class NoticeIndex:
         for k, b in blocks:
             start = b * self.lengths[k]
             block = sorted({self.rank[w] for w in words[start:start + 2 * self.lengths[k]] if w in self.rank})
-            if len(block) >= self.needed[k] and (common := self.overlap(block, k)):
+            if len(block) >= self.needed[k] and self.names[k].issubset(block) and (common := self.overlap(block, k)):
                 found.append((self.labels[k], common / len(self.order[k])))
         return found
 
@@ -124,7 +126,7 @@ def word_frequency(docs: DataFrame, wanted: set[bytes], text_col: str = "text")
 
 
 def find_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
-                  notices: Sequence[tuple[str, str]] = NOTICES, share: float = LEAST_SHARE,
+                  notices: Sequence[tuple[str, ...]] = NOTICES, share: float = LEAST_SHARE,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """License statements per row of ``docs``.
 
@@ -133,9 +135,9 @@ def find_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
     (of the phrases), ``labels`` (also of the notices; both distinct, sorted and
     comma-joined) and ``score``, the largest share of a notice found. A null or empty text
     has no words, no labels and score 0. Notices and phrases travel to every task, so they
-    must be few; the texts may be of any number and length.
+    must be few; a notice may name words of its own without which it does not count; the texts may be of any number and length.
     """
-    wanted = {w for _, text in notices for w in words_of(text)}
+    wanted = {w for _, text, *_ in notices for w in words_of(text)}
     index = NoticeIndex(notices, word_frequency(docs, wanted, text_col), share)
     split = [(words_of(p), label) for p, label in phrases]
 

@@ -84,6 +84,16 @@ def test_license_statements(spark):
     assert got[4].n_words == got[5].n_words == 0 and got[6].n_words == 100_000
 
 
+def test_notices_need_the_name_of_their_license():
+    index = licenses.NoticeIndex(licenses.NOTICES, {}, licenses.LEAST_SHARE)
+    for text in ("Released under the GPL license", "Released under the BSD license",
+                 "Licensed under the Mozilla Public License, Version 2.0",
+                 "Licensed under the GNU General Public License, version 2",
+                 "This work is licensed under a Creative Commons Attribution International License"):
+        assert index.matches(licenses.words_of(text)) == []
+    assert index.matches(licenses.words_of("Released under the MIT license")) == [("mit", 1.0)]
+
+
 def test_notice_filters_lose_nothing():
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(30)]
