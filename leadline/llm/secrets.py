@@ -4,9 +4,9 @@ Three credential shapes are matched by pattern. Besides them, every long run of
 characters is a candidate: a window slides over it, the counts of its characters are
 kept up by adding one and removing one, and the window's Shannon entropy is compared
 with the threshold of the run's character class. Random hex digits carry less entropy
-per character than random base64, so each class has its own threshold. Candidates that
-match the allow list, such as UUIDs, are random-looking but no secrets and are passed
-over; the allow list does not touch the known shapes.
+per character than random base64, so each class has its own threshold. Strings on
+the allow list, such as UUIDs, are random-looking but no secrets: they are cut out of a
+candidate and what is left is searched. The allow list does not touch the known shapes.
 """
 
 from __future__ import annotations
@@ -38,9 +38,10 @@ CLASSES = (
 KINDS = (*BASE_KINDS, *(name for name, _, _ in CLASSES))
 #: Strings that look random but are no secrets: UUIDs, documentation keys, and spelled-out alphabets.
 ALLOWED = (
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r".*(EXAMPLE|example|xxxx|XXXX).*",
-    r".*(abcdefghij|ABCDEFGHIJ|0123456789).*",
+    r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])",
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+    r"EXAMPLE|example|x{4,}|X{4,}",
+    r"abcdefghij(klmnopqrstuvwxyz)?|ABCDEFGHIJ(KLMNOPQRSTUVWXYZ)?|0123456789",
 )
 
 Span = tuple[int, int, str]
@@ -79,11 +80,15 @@ def random_strings(text: str, allowed: re.Pattern) -> list[Span]:
     """(start, end, kind) of high-entropy strings that mix digits and letters."""
     found = []
     for m in CANDIDATE.finditer(text):
-        run = m[0]
-        if not (re.search("[0-9]", run) and re.search("[A-Za-z]", run)) or allowed.fullmatch(run):
+        if not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
             continue
-        kind, _, threshold = next(c for c in CLASSES if c[1].fullmatch(run))
-        found += [(m.start() + i, m.start() + j, kind) for i, j in high_entropy_ranges(run, threshold)]
+        edges = [0, *(x for a in allowed.finditer(m[0]) for x in a.span()), len(m[0])]
+        for low, high in zip(edges[::2], edges[1::2]):
+            run, start = m[0][low:high], m.start() + low
+            if len(run) < WINDOW or not (re.search("[0-9]", run) and re.search("[A-Za-z]", run)):
+                continue
+            kind, _, threshold = next(c for c in CLASSES if c[1].fullmatch(run))
+            found += [(start + i, start + j, kind) for i, j in high_entropy_ranges(run, threshold)]
     return found
 
 

@@ -70,6 +70,16 @@ def test_secret_spans(spark):
     assert clean[1].spans == 1 and len(clean) == len(texts)
 
 
+def test_secrets_joined_to_allowed_strings():
+    allowed, key = secrets._allow(secrets.ALLOWED), "q7RzLm2Xv9Kp4Tt8Wd1Yb6Hn3Jc5GfAe"  # made up for the test
+    for joined in ("example/", "xxxx-", "0123456789_", "123e4567-e89b-12d3-a456-426614174000/"):
+        (start, end, _), = secrets.secret_spans(joined + key, allowed)
+        assert start <= len(joined) and end == len(joined + key)
+    for harmless in ("wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+                     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"):
+        assert secrets.secret_spans(harmless, allowed) == []
+
+
 # Licenses -----------------------------------------------------------------------------
 def test_license_statements(spark):
     texts = ["Code UNDER the MIT-license, and again under the mit license.",
