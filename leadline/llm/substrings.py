@@ -69,7 +69,8 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_CHARACTERS, id_col: st
     Positions count characters, the end is exclusive. ``first_id`` is the smallest id that
     shares a chunk of the passage. ``copied`` tells whether every chunk of it stands in a
     document of smaller id, so that removing all copied passages leaves one copy of each. Passages shorter than
-    ``least`` characters are not reported. Rows without id or text have no passages; rows
+    ``least`` characters are not reported. A passage of which at least ``least`` characters are copied and others
+    are not is reported in parts, of which those not copied may be shorter. Rows without id or text have no passages; rows
     that repeat an id count as one document, and repeats within a document do not count.
     """
     tables = ScratchTables(docs.sparkSession, "substrings")
@@ -83,13 +84,24 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_CHARACTERS, id_col: st
     before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (found.withColumn("opens", (F.coalesce(before, F.lit(-1)) < F.col("start")).cast("int"))
             .withColumn("run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))))
-    return (runs.groupBy("id", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"),
-                 F.every(F.col("first_id") < F.col("id")).alias("copied"))
-            .where(F.col("end") - F.col("start") >= least)
+    parts = _parts(runs.withColumn("copied", F.col("first_id") < F.col("id")))
+    # Short chunks repeat by chance, so a short copied part belongs to what is around it.
+    parts = _parts(parts.withColumn("copied", F.col("copied") & (F.col("end") - F.col("start") >= least)))
+    whole = Window.partitionBy("id", "run")
+    return (parts.withColumn("size", F.max("end").over(whole) - F.min("start").over(whole)).where(F.col("size") >= least)
             .select(F.col("id").alias(id_col), "start", "end", "first_id", "copied"))
 
 
+def _parts(rows: DataFrame) -> DataFrame:
+    """Neighbouring rows of a run with the same ``copied`` as one row."""
+    in_order = Window.partitionBy("id", "run").orderBy("start", "end")
+    turns = F.coalesce(F.lag("copied").over(in_order) != F.col("copied"), F.lit(False)).cast("int")
+    return (rows.withColumn("turns", turns).withColumn("part", F.sum("turns").over(in_order))
+            .groupBy("id", "run", "part", "copied")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"))
+            .drop("part"))
+
+
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the copied passages cut out of their texts; all rows and columns stay."""
     cuts = (passages.where("copied").groupBy(F.col(id_col).alias("cut_id"))

@@ -197,6 +197,16 @@ def test_repeated_passages_resist_shifts(spark):
     assert cut[7].text is None and cut[1].row == 3 and len(cut) == len(texts)
 
 
+def test_copied_part_of_a_copied_document_is_cut(spark):
+    shared, own = passage(0, 80), (passage(1, 40), passage(2, 40))
+    both = f"{own[0]} {shared} {own[1]}"
+    docs = documents(spark, [f"{passage(3)} {shared} {passage(4)}", both, both])
+    left = {r.doc_id: r.text for r in substrings.remove_passages(docs, substrings.repeated_passages(docs)).collect()}
+    middle = shared[len(shared) // 3:-len(shared) // 3]
+    assert middle in left[0] and middle not in left[1] and left[2] == ""
+    assert left[1].startswith(own[0]) and left[1].endswith(own[1])
+
+
 # Benchmark passages -------------------------------------------------------------------
 def test_edit_distance_matches_dynamic_programming():
     rng = random.Random(2)
