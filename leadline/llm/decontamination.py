@@ -7,14 +7,18 @@ fall back into step after each edit, so their walks agree in most places: edit d
 becomes Hamming distance. Places sampled from the walk then serve as hash keys, which agree
 with high probability for similar windows and almost never for others.
 
-Every word of a text starts a window the size of a benchmark item. An item is entered with
-the walks from each of its words, and several walks and samples are drawn, so that an edited
-passage is still hit by the keys of its unedited stretches. Every hit is verified by the
-exact edit distance between the item and the text around the window.
+Every word of a text and of an item starts a short window. Walks over whole items would not
+fall into step again when every fifth character is edited; short windows hit the stretches
+between edits. Shorter items have fewer such stretches, so the number of walks is derived per
+item length: edited copies of the items are drawn at the accepted share of edits, and walks are
+added until the wanted share of copies is hit. Items too short for that are found without loss:
+of one piece more than there may be edits, at least one piece stands in the passage unedited.
+Every hit is verified by the exact edit distance between the item and the text around it.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,15 +27,22 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Steps of a walk, places sampled for one key, and how many walks and keys of each are drawn.
-STEPS = 48
-PLACES = 16
-WALKS = 2
-KEYS_PER_WALK = 2
+#: Steps of a walk, places sampled for its key, and how many walks are drawn at most.
+STEPS = 28
+PLACES = 14
+MOST_WALKS = 12
 MOST_EDITS = 0.2
+#: Share of passages with the most accepted edits that the keys must hit, and edited copies drawn to measure it.
+LEAST_RECALL = 0.98
+COPIES = 500
+#: Items are measured together by length, in steps of so many bytes up to a longest length.
+LENGTH_STEP = 20
+LONGEST_MEASURED = 240
 ITEMS_AT_ONCE = 20_000
 STARTS_AT_ONCE = 1 << 15
 MARKED = 1 << 20
+WORD = 64
+LANES = 1 << 13
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -52,35 +63,73 @@ class Walks:
     def __init__(self, seed: int = 7):
         rng = np.random.default_rng(seed)
         # Whether a walk moves on after a byte: the top bit of a hash of the byte that differs by step.
-        self.factors = rng.integers(0, 128, (WALKS, STEPS), np.uint8) * np.uint8(2) + np.uint8(1)
-        self.shifts = rng.integers(0, 256, (WALKS, STEPS), np.uint8)
-        self.sampled = np.zeros((WALKS, STEPS, KEYS_PER_WALK), bool)
-        for w in range(WALKS):
-            for k in range(KEYS_PER_WALK):
-                self.sampled[w, rng.choice(STEPS, PLACES, replace=False), k] = True
+        self.factors = rng.integers(0, 128, (MOST_WALKS, STEPS), np.uint8) * np.uint8(2) + np.uint8(1)
+        self.shifts = rng.integers(0, 256, (MOST_WALKS, STEPS), np.uint8)
+        self.sampled = np.zeros((MOST_WALKS, STEPS), bool)
+        for w in range(MOST_WALKS):
+            self.sampled[w, rng.choice(STEPS, PLACES, replace=False)] = True
 
-    def keys(self, line: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """One array of keys per walk and sample, for the windows of ``line`` from each start.
+    def keys(self, line: np.ndarray, starts: np.ndarray, walks: int) -> Iterator[np.ndarray]:
+        """One array of keys for each of the first ``walks`` walks, for the windows of ``line`` from each start.
 
         ``line`` must go on for ``STEPS`` bytes after the last start.
         """
-        for w in range(WALKS):
+        for w in range(walks):
             at = starts.astype(np.int64)
-            keys = [np.full(len(at), w * KEYS_PER_WALK + k + 1, np.uint64) for k in range(KEYS_PER_WALK)]
+            key = np.full(len(at), w + 1, np.uint64)
             for step in range(STEPS):
                 seen = line.take(at)
-                for k in np.flatnonzero(self.sampled[w, step]):
-                    keys[k] *= FACTOR
-                    keys[k] ^= seen
+                if self.sampled[w, step]:
+                    key *= FACTOR
+                    key ^= seen
                 seen = seen * self.factors[w, step]
                 seen ^= seen >> 4
                 seen += self.shifts[w, step]
                 seen *= self.factors[w, -step]
                 seen >>= 7
                 at += seen
-            for key in keys:
-                key *= FACTOR
-                yield key ^ key >> np.uint64(32)
+            key *= FACTOR
+            yield key ^ key >> np.uint64(32)
+
+
+def edited(text: bytes, edits: int, rng: random.Random) -> bytes:
+    """``text`` after random replacements, insertions and deletions of single bytes."""
+    changed = bytearray(text)
+    for _ in range(edits):
+        at, letter = rng.randrange(len(changed)), rng.choice(text)
+        gone, come = rng.choice(((1, 1), (1, 0), (0, 1)))
+        changed[at:at + gone] = bytes([letter] * come)
+    return bytes(changed)
+
+
+def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts in one line with room for a walk after each, where each begins, and all word starts."""
+    begins = np.cumsum([0] + [len(t) + STEPS for t in texts])[:-1]
+    line = np.frombuffer(b"".join(t + bytes(STEPS) for t in texts), np.uint8)
+    starts = [b + word_starts(line[b:b + len(t)]) for b, t in zip(begins, texts)]
+    return line, begins, np.concatenate([np.zeros(0, np.int64), *starts])
+
+
+def walks_needed(items: list[bytes], length: int, most_edits: float, walks: Walks) -> int | None:
+    """How many walks hit the wanted share of edited items cut to ``length``; None if all are too few."""
+    rng = random.Random(length)
+    originals = [rng.choice(items)[:length] for _ in range(COPIES)]
+    # Shuffled letters stand for the text that goes on behind a passage.
+    copies = [edited(t, int(most_edits * len(t)), rng) + b" " + bytes(rng.sample(t, STEPS)) for t in originals]
+    keys = []
+    for texts in (originals, copies):
+        line, begins, starts = joined(texts)
+        owner = np.searchsorted(begins, starts, "right").astype(np.uint64)
+        if texts is originals:
+            inside = starts + STEPS // 2 <= begins[owner.astype(np.int64) - 1] + length
+            starts, owner = starts[inside], owner[inside]
+        keys.append([(found ^ owner * FACTOR, owner) for found in walks.keys(line, starts, MOST_WALKS)])
+    hit: set[int] = set()
+    for w, ((wanted, _), (found, owner)) in enumerate(zip(*keys), 1):
+        hit.update(owner[np.isin(found, wanted)].tolist())
+        if len(hit) >= LEAST_RECALL * COPIES:
+            return w
+    return None
 
 
 def best_end(pattern: bytes, text: bytes) -> tuple[int, int]:
@@ -104,8 +153,33 @@ def best_end(pattern: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
-def triples(text: bytes) -> list[bytes]:
-    return [text[i:i + 3] for i in range(len(text) - 2)]
+def least_distances(places: np.ndarray, sizes: np.ndarray, line: np.ndarray, begins: np.ndarray, width: int) -> np.ndarray:
+    """``best_end`` for many patterns of at most ``WORD`` bytes at once, each near its own place of ``line``.
+
+    ``places`` has a row of bit vectors per pattern, one for each of 64 groups of bytes. Bytes
+    of a group count as equal, so a distance can come out too small but never too large.
+    """
+    one, last = np.uint64(1), (sizes - 1).astype(np.uint64)
+    up, down = np.full(len(sizes), ~np.uint64(0)), np.zeros(len(sizes), np.uint64)
+    distance = sizes.astype(np.int64)
+    best, rows = distance.copy(), np.arange(len(sizes)) * places.shape[1]
+    flat = places.ravel()
+    for step in range(width):
+        equal = flat.take(rows + (line.take(begins + step, mode="clip") & 63))
+        diagonal = ((equal & up) + up ^ up) | equal | down
+        right_up, right_down = down | ~(diagonal | up), up & diagonal
+        distance += (right_up >> last & one).view(np.int64)
+        distance -= (right_down >> last & one).view(np.int64)
+        np.minimum(best, distance, out=best)
+        right_up, right_down = right_up << one, right_down << one
+        up, down = right_down | ~(diagonal | right_up), right_up & diagonal
+    return best
+
+
+def pieces(text: bytes, count: int) -> list[tuple[int, bytes]]:
+    """(offset, piece) of ``text`` cut into ``count`` pieces of about the same length."""
+    edges = [len(text) * i // count for i in range(count + 1)]
+    return [(i, text[i:j]) for i, j in zip(edges, edges[1:])]
 
 
 @dataclass
@@ -121,46 +195,98 @@ class ItemIndex:
 
     def __init__(self, items: list[bytes], most_edits: float):
         self.items, self.most_edits, self.walks = items, most_edits, Walks()
-        self.triples = [triples(item) for item in items]
-        self.short = {i for i, item in enumerate(items) if 0 < len(item) < STEPS}
-        keys, owners = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)]
+        self.allowed = [int(most_edits * len(item)) for item in items]
+        cut = [pieces(item, -(-len(item) // WORD)) if item else [] for item in items]
+        #: Per piece of at most ``WORD`` bytes its item, offset, size and bit vectors; pieces of an item adjoin.
+        self.piece_count = np.array([len(c) for c in cut], np.int64)
+        self.first_piece = np.cumsum(self.piece_count) - self.piece_count
+        self.offsets = np.array([at for c in cut for at, _ in c], np.int64)
+        self.sizes = np.array([len(piece) for c in cut for _, piece in c], np.int64)
+        self.places = np.zeros((len(self.sizes), 64), np.uint64)
+        for row, piece in zip(self.places, (piece for c in cut for _, piece in c)):
+            for i, c in enumerate(piece):
+                row[c & 63] |= np.uint64(1 << i)
+        lengths: dict[int, list[int]] = {}
         for i, item in enumerate(items):
-            line = np.frombuffer(item, np.uint8)
-            starts = word_starts(line)
-            starts = starts[starts <= len(line) - STEPS]
-            for found in self.walks.keys(line, starts) if len(starts) else ():
-                keys.append(found)
-                owners.append(np.column_stack([np.full(len(starts), i), starts]))
+            if item:
+                lengths.setdefault(min(len(item), LONGEST_MEASURED) // LENGTH_STEP * LENGTH_STEP, []).append(i)
+        #: Items that are searched by their pieces, and the number of walks that the others need.
+        self.short: dict[int, list[tuple[int, bytes]]] = {}
+        self.most_walks = 0
+        keys, owners = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)]
+        for length, own in lengths.items():
+            needed = walks_needed([items[i] for i in own], length, most_edits, self.walks) if length > STEPS else None
+            if needed is None:
+                self.short.update((i, pieces(b" " + items[i] + b" ", self.allowed[i] + 1)) for i in own)
+                continue
+            self.most_walks = max(self.most_walks, needed)
+            for i in own:
+                line, _, starts = joined([items[i]])
+                starts = starts[starts + STEPS // 2 <= len(items[i])]
+                for found in self.walks.keys(line, starts, needed):
+                    keys.append(found)
+                    owners.append(np.column_stack([np.full(len(starts), i), starts]))
         keys, owners = np.concatenate(keys), np.concatenate(owners)
         order = np.argsort(keys, kind="stable")
         self.keys, self.owners = keys[order], owners[order]
         self.marked = np.zeros(MARKED, bool)
         self.marked[self.keys % MARKED] = True
 
-    def hits(self, line: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(item, where the item would begin in ``line``) for every shared key."""
+    def hits(self, line: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of (window, item, where the item would begin in ``line``) for every shared key."""
         for low in range(0, len(starts), STARTS_AT_ONCE):
             part = starts[low:low + STARTS_AT_ONCE]
-            for keys in self.walks.keys(line, part):
+            for keys in self.walks.keys(line, part, self.most_walks):
                 maybe = np.flatnonzero(self.marked.take((keys & np.uint64(MARKED - 1)).view(np.int64)))
                 first = np.searchsorted(self.keys, keys[maybe], "left")
-                last = np.searchsorted(self.keys, keys[maybe], "right")
-                for at, i, j in zip(part[maybe], first, last):
-                    for item, offset in self.owners[i:j].tolist():
-                        yield item, int(at) - offset
+                count = np.searchsorted(self.keys, keys[maybe], "right") - first
+                window = np.repeat(part[maybe], count)
+                entry = np.arange(len(window)) + np.repeat(first - np.cumsum(count) + count, count)
+                item, offset = self.owners[entry].T
+                yield np.column_stack([window, item, window - offset])
+
+    def probes(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        """(text, item, where the item would begin in the text) of places that may hold an item."""
+        line, begins, starts = joined(texts)
+        if not self.most_walks or not len(starts):
+            return
+        window, item, begin = np.concatenate(list(self.hits(line, starts))).T
+        owner = np.searchsorted(begins, window, "right") - 1
+        slack = np.array([self.slack(i) for i in range(len(self.items))])
+        # Hits close to each other are looked at once.
+        _, once = np.unique(np.column_stack([item, owner, (begin - begins[owner]) // slack[item]]), axis=0, return_index=True)
+        item, owner, begin = item[once], owner[once], begin[once]
+        for at in np.flatnonzero(self.possible(line, item, begin)):
+            yield int(owner[at]), int(item[at]), int(begin[at] - begins[owner[at]])
+
+    def possible(self, line: np.ndarray, item: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """Whether the pieces of each item, taken by themselves, need no more edits than the item may have."""
+        count = self.piece_count[item]
+        probe = np.repeat(np.arange(len(item)), count)
+        piece = np.arange(len(probe)) + np.repeat(self.first_piece[item] - np.cumsum(count) + count, count)
+        margin = np.array([a + self.slack(i) for i, a in enumerate(self.allowed)])[item[probe]]
+        order = np.argsort(margin, kind="stable")
+        edits = np.zeros(len(item))
+        for low in range(0, len(order), LANES):
+            part = order[low:low + LANES]
+            own, widest = piece[part], int(margin[part[-1]])
+            found = least_distances(self.places[own], self.sizes[own], line, begin[probe[part]] + self.offsets[own] - widest,
+                                    int(self.sizes[own].max()) + 2 * widest)
+            edits += np.bincount(probe[part], found, len(item))
+        return edits <= np.array(self.allowed)[item]
+
+    def slack(self, item: int) -> int:
+        return max(1, self.allowed[item] // 2)
 
     def verify(self, text: bytes, item: int, begin: int) -> Match | None:
         """The closest passage around ``begin``, if its edit distance is small enough."""
         wanted = self.items[item]
-        allowed = int(self.most_edits * len(wanted))
-        low, high = max(0, begin - allowed), begin + len(wanted) + allowed
+        allowed, margin = self.allowed[item], self.allowed[item] + self.slack(item)
+        low, high = max(0, begin - margin), max(0, begin + len(wanted) + margin)
         near = text[low:high]
         if (exact := near.find(wanted)) >= 0:
             first = text.count(b" ", 0, low + exact)
             return Match(item, first, first + wanted.count(b" "), 0)
-        # An edit destroys at most three of the item's three-byte strings, so enough must be left.
-        if sum(map(set(triples(near)).__contains__, self.triples[item])) < len(self.triples[item]) - 3 * allowed:
-            return None
         distance, end = best_end(wanted, near)
         if distance > allowed:
             return None
@@ -168,30 +294,48 @@ class ItemIndex:
         first = text.count(b" ", 0, low + end - length)
         return Match(item, first, first + text.count(b" ", low + end - length, low + end), distance)
 
+    def short_match(self, text: bytes, item: int) -> Match | None:
+        """The closest passage of an item that is searched by its pieces; it counts with the spaces around it."""
+        wanted, line, allowed = b" " + self.items[item] + b" ", b" " + text + b" ", self.allowed[item]
+        if (at := line.find(wanted)) >= 0:
+            first = text.count(b" ", 0, at)
+            return Match(item, first, first + self.items[item].count(b" "), 0)
+        best, tried = None, set()
+        for offset, piece in self.short[item] if allowed else ():
+            at = line.find(piece)
+            while at >= 0:
+                low = max(0, at - offset - allowed)
+                if low // (allowed + 1) not in tried:
+                    tried.add(low // (allowed + 1))
+                    low = low // (allowed + 1) * (allowed + 1)
+                    near = line[low:low + len(wanted) + 3 * allowed + 1]
+                    distance, end = best_end(wanted, near)
+                    if distance <= allowed and (best is None or (distance, low) < best[:2]):
+                        best = distance, low, low + end - best_end(wanted[::-1], near[:end][::-1])[1], low + end
+                at = line.find(piece, at + 1)
+        if best is None:
+            return None
+        distance, _, begin, end = best
+        # Without the spaces around it, the passage lies one byte further left in the text.
+        begin += line[begin:begin + 1] == b" "
+        end -= line[end - 1:end] == b" "
+        first = line.count(b" ", 1, begin)
+        return Match(item, first, first + line.count(b" ", begin, end), distance)
+
     def matches(self, texts: list[bytes]) -> list[list[Match]]:
         """Per text, the closest passage of each benchmark item that it holds."""
-        sizes = np.array([len(t) + STEPS for t in texts])
-        begins = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-        line = np.frombuffer(b"".join(t + bytes(STEPS) for t in texts), np.uint8)
-        starts = np.concatenate([begins[i] + word_starts(line[begins[i]:begins[i] + len(t)]) for i, t in enumerate(texts)])
-        tried, best = set(), {}
-        for item, at in self.hits(line, starts.astype(np.int64)):
-            # An item may begin before the text does, but never before the one that holds its window.
-            slack = max(1, int(self.most_edits * len(self.items[item]) / 2))
-            owner = int(np.searchsorted(begins, at + len(self.items[item]) // 2, "right")) - 1
-            if (probe := (owner, item, (at - int(begins[owner])) // slack)) in tried:
-                continue
-            tried.add(probe)
-            found = self.verify(texts[owner], item, at - int(begins[owner]))
-            if found and ((owner, item) not in best or (found.distance, found.first_word)
-                          < (best[owner, item].distance, best[owner, item].first_word)):
-                best[owner, item] = found
+        best: dict[tuple[int, int], Match] = {}
+
+        def keep(owner: int, found: Match | None) -> None:
+            known = best.get((owner, found.item)) if found else None
+            if found and (not known or (found.distance, found.first_word) < (known.distance, known.first_word)):
+                best[owner, found.item] = found
+
+        for owner, item, begin in self.probes(texts):
+            keep(owner, self.verify(texts[owner], item, begin))
         for owner, text in enumerate(texts) if self.short else ():
-            padded = b" " + text + b" "
             for item in self.short:
-                if (at := padded.find(b" " + self.items[item] + b" ")) >= 0:
-                    first = text.count(b" ", 0, at)
-                    best[owner, item] = Match(item, first, first + self.items[item].count(b" "), 0)
+                keep(owner, self.short_match(text, item))
         out: list[list[Match]] = [[] for _ in texts]
         for (owner, item), match in sorted(best.items()):
             out[owner].append(match)
@@ -225,7 +369,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, most_edits: float
 
     ``distance`` counts edited bytes after lower-casing and dropping punctuation, at most
     ``most_edits`` of the item's length; of several passages the closest and first is
-    given. Items too short for a walk must occur word for word. Null and empty texts and
+    given. Items too short for walks count with the spaces around them. Null and empty texts and
     items match nothing; repeated documents and items are each reported.
     """
     empty = docs.sparkSession.createDataFrame([], "item int, first_word int, last_word int, distance int")

@@ -242,6 +242,25 @@ def test_benchmark_passages_found_under_edits(spark):
     assert decontamination.benchmark_passages(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.15, 0.2])
+def test_short_benchmark_passages_found_at_the_most_edits(share):
+    rng = random.Random(8)
+    items = [passage(i, 60)[:size].strip().encode() for i, size in enumerate([20, 30, 45, 60, 80, 90, 100, 110, 120, 130] * 20)]
+    index, found = decontamination.ItemIndex(items, 0.2), 0
+    texts = []
+    for i, item in enumerate(items):
+        changed = bytearray(item)
+        for _ in range(int(share * len(item))):
+            at, letter = rng.randrange(len(changed)), rng.choice(b"abcdefghijklmnop ")
+            gone, come = rng.choice([(1, 1), (1, 0), (0, 1)])
+            changed[at:at + gone] = bytes([letter] * come)
+        texts.append(f"{passage(1000 + i)} {changed.decode()} {passage(2000 + i)}".encode())
+    for i, matches in enumerate(index.matches(texts)):
+        found += any(m.item == i for m in matches)
+        assert all(m.distance <= 0.2 * len(items[m.item]) for m in matches)
+    assert found >= 0.97 * len(items)
+
+
 # Tokens -------------------------------------------------------------------------------
 def test_ids_and_counts_equal_the_tokenizer_library():
     from tokenizers import Tokenizer
