@@ -7,12 +7,17 @@ over the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.llm import (decontamination, language, licenses, packing, secrets, simhash, substrings, token_counts,
+from leadline.llm import (archives, decontamination, language, licenses, packing, secrets, simhash, substrings, token_counts,
                           toxicity, vectors)
 from leadline.llm.tokens import default_tokenizer
+from leadline.sources.checkpoints import shared_checkpoint_dir
 from leadline.sources.tables import read_table
 
 LONGEST_SEQUENCE = 2048
@@ -79,3 +84,12 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     counted = token_counts.prefix_counts(read_table(spark, root, "documents"), default_tokenizer("word_bpe_49k.json"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > LONGEST_SEQUENCE).alias("over_limit"),
                           token_counts.words_within("prefix_tokens", LONGEST_SEQUENCE).alias("words_within_limit"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archives all web pages below the shared folder and returns the records read back from there."""
+    path = os.path.join(shared_checkpoint_dir(spark), "archives", uuid.uuid4().hex)
+    archives.write_archive(read_table(spark, root, "pages"), path, dt.datetime.now(dt.timezone.utc))
+    return archives.read_archive(spark, path, payloads=False).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
