@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.llm import (archives, decontamination, language, licenses, packing, secrets, simhash, substrings, token_counts,
-                          toxicity, vectors)
+from leadline.llm import (archives, decontamination, language, licenses, packing, ranking, secrets, simhash,
+                          substrings, token_counts, toxicity, vectors)
 from leadline.llm.tokens import default_tokenizer
 from leadline.sources.checkpoints import shared_checkpoint_dir
 from leadline.sources.tables import read_table
@@ -93,3 +93,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return archives.read_archive(spark, path, payloads=False).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    return ranking.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), 50)
