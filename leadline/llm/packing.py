@@ -56,8 +56,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = LONGEST,
 
 
 def number_sequences(pieces: DataFrame) -> DataFrame:
-    """Adds ``sequence_id``; each piece is a sequence of its own and starts at ``offset`` 0."""
-    return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    """Adds ``sequence_id``; each piece is a sequence of its own and starts at ``offset`` 0.
+
+    Every partition holds its sequences in buckets of equal length, longest first, so that
+    batches read from it need no padding.
+    """
+    return pieces.sortWithinPartitions(F.col("length").desc()).withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 
 def write_buckets(pieces: DataFrame, path: str) -> None:

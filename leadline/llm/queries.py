@@ -80,10 +80,10 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Per document its size in bytes and tokens, and how many words fit into one sequence."""
+    """Per document its size in bytes and tokens, and how many of its characters fit into one sequence."""
     counted = token_counts.prefix_counts(read_table(spark, root, "documents"), default_tokenizer("word_bpe_49k.json"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > LONGEST_SEQUENCE).alias("over_limit"),
-                          token_counts.words_within("prefix_tokens", LONGEST_SEQUENCE).alias("words_within_limit"))
+                          token_counts.characters_within("prefixes", LONGEST_SEQUENCE).alias("characters_within_limit"))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -6,15 +6,19 @@ kept up by adding one and removing one, and the window's Shannon entropy is comp
 with the threshold of the run's character class. Random hex digits carry less entropy
 per character than random base64, so each class has its own threshold. Strings on
 the allow list, such as UUIDs, are random-looking but no secrets: they are cut out of a
-candidate and what is left is searched. The allow list does not touch the known shapes.
+candidate and what is left is searched. So are words and numbers joined by hyphens,
+slashes or capitals, as in links, paths and identifiers, whose letters vary as much as
+those of keys. Neither touches the known shapes.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -43,6 +47,10 @@ ALLOWED = (
     r"EXAMPLE|example|x{4,}|X{4,}",
     r"abcdefghij(klmnopqrstuvwxyz)?|ABCDEFGHIJ(KLMNOPQRSTUVWXYZ)?|0123456789",
 )
+#: Words and numbers written together, and sequences of them; keys change between letters and digits too often to match.
+JOINED_WORDS = r"(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++)++|[A-Za-z0-9]{1,2}+)(?![A-Za-z0-9])"
+PLAIN = re.compile(rf"(?<![A-Za-z0-9]){JOINED_WORDS}(?:[-_/+]++{JOINED_WORDS})*+")
+LEAST_PLAIN = 12
 
 Span = tuple[int, int, str]
 
@@ -76,13 +84,26 @@ def high_entropy_ranges(run: str, threshold: float, window: int = WINDOW) -> lis
     return ranges
 
 
+def harmless(run: str, allowed: re.Pattern) -> list[tuple[int, int]]:
+    """Merged ranges of a run that are on the allow list or made of plain words."""
+    spans = [a.span() for a in allowed.finditer(run)]
+    spans += [p.span() for p in PLAIN.finditer(run) if p.end() - p.start() >= LEAST_PLAIN]
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def random_strings(text: str, allowed: re.Pattern) -> list[Span]:
     """(start, end, kind) of high-entropy strings that mix digits and letters."""
     found = []
     for m in CANDIDATE.finditer(text):
         if not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
             continue
-        edges = [0, *(x for a in allowed.finditer(m[0]) for x in a.span()), len(m[0])]
+        edges = [0, *(x for span in harmless(m[0], allowed) for x in span), len(m[0])]
         for low, high in zip(edges[::2], edges[1::2]):
             run, start = m[0][low:high], m.start() + low
             if len(run) < WINDOW or not (re.search("[0-9]", run) and re.search("[A-Za-z]", run)):
@@ -94,8 +115,13 @@ def random_strings(text: str, allowed: re.Pattern) -> list[Span]:
 
 def secret_spans(text: str | None, allowed: re.Pattern) -> list[Span]:
     """All spans of one text by start, then kind; a random string inside a known shape is not repeated."""
-    base = known_shapes(text or "")
-    extra = [s for s in random_strings(text or "", allowed) if not any(b[0] <= s[0] and s[1] <= b[1] for b in base)]
+    base = sorted(known_shapes(text or ""))
+    starts, reach = [b[0] for b in base], list(accumulate((b[1] for b in base), max))
+    extra = []
+    for span in random_strings(text or "", allowed):
+        before = bisect_right(starts, span[0])
+        if not before or reach[before - 1] < span[1]:
+            extra.append(span)
     return sorted(base + extra, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

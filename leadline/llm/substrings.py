@@ -4,7 +4,9 @@ A gear rolling hash runs over the text and a chunk ends wherever the hash of the
 characters meets a fixed condition. Chunk borders thus depend on the text around them
 alone: an insertion moves the text behind it but not its borders, and equal passages fall
 into equal chunks wherever they stand. Chunks are compared by digest. Short chunks repeat
-by chance, so only runs of adjacent repeated chunks of a minimum length count.
+by chance, so only runs of adjacent repeated chunks of a minimum length count. A common
+passage also reaches into the chunks on both sides of its run, which are not equal as a
+whole; a shorter run counts too if together with them it has room for a long passage.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from leadline.sources.checkpoints import ScratchTables
 HASHED_CHARACTERS = 16
 MEAN_CHUNK = 32
 LEAST_CHARACTERS = 100
+#: A run of at least the first number of characters counts if it and its neighbours have the second.
+SHORT_RUN, LONG_PASSAGE = 25, 240
 GEAR = np.random.default_rng(20).integers(0, 1 << 32, 1 << 12, dtype=np.uint32)
 
 
@@ -40,26 +44,33 @@ def chunk_ends(text: str) -> np.ndarray:
 
 
 def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, start, length, digest) of every chunk of every text, positions in characters."""
+    """(id, start, length, before, after, digest) of every chunk of every text, in characters.
+
+    ``before`` and ``after`` are the lengths of the neighbouring chunks.
+    """
     digest = xxhash.xxh3_64_intdigest
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for low in range(0, len(batch), 1000):
-                ids, starts, lengths, digests = [], [], [], []
+                ids, starts, lengths, before, after, digests = [], [], [], [], [], []
                 for key, text in zip(batch["id"][low:low + 1000], batch["body"][low:low + 1000]):
                     ends = chunk_ends(text).tolist()
                     begins = [0, *ends[:-1]]
                     ids += [key] * len(ends)
                     starts += begins
-                    lengths += [j - i for i, j in zip(begins, ends)]
+                    own = [j - i for i, j in zip(begins, ends)]
+                    lengths += own
+                    before += [0, *own[:-1]]
+                    after += [*own[1:], 0]
                     digests += [digest(text[i:j].encode("utf-8", "surrogatepass")) for i, j in zip(begins, ends)]
                 yield pd.DataFrame({"id": ids, "start": np.array(starts, np.int32), "length": np.array(lengths, np.int32),
+                                    "before": np.array(before, np.int32), "after": np.array(after, np.int32),
                                     "digest": np.array(digests, np.uint64).view(np.int64)})
 
     kind = docs.schema[id_col].dataType.simpleString()
     usable = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).where("id is not null and body != ''")
-    return usable.mapInPandas(cut, f"id {kind}, start int, length int, digest long")
+    return usable.mapInPandas(cut, f"id {kind}, start int, length int, before int, after int, digest long")
 
 
 def repeated_passages(docs: DataFrame, least: int = LEAST_CHARACTERS, id_col: str = "doc_id",
@@ -69,7 +80,7 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_CHARACTERS, id_col: st
     Positions count characters, the end is exclusive. ``first_id`` is the smallest id that
     shares a chunk of the passage. ``copied`` tells whether every chunk of it stands in a
     document of smaller id, so that removing all copied passages leaves one copy of each. Passages shorter than
-    ``least`` characters are not reported. A passage of which at least ``least`` characters are copied and others
+    ``least`` characters are not reported, unless the text around them that may be common as well makes up for it. A passage of which at least ``least`` characters are copied and others
     are not is reported in parts, of which those not copied may be shorter. Rows without id or text have no passages; rows
     that repeat an id count as one document, and repeats within a document do not count.
     """
@@ -78,18 +89,21 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_CHARACTERS, id_col: st
     shared = tables.write(every.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
                           .where("first_id < last_id").select("digest", "first_id"), "shared")
     found = tables.write(every.join(shared, "digest").select("id", "start", (F.col("start") + F.col("length")).alias("end"),
-                                                             "first_id"), "repeated")
+                                                             "before", "after", "first_id"), "repeated")
     tables.drop(every, shared)
     in_order = Window.partitionBy("id").orderBy("start", "end")
     before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (found.withColumn("opens", (F.coalesce(before, F.lit(-1)) < F.col("start")).cast("int"))
             .withColumn("run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))))
+    whole = Window.partitionBy("id", "run")
+    size = F.max("end").over(whole) - F.min("start").over(whole)
+    room = F.max(F.col("end") + F.col("after")).over(whole) - F.min(F.col("start") - F.col("before")).over(whole)
+    runs = (runs.withColumns({"size": size, "room": room})
+            .where((F.col("size") >= least) | (F.col("size") >= SHORT_RUN) & (F.col("room") >= LONG_PASSAGE)))
     parts = _parts(runs.withColumn("copied", F.col("first_id") < F.col("id")))
     # Short chunks repeat by chance, so a short copied part belongs to what is around it.
-    parts = _parts(parts.withColumn("copied", F.col("copied") & (F.col("end") - F.col("start") >= least)))
-    whole = Window.partitionBy("id", "run")
-    return (parts.withColumn("size", F.max("end").over(whole) - F.min("start").over(whole)).where(F.col("size") >= least)
-            .select(F.col("id").alias(id_col), "start", "end", "first_id", "copied"))
+    parts = _parts(parts.withColumn("copied", F.col("copied") & (F.col("end") - F.col("start") >= F.least("size", F.lit(least)))))
+    return parts.select(F.col("id").alias(id_col), "start", "end", "first_id", "copied")
 
 
 def _parts(rows: DataFrame) -> DataFrame:
@@ -97,7 +111,7 @@ def _parts(rows: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("id", "run").orderBy("start", "end")
     turns = F.coalesce(F.lag("copied").over(in_order) != F.col("copied"), F.lit(False)).cast("int")
     return (rows.withColumn("turns", turns).withColumn("part", F.sum("turns").over(in_order))
-            .groupBy("id", "run", "part", "copied")
+            .groupBy("id", "run", "size", "part", "copied")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"))
             .drop("part"))
 

@@ -3,8 +3,8 @@
 A tokenizer that merges only inside words gives a prefix of whole words exactly as many
 tokens as the prefix without its last word plus the tokens of that word. Adding them up
 from left to right yields the count at every prefix in one pass. With that list stored
-beside a document, questions such as "does it fit", "how many words fit into a budget" and
-"how many tokens do the first n words take" are look-ups; nothing is encoded again.
+beside a document, questions such as "does it fit", "where must it be cut to fit" and "how
+many tokens do its first n characters take" are look-ups; nothing is encoded again.
 """
 
 from __future__ import annotations
@@ -19,39 +19,39 @@ from leadline.llm.tokens import word_counter
 
 
 def prefix_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_bytes, n_tokens, prefix_tokens) per row of ``docs``.
-
-    For tokenizers that drop white space. ``prefix_tokens[i]`` is the count of the text up to
-    and including word i; words are what spaces and line feeds separate. ``n_tokens`` is the
-    count of the whole text. Null and empty texts have no words and 0 tokens. A text that
-    contains a special string of the tokenizer is one word.
+    """(id, n_bytes, n_tokens, prefixes) per row of ``docs``.
+
+    For tokenizers that drop white space. ``prefixes`` has an (end, tokens) entry for every
+    prefix that ends with a word: its length in characters and its exact number of tokens.
+    Words are what spaces and line feeds separate. A word of more than a hundred characters, such
+    as a line of a script without spaces, and a text that contains a special string of the
+    tokenizer have an entry for every piece within which the tokenizer merges. ``n_tokens``
+    is the count of the whole text. Null and empty texts have no prefixes and 0 tokens.
     """
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<struct<end:int,tokens:int>>")
     def counts(texts: pd.Series) -> pd.Series:
         counter = word_counter(tokenizer_path)
 
-        def of(text: str) -> list[int]:
-            if counter.has_special(text):
-                return [counter.whole(text)]
-            return list(accumulate(counter.counts(text.replace("\n", " ").split(" "))))
+        def of(text: str) -> list[dict]:
+            ends, words = counter.prefixes(text)
+            return [{"end": e, "tokens": n} for e, n in zip(ends, accumulate(words))]
 
         return pd.Series([of(t) if t else [] for t in texts], dtype=object)
 
     return docs.select(F.col(id_col), F.octet_length(F.coalesce(text_col, F.lit(""))).cast("long").alias("n_bytes"),
-                       counts(text_col).alias("prefix_tokens")).select(
-        id_col, "n_bytes", total_tokens("prefix_tokens").alias("n_tokens"), "prefix_tokens")
+                       counts(text_col).alias("prefixes")).select(
+        id_col, "n_bytes", total_tokens("prefixes").alias("n_tokens"), "prefixes")
 
 
-def total_tokens(prefix_tokens: str) -> Column:
-    return F.coalesce(F.try_element_at(prefix_tokens, F.lit(-1)), F.lit(0)).cast("long")
+def total_tokens(prefixes: str) -> Column:
+    return F.coalesce(F.try_element_at(prefixes, F.lit(-1))["tokens"], F.lit(0)).cast("long")
 
 
-def words_within(prefix_tokens: str, budget: int) -> Column:
-    """How many whole words from the start take at most ``budget`` tokens."""
-    return F.size(F.filter(prefix_tokens, lambda n: n <= budget))
+def characters_within(prefixes: str, budget: int) -> Column:
+    """Length of the longest kept prefix that takes at most ``budget`` tokens."""
+    return F.coalesce(F.try_element_at(F.filter(prefixes, lambda p: p["tokens"] <= budget), F.lit(-1))["end"], F.lit(0))
 
 
-def tokens_of_first(prefix_tokens: str, words: int) -> Column:
-    """Tokens of the first ``words`` words, or of all if there are fewer."""
-    return F.when(F.size(prefix_tokens) <= words, total_tokens(prefix_tokens)).otherwise(
-        F.try_element_at(prefix_tokens, F.lit(words)).cast("long") if words else F.lit(0).cast("long"))
+def tokens_of_first(prefixes: str, characters: int) -> Column:
+    """Tokens of the longest kept prefix of at most ``characters`` characters."""
+    return total_tokens(F.filter(prefixes, lambda p: p["end"] <= characters))

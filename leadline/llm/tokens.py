@@ -10,13 +10,19 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 
 #: How byte-level tokenizers with a GPT-2 style vocabulary split a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space too long for the pattern's look-ahead, which steps back through all of them.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 MOST_WORDS = 1_000_000
+#: Longer words are split into the tokenizer's own pieces and not remembered.
+LONG_WORD = 100
 #: A control character that is a word of one token by itself.
 MARK = "\x01"
 
@@ -56,8 +62,22 @@ def byte_encoding(path: str):
 
 
 def token_ids(encoding, text: str) -> bytes:
-    """The ids of one text as little-endian unsigned 32-bit numbers."""
-    return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    """The ids of one text as little-endian unsigned 32-bit numbers.
+
+    A long run of white space is one word by ``WORD_PATTERN``, but for its last character,
+    which goes with what follows; it is cut out and encoded as that word. Before a special
+    string and at the end of the text all of it is the word.
+    """
+    parts, done, special = [], 0, tuple(encoding.special_tokens_set)
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end()
+        if end < len(text) and not text.startswith(special, end):
+            end -= 1
+        parts += [encoding.encode_to_numpy(text[done:blank.start()], allowed_special="all"),
+                  np.array(encoding._encode_single_piece(text[blank.start():end]), np.uint32)]
+        done = end
+    parts.append(encoding.encode_to_numpy(text[done:], allowed_special="all"))
+    return np.concatenate(parts).astype("<u4").tobytes()
 
 
 class WordCounter:
@@ -77,6 +97,35 @@ class WordCounter:
     def whole(self, text: str) -> int:
         return len(self.tokenizer.encode(text, add_special_tokens=False))
 
+    def pieces(self, text: str) -> tuple[list[int], list[int]]:
+        """(ends, token counts) of the pieces within which the tokenizer merges, ends in characters."""
+        encoded = self.tokenizer.encode(text, add_special_tokens=False)
+        ends, counts, last = [], [], None
+        for word, (_, end) in zip(encoded.word_ids, encoded.offsets):
+            if word is None or word != last:
+                ends.append(end)
+                counts.append(0)
+            ends[-1], last = end, word
+            counts[-1] += 1
+        return ends, counts
+
+    def prefixes(self, text: str) -> tuple[list[int], list[int]]:
+        """(ends, token counts) of the words of a text, long ones piece by piece."""
+        if self.has_special(text):
+            return self.pieces(text)
+        words = text.replace("\n", " ").split(" ")
+        lengths = list(map(len, words))
+        if max(lengths) <= LONG_WORD:
+            return [e - 1 for e in accumulate(n + 1 for n in lengths)], self.counts(words)
+        short = iter(self.counts([w for w in words if len(w) <= LONG_WORD]))
+        ends, counts, start = [], [], 0
+        for word, length in zip(words, lengths):
+            inner = ([length], [next(short)]) if length <= LONG_WORD else self.pieces(word)
+            ends += [start + e for e in inner[0]]
+            counts += inner[1]
+            start += length + 1
+        return ends, counts
+
     def counts(self, words: list[str]) -> list[int]:
         new = list(set(words).difference(self.known))
         if len(self.known) + len(new) > MOST_WORDS:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import string
 
 import numpy as np
 import pytest
@@ -76,8 +77,19 @@ def test_secrets_joined_to_allowed_strings():
         (start, end, _), = secrets.secret_spans(joined + key, allowed)
         assert start <= len(joined) and end == len(joined + key)
     for harmless in ("wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-                     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"):
+                     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+                     "https://example.org/how-to-make-a-birdhouse-in-2019-with-your-kids", "user_profile_background_image_url_2x",
+                     "/usr/lib/python3/dist-packages/numpy2/core", "Report-2024-03-FINAL-version-17-signed"):
         assert secrets.secret_spans(harmless, allowed) == []
+    (start, end, _), = secrets.secret_spans(f"https://cdn.net/v1/users/{key}/profile-pictures-of-2019", allowed)
+    assert start <= 25 and end >= 25 + len(key)
+
+
+def test_random_keys_are_found():
+    rng, allowed = random.Random(4), secrets._allow(secrets.ALLOWED)
+    letters = string.ascii_letters + string.digits
+    keys = ["".join(rng.choice(alphabet) for _ in range(40)) for alphabet in (letters, letters + "+/", letters + "-_") for _ in range(500)]
+    assert sum(bool(secrets.secret_spans(k, allowed)) for k in keys) >= 0.98 * len(keys)
 
 
 # Licenses -----------------------------------------------------------------------------
@@ -197,6 +209,13 @@ def test_repeated_passages_resist_shifts(spark):
     assert cut[7].text is None and cut[1].row == 3 and len(cut) == len(texts)
 
 
+def test_passages_of_just_over_fifty_words_are_found(spark):
+    shared = [passage(i, 51) for i in range(600)]
+    texts = [f"{passage(10_000 + 2 * i + n, 30)} {s} {passage(30_000 + 2 * i + n, 30)}" for n in (0, 1) for i, s in enumerate(shared)]
+    found = {r.doc_id for r in substrings.repeated_passages(documents(spark, texts)).collect()}
+    assert len(found) >= 0.995 * len(texts)
+
+
 def test_copied_part_of_a_copied_document_is_cut(spark):
     shared, own = passage(0, 80), (passage(1, 40), passage(2, 40))
     both = f"{own[0]} {shared} {own[1]}"
@@ -277,8 +296,19 @@ def test_ids_and_counts_equal_the_tokenizer_library():
             assert sum(counter.counts(text.replace("\n", " ").split(" "))) == len(words.encode(text, add_special_tokens=False))
 
 
+def test_ids_of_long_blanks_equal_the_tokenizer_library():
+    from tokenizers import Tokenizer
+
+    path = tokenizer("byte_bpe_50k.json")
+    library, encoding = Tokenizer.from_file(path), tokens.byte_encoding(path)
+    for text in (" " * 1_000_000, "a" + " " * 1_000_000 + "b", "\n" * 1_000_000 + "x", "w" + " \n\t" * 400_000 + "'s",
+                 " " * 999 + "q" + "\xa0" * 3000 + "<|endoftext|>" + " " * 2000, "\x1c" * 3000 + "a"):
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert tokens.token_ids(encoding, text) == np.array(expected, "<u4").tobytes()
+
+
 def test_packing_loses_no_token(spark, scratch):
-    texts = ["one two", None, "", LONG[:30_000], "x", "x"]
+    texts = ["one two", None, "", LONG, "x", "x", " " * 1_000_000]
     path = tokenizer("byte_bpe_50k.json")
     packed = packing.number_sequences(packing.pack_documents(documents(spark, texts), path, longest=256))
     rows = packed.collect()
@@ -297,16 +327,22 @@ def test_prefix_counts_answer_budgets(spark):
 
     path = tokenizer("word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
-    texts = ["Some unbelievably long\nwords, here", None, "", "a <|endoftext|> b", LONG]
+    texts = ["Some unbelievably long\nwords, here", None, "", "a <|endoftext|> b", LONG, "漢字かな、" * 5000, "ab " + "漢字。x" * 60 + " c"]
     table = token_counts.prefix_counts(documents(spark, texts), path)
     rows = {r.doc_id: r for r in table.withColumns({
-        "fit": token_counts.words_within("prefix_tokens", 4), "two": token_counts.tokens_of_first("prefix_tokens", 2)}).collect()}
+        "fit": token_counts.characters_within("prefixes", 2048), "part": token_counts.tokens_of_first("prefixes", 17)}).collect()}
+
+    def count(text):
+        return len(whole.encode(text, add_special_tokens=False))
+
     for i, text in enumerate(texts):
-        assert rows[i].n_tokens == len(whole.encode(text or "", add_special_tokens=False))
-        assert rows[i].n_bytes == len((text or "").encode())
-    prefixes = ["Some", "Some unbelievably", "Some unbelievably long", "Some unbelievably long\nwords,", texts[0]]
-    counts = [len(whole.encode(p, add_special_tokens=False)) for p in prefixes]
-    assert rows[0].prefix_tokens == counts and rows[0].two == counts[1] and rows[0].fit == sum(n <= 4 for n in counts)
+        assert rows[i].n_tokens == count(text or "") and rows[i].n_bytes == len((text or "").encode())
+    for i in (0, 3, 5, 6):
+        some = rows[i].prefixes[:60] + rows[i].prefixes[-3:]
+        assert [p.tokens for p in some] == [count(texts[i][:p.end]) for p in some] and some[-1].end == len(texts[i])
+    assert [p.end for p in rows[0].prefixes] == [4, 17, 22, 29, 34] and rows[0].part == count("Some unbelievably")
+    assert rows[0].fit == 34 and rows[1].fit == 0
+    assert 2040 <= count(texts[5][:rows[5].fit]) <= 2048
 
 
 @pytest.mark.parametrize("operator", [
