@@ -9,13 +9,11 @@ time, on windows drawn from all over the training texts.
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 64
@@ -23,7 +21,6 @@ UNITS = 8
 BATCH = 1024
 STEPS = 500
 TEXTS_PER_LANGUAGE = 400
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 Weights = dict[str, np.ndarray]
@@ -178,20 +175,23 @@ def train(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, text_col: str
           lang_col: str = "lang", id_col: str = "doc_id") -> tuple[list[str], Weights]:
     """(languages, weights), from at most ``per_language`` texts of each language.
 
-    The texts are picked by a hash of their id. Rows without text or language are not used.
+    The texts are picked by a hash of their id, in one pass for all languages. Rows without text or language are not used.
     """
     usable = docs.where(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull()).select(
         F.col(lang_col).alias("language"), F.col(text_col).alias("body"),
         F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)).alias("draw"))
     counts = {r["language"]: r["count"] for r in usable.groupBy("language").count().collect()}
-    languages, texts, target = sorted(counts), [], []
-    for k, language in enumerate(languages):
-        share = min(1.0, 1.5 * per_language / counts[language])
-        rows = (usable.where((F.col("language") == language) & (F.col("draw") <= int(share * (1 << 30))))
-                .orderBy("draw", "body").limit(per_language).select("body").collect())
-        texts += [r["body"].encode("utf-8", "surrogatepass") for r in rows]
-        target += [k] * len(rows)
-    return languages, fit(texts, np.array(target), len(languages)) if languages else {}
+    languages = sorted(counts)
+    if not languages:
+        return [], {}
+    # A few more than needed of every language pass the filter, so the texts that are sorted are bounded too.
+    most = {language: int(min(1.0, 1.5 * per_language / n) * (1 << 30)) for language, n in counts.items()}
+    limits = F.create_map(*[F.lit(x) for pair in most.items() for x in pair])
+    place = F.row_number().over(Window.partitionBy("language").orderBy("draw", "body"))
+    rows = (usable.where(F.col("draw") <= limits[F.col("language")]).withColumn("place", place)
+            .where(F.col("place") <= per_language).orderBy("language", "place").select("language", "body").collect())
+    texts = [r["body"].encode("utf-8", "surrogatepass") for r in rows]
+    return languages, fit(texts, np.array([languages.index(r["language"]) for r in rows]), len(languages))
 
 
 def predict(docs: DataFrame, languages: list[str], weights: Weights, text_col: str = "text") -> DataFrame:
@@ -203,7 +203,7 @@ def predict(docs: DataFrame, languages: list[str], weights: Weights, text_col: s
     @F.pandas_udf("lang string, score double")
     def language(texts: pd.Series) -> pd.DataFrame:
         out = pd.DataFrame({"lang": UNKNOWN, "score": np.zeros(len(texts))})
-        known = [i for i, t in enumerate(texts) if t and languages and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and languages and any(map(str.isalpha, t))]
         if known:
             p = document_probabilities(weights, [texts.iloc[i].encode("utf-8", "surrogatepass") for i in known])
             best = p.argmax(axis=1)
@@ -214,7 +214,3 @@ def predict(docs: DataFrame, languages: list[str], weights: Weights, text_col: s
 
     return docs.withColumn("language", language(text_col))
 
-
-def held_out(id_value: object, parts: int = 3, part: int = 1) -> bool:
-    """Whether an id belongs to the part of the corpus that training never sees."""
-    return zlib.crc32(str(id_value).encode()) % parts == part

@@ -30,13 +30,22 @@ PHRASES = (
     ("apache license version 2", "apache-2"),
     ("cc by nc", "cc-by-nc"),
 )
-#: Label and wording of common license notices, and the words of it that tell the license from others.
+#: Label and wording of common license notices, and a name that must stand in it word for word.
 NOTICES = (
-    ("mit", "Released under the MIT license", "MIT"),
+    ("mit", "Released under the MIT license", "MIT license"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0", "Apache 2"),
-    ("gpl-3", "Licensed under the GNU General Public License, version 3", "GNU General 3"),
+    ("apache-2", "Licensed under the Apache License, Version 2.0", "Apache License, Version 2"),
+    ("gpl-3", "Licensed under the GNU General Public License, version 3", "GNU General Public License, version 3"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+     "GNU Lesser General Public License"),
+    ("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+     "GNU Affero General Public License"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+            "to this work"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial International License",
@@ -81,7 +90,7 @@ class NoticeIndex:
             self.lengths.append(len(words))
             self.order.append(ordered)
             self.needed.append(needed)
-            self.names.append({self.rank[w] for w in names})
+            self.names.append(b" ".join([b"", *names, b""]))
             for w in set(words):
                 if self.rank[w] in ordered[:len(ordered) - needed + 1]:
                     self.prefix.setdefault(w, []).append(k)
@@ -109,8 +118,10 @@ class NoticeIndex:
         found = []
         for k, b in blocks:
             start = b * self.lengths[k]
-            block = sorted({self.rank[w] for w in words[start:start + 2 * self.lengths[k]] if w in self.rank})
-            if len(block) >= self.needed[k] and self.names[k].issubset(block) and (common := self.overlap(block, k)):
+            own = words[start:start + 2 * self.lengths[k]]
+            block = sorted({self.rank[w] for w in own if w in self.rank})
+            if (len(block) >= self.needed[k] and self.names[k] in b" ".join([b"", *own, b""])
+                    and (common := self.overlap(block, k))):
                 found.append((self.labels[k], common / len(self.order[k])))
         return found
 
@@ -135,7 +146,7 @@ def find_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
     (of the phrases), ``labels`` (also of the notices; both distinct, sorted and
     comma-joined) and ``score``, the largest share of a notice found. A null or empty text
     has no words, no labels and score 0. Notices and phrases travel to every task, so they
-    must be few; a notice may name words of its own without which it does not count; the texts may be of any number and length.
+    must be few; a notice may have a name without which it does not count; the texts may be of any number and length.
     """
     wanted = {w for _, text, *_ in notices for w in words_of(text)}
     index = NoticeIndex(notices, word_frequency(docs, wanted, text_col), share)

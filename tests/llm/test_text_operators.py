@@ -111,7 +111,9 @@ def test_notices_need_the_name_of_their_license():
     for text in ("Released under the GPL license", "Released under the BSD license",
                  "Licensed under the Mozilla Public License, Version 2.0",
                  "Licensed under the GNU General Public License, version 2",
-                 "This work is licensed under a Creative Commons Attribution International License"):
+                 "This work is licensed under a Creative Commons Attribution International License",
+                 "MIT students work under the state license",
+                 "Licensed under the Apache License, version 1.1, and 2 more"):
         assert index.matches(licenses.words_of(text)) == []
     assert index.matches(licenses.words_of("Released under the MIT license")) == [("mit", 1.0)]
 
