@@ -28,20 +28,20 @@ def _faults(required: list[str], readings: dict[str, Column], accepted: dict[str
     return F.array_compact(F.array(*found))
 
 
-def with_lead_faults(raw: DataFrame) -> DataFrame:
+def with_lead_faults(raw: DataFrame, date_formats: dict[str, str] | None = None) -> DataFrame:
     """Raw lead rows with ``faults``, an array that is empty for rows fit for staging."""
     return raw.withColumn("faults", _faults(
         ["lead_id", "email", "source", "created_at"],
-        {"lead_id": clean("lead_id").try_cast("bigint"), "created_at": parse_date_by_shape("created_at")},
+        {"lead_id": clean("lead_id").try_cast("bigint"), "created_at": parse_date_by_shape("created_at", date_formats)},
         {"vertical": (clean("vertical"), VERTICALS), "source": (clean("source"), SOURCES)}))
 
 
-def with_contract_faults(raw: DataFrame) -> DataFrame:
+def with_contract_faults(raw: DataFrame, date_formats: dict[str, str] | None = None) -> DataFrame:
     """Raw contract rows with ``faults``, an array that is empty for rows fit for staging."""
     return raw.withColumn("faults", _faults(
         ["conversion_id", "email", "signed_date", "status"],
         {"conversion_id": clean("conversion_id").try_cast("bigint"), "lead_id": clean("lead_id").try_cast("bigint"),
-         "signed_date": parse_date_by_shape("signed_date"), "premium": parse_amount("premium")},
+         "signed_date": parse_date_by_shape("signed_date", date_formats), "premium": parse_amount("premium")},
         {"status": (staged_status(), STATUSES)}))
 
 

@@ -172,11 +172,20 @@ def infer_date_formats(evidence: DataFrame) -> DataFrame:
 
 
 def formats_by_shape(inferred: DataFrame) -> dict[str, str]:
-    """Inferred formats as staging takes them; only a few dozen shapes can hold a date.
+    """Inferred formats as staging takes them; only a few dozen shapes can hold a date."""
+    return {r["shape"]: parse_pattern(r["format"]) for r in inferred.collect()}
 
-    The single-letter patterns read one or two digits, as the shape has them.
+
+def parse_pattern(fmt: str) -> str:
+    """The datetime pattern that reads values of an inferred format.
+
+    Month and day are single letters, which read one or two digits, as the value has them. The
+    separator is quoted, since letters and brackets mean something else in patterns.
     """
-    return {r["shape"]: r["format"].replace("MM", "M").replace("dd", "d") for r in inferred.collect()}
+    separator = fmt[4] if fmt.startswith("yyyy") else fmt[2]
+    quoted = "''" if separator == "'" else f"'{separator}'"
+    parts = [fmt[:4], fmt[5:7], fmt[8:]] if fmt.startswith("yyyy") else [fmt[:2], fmt[3:5], fmt[6:]]
+    return quoted.join(p if p == "yyyy" else p[0] for p in parts)
 
 
 _STRICT_DATE = r"^([0-9]{4})([-./])([0-9]{2})\2([0-9]{2})$"

@@ -145,11 +145,11 @@ def with_status(results: list[DataFrame], baselines: DataFrame | None = None) ->
 
 # Raw exports -------------------------------------------------------------------------
 
-def _bad_shape(c: str) -> Column:
-    return clean(c).isNotNull() & ~has_shape(trimmed(c), DATE_SHAPES)
+def raw_export_checks(raw_leads: DataFrame, raw_contracts: DataFrame,
+                      date_shapes: list[str] | None = None) -> list[DataFrame]:
+    def _bad_shape(c: str) -> Column:
+        return clean(c).isNotNull() & ~has_shape(trimmed(c), date_shapes or DATE_SHAPES)
 
-
-def raw_export_checks(raw_leads: DataFrame, raw_contracts: DataFrame) -> list[DataFrame]:
     leads = row_checks(raw_leads, "raw_leads", [
         ("not_null_lead_id", F.col("lead_id").isNull(), STRICT),
         ("shape_created_at", _bad_shape("created_at"), STRICT)])
@@ -407,10 +407,14 @@ def cross_table_checks(mart, journeys, monthly, customers, contracts, staged_lea
 
 
 def run_checks(raw_leads, raw_contracts, leads, contracts, mart, journeys, monthly, customers,
-               window_days: int = ATTRIBUTION_WINDOW_DAYS) -> DataFrame:
-    """The whole suite of 101 checks with failures and status per check."""
+               window_days: int = ATTRIBUTION_WINDOW_DAYS, baselines: DataFrame | None = None,
+               date_shapes: list[str] | None = None) -> DataFrame:
+    """The whole suite of 101 checks with failures and status per check.
+
+    ``baselines`` and ``date_shapes`` replace the declared thresholds and date shapes.
+    """
     return with_status(
-        raw_export_checks(raw_leads, raw_contracts)
+        raw_export_checks(raw_leads, raw_contracts, date_shapes)
         + staged_checks(leads, contracts)
         + mart_checks(mart, journeys, monthly, customers, window_days)
-        + cross_table_checks(mart, journeys, monthly, customers, contracts, leads, window_days))
+        + cross_table_checks(mart, journeys, monthly, customers, contracts, leads, window_days), baselines)

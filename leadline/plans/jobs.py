@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from leadline import ATTRIBUTION_WINDOW_DAYS as W
 from leadline.operators import (analyses, approx, attribution, channels, contract_book, customers, history,
                                 identity, intake, journeys, kpis, profiling, propensity, quality, reports, staging)
-from leadline.plans import daily
+from leadline.plans import daily, onboarding
+from leadline.plans.settings import read_settings, store_baselines
 from leadline.sources import tables
 from leadline.sources.checkpoints import materialize, require_shared_dir
 from leadline.sources.store import VersionedStore
@@ -163,7 +164,7 @@ def renew_check_baselines(spark: SparkSession, root: str) -> DataFrame:
     """Stores today's extent of the known issues as thresholds and checks the staged tables by them."""
     i = Inputs(spark, root, shared=True)
     report = materialize(quality.check_staged_tables(i.leads, i.contracts), "staged_report")
-    baselines = store_table(spark, root, "check_baselines", quality.new_baselines(report))
+    baselines = store_baselines(VersionedStore(spark, warehouse_for(spark, root)), quality.new_baselines(report))
     checked = check_against_baselines(spark, root, i)
     return (checked.join(baselines, ["table_name", "check_name"])
             .select("table_name", "check_name", "failures", "warn_if", "error_if", "status"))
@@ -172,8 +173,8 @@ def renew_check_baselines(spark: SparkSession, root: str) -> DataFrame:
 def check_against_baselines(spark: SparkSession, root: str, inputs: Inputs | None = None) -> DataFrame:
     """The checks on the staged tables with the thresholds last stored, if there are any."""
     i = inputs or Inputs(spark, root, shared=True)
-    baselines = VersionedStore(spark, warehouse_for(spark, root)).read_table("check_baselines")
-    return quality.check_staged_tables(i.leads, i.contracts, baselines)
+    return quality.check_staged_tables(
+        i.leads, i.contracts, read_settings(VersionedStore(spark, warehouse_for(spark, root))).baselines)
 
 
 def check_marts(spark: SparkSession, root: str) -> DataFrame:
@@ -182,9 +183,11 @@ def check_marts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The whole suite, with the thresholds last stored by ``renew_check_baselines``, if there are any."""
     i = Inputs(spark, root, shared=True)
+    settings = read_settings(VersionedStore(spark, warehouse_for(spark, root)))
     return quality.run_checks(i.raw_leads, i.raw_contracts, i.leads, i.contracts, i.mart,
-                              i.journeys, i.monthly, i.customers, W)
+                              i.journeys, i.monthly, i.customers, W, settings.baselines)
 
 
 def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -582,6 +585,13 @@ def daily_build(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
+def onboard_exports(spark: SparkSession, root: str) -> DataFrame:
+    """A first build into a store of its own, whose settings later daily builds there follow."""
+    i = Inputs(spark, root)
+    return onboarding.onboard_exports(spark, i.raw_leads, i.raw_contracts,
+                                      os.path.join(warehouse_for(spark, root), "onboarding"), W)
+
+
 def gated_publish(spark: SparkSession, root: str) -> DataFrame:
     """The check report of a build with the decision to publish it."""
     i = Inputs(spark, root)

@@ -97,7 +97,13 @@ class VersionedStore:
         return rows[0]["version_path"] if rows else None
 
     def read_published(self, name: str) -> DataFrame | None:
+        """A table of the published version, or None if nothing is published or it has no such table."""
         version = self.current_version()
         if version is None:
             return None
-        return self.spark.read.parquet(os.path.join(version, name))
+        try:
+            return self.spark.read.parquet(os.path.join(version, name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
