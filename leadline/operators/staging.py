@@ -37,12 +37,12 @@ def map_values(c: Column, synonyms: dict[str, str]) -> Column:
     return c if out is None else out.otherwise(c)
 
 
-def stage_leads(raw: DataFrame, date_formats: dict[str, str] | None = None) -> DataFrame:
+def stage_leads(raw: DataFrame, date_formats: dict[str, str] | None = None, *more: Column) -> DataFrame:
     """One typed row per raw lead row; repeated rows and ids stay.
 
     E-mails are trimmed and lower-cased; vertical, source and region are trimmed with
     case kept; the creation day is parsed with the format of its shape, by default the
-    registered ones.
+    registered ones. ``more`` are further columns over the raw row.
     """
     return raw.select(
         id_column("lead_id").alias("lead_id"),
@@ -51,6 +51,7 @@ def stage_leads(raw: DataFrame, date_formats: dict[str, str] | None = None) -> D
         clean("source").alias("source"),
         parse_date_by_shape("created_at", date_formats).alias("created_at"),
         clean("region").alias("region"),
+        *more,
     )
 
 

@@ -7,6 +7,7 @@ the whole job at once and prunes unused columns at the scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from leadline import ATTRIBUTION_WINDOW_DAYS as W
 from leadline.operators import (analyses, approx, attribution, channels, contract_book, customers, history,
-                                identity, intake, journeys, kpis, profiling, propensity, quality, reports, staging)
-from leadline.plans import daily, onboarding
+                                identity, intake, journeys, kpis, profiling, propensity, quality, reports, restatement,
+                                staging)
+from leadline.plans import daily, onboarding, revisions
 from leadline.plans.settings import read_settings, store_baselines
 from leadline.sources import tables
 from leadline.sources.checkpoints import materialize, require_shared_dir
@@ -144,6 +146,30 @@ def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
     return store_table(spark, root, "agg_lead_conversions_monthly", Inputs(spark, root).monthly)
 
 
+#: The month starts whose published figures can be restated from the tables.
+FIRST_REPORT, LAST_REPORT = dt.date(2024, 2, 1), dt.date(2025, 2, 1)
+
+
+def restate_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly figures as each month's start knew them, to show how published numbers were revised."""
+    i = Inputs(spark, root)
+    versions = restatement.mart_versions(i.raw_leads, i.history, restatement.monthly_run, until=LAST_REPORT)
+    return restatement.monthly_reports(materialize(versions, "mart_versions"), FIRST_REPORT, LAST_REPORT, W)
+
+
+def monthly_kpi_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What every day changed in the monthly figures; a later call goes on from the last day done."""
+    i = Inputs(spark, root)
+    return revisions.log_kpi_changes(spark, i.raw_leads, i.history, os.path.join(warehouse_for(spark, root), "kpi_changes"))
+
+
+def unsigned_lead_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Each lead whose window closed without a contract, once; a later call goes on from the last day done."""
+    i = Inputs(spark, root)
+    return revisions.alert_unsigned_leads(spark, i.raw_leads, i.history,
+                                          os.path.join(warehouse_for(spark, root), "unsigned_leads"))
+
+
 def customer_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return store_table(spark, root, "agg_customers", Inputs(spark, root).customers)
 
