@@ -67,3 +67,34 @@ def weekly_lead_quality(raw: DataFrame) -> DataFrame:
                  (F.sum("undated") / F.sum("rows")).alias("unparsable_date_share"),
                  (F.sum("blank") / F.sum("rows")).alias("blank_vertical_share"),
                  (F.sum(repeated) / F.sum("rows")).alias("duplicate_id_share")))
+
+
+def unusual_load_days(raw: DataFrame, weeks: int = 8, limit: float = 3.5) -> DataFrame:
+    """Rows loaded per source and day against the same weekday of the weeks before.
+
+    Every day from the first to the last load counts, days without rows too. ``score`` is the
+    distance from the median in robust standard deviations, at least the square root of the
+    median, so a steady weekly rhythm and small numbers raise no alarm. Sources have NULL
+    scores for the first weeks.
+    """
+    loads = raw.groupBy(clean("source").alias("source"), utc_day("_loaded_at").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("lead_rows")).where("load_date is not null")
+    days = loads.agg(F.explode(F.sequence(F.min("load_date"), F.max("load_date"))).alias("load_date"))
+    # One row per source and day: both tables hold no more than the days and channels of the business.
+    grid = days.join(F.broadcast(loads.select("source").distinct()), how="cross")
+    counted = grid.alias("g").join(loads.alias("l"), (F.col("g.load_date") == F.col("l.load_date"))
+                                   & F.col("g.source").eqNullSafe(F.col("l.source")), "left").select(
+        "g.source", "g.load_date", F.coalesce("l.lead_rows", F.lit(0)).cast("long").alias("lead_rows"))
+    before = Window.partitionBy("source", F.dayofweek("load_date")).orderBy("load_date").rowsBetween(-weeks, -1)
+    basis = counted.withColumn("basis", F.collect_list("lead_rows").over(before))
+
+    def median(values: Column) -> Column:
+        ordered = F.array_sort(values)
+        return (ordered[(weeks - 1) // 2] + ordered[weeks // 2]) / F.lit(2.0)
+
+    expected = F.when(F.size("basis") == weeks, median(F.col("basis")))
+    scored = basis.withColumn("expected", expected).withColumn(
+        "spread", F.when(F.size("basis") == weeks, median(F.transform("basis", lambda n: F.abs(n - F.col("expected"))))))
+    score = (F.col("lead_rows") - F.col("expected")) / F.greatest(1.4826 * F.col("spread"), F.sqrt("expected"), F.lit(1.0))
+    return scored.select("source", "load_date", "lead_rows", "expected", F.when(F.col("expected").isNotNull(), score).alias("score")).withColumn(
+        "unusual", F.abs("score") > limit)

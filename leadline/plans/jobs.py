@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from leadline import ATTRIBUTION_WINDOW_DAYS as W
 from leadline.operators import (analyses, approx, attribution, channels, contract_book, customers, history,
-                                identity, intake, journeys, kpis, profiling, propensity, quality, reports, restatement,
-                                staging)
+                                identity, intake, journeys, kpis, profiling, propensity, quality, rate_changes, reach,
+                                reports, restatement, spelling, staging)
 from leadline.plans import daily, onboarding, revisions
 from leadline.plans.settings import read_settings, store_baselines
 from leadline.sources import tables
@@ -119,6 +119,28 @@ def weekly_lead_quality(spark: SparkSession, root: str) -> DataFrame:
     return intake.weekly_lead_quality(Inputs(spark, root).raw_leads)
 
 
+def unusual_load_days(spark: SparkSession, root: str) -> DataFrame:
+    return intake.unusual_load_days(Inputs(spark, root).raw_leads)
+
+
+def misspelled_emails(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return spelling.misspelled_emails(i.leads, i.contracts)
+
+
+def trailing_customer_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Stores one summary per day and channel and answers the usual spans from them."""
+    return reach.trailing_reach(store_table(spark, root, "daily_reach", reach.daily_summaries(Inputs(spark, root).leads)))
+
+
+def explain_rate_changes(spark: SparkSession, root: str) -> DataFrame:
+    return rate_changes.explain_rate_changes(Inputs(spark, root).mart)
+
+
+def channel_rate_differences(spark: SparkSession, root: str) -> DataFrame:
+    return rate_changes.channel_rate_differences(Inputs(spark, root).mart)
+
+
 def merge_duplicate_leads(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).merged
 
