@@ -64,8 +64,10 @@ def score(model, features: DataFrame) -> DataFrame:
 
 
 def lead_conversion_propensity(mart: DataFrame, window_days: int = ATTRIBUTION_WINDOW_DAYS) -> DataFrame:
-    """Open leads with their modelled probability of converting."""
+    """Open leads with their modelled probability of converting; none as long as no lead is settled."""
     features = lead_features(mart, window_days)
+    if features.where(F.col("settled")).isEmpty():
+        return features.limit(0).withColumn("propensity", F.lit(None).cast("double")).select(*OUTPUT_COLUMNS)
     model = fit_propensity(features)
     open_leads = features.where(~F.col("settled") & (F.col("converted") == 0))
     return score(model, open_leads).select(*OUTPUT_COLUMNS)

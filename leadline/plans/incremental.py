@@ -11,12 +11,14 @@ touch. Per batch the affected part is closed over these links:
 
 The sets grow until nothing changes (a few small joins per round). Attribution run on
 R and C alone then gives exactly the full mart's rows for R, and no row outside R
-changes. The kept mart is stored in e-mail hash buckets; a batch rewrites only the
-buckets holding rows of R, into a new folder, and appends the new bucket locations to
-a manifest. A progress log records the last processed load time; it is appended after
-the manifest, so a run stopped half-way repeats that batch with the same result and
-never counts a batch twice. Batches are cut by load time, so rows that loaded at the same
-moment are never parted, and numbered on from the progress log.
+changes.
+
+A batch writes only the rows of R, to a folder of its own, and one log entry makes them
+count. Every affected lead has at least one row there, so the rows of its latest batch are
+its current ones; readers pick these. Once in ``MERGE_EVERY`` batches the current rows are
+written together, so that readers never look through many batches. A run stopped half-way
+leaves no entry and repeats its batch with the same result. Batches are cut by load time,
+so rows that loaded at the same moment are never parted, and numbered on from the log.
 """
 
 from __future__ import annotations
@@ -33,78 +35,68 @@ from leadline import ATTRIBUTION_WINDOW_DAYS
 from leadline.operators import attribution, staging
 from leadline.sources.checkpoints import materialize
 
-BUCKETS = 64
-MANIFEST_SCHEMA = "batch_id bigint, bucket int, path string, written_at timestamp"
-PROGRESS_SCHEMA = "batch_id bigint, last_loaded_micros bigint, written_at timestamp"
-
-
-def _bucket(email_col) -> F.Column:
-    return F.pmod(F.xxhash64(F.coalesce(email_col, F.lit(""))), F.lit(BUCKETS)).cast("int")
+MERGE_EVERY = 16
+LOG_SCHEMA = "batch_id bigint, last_loaded_micros bigint, path string, merged boolean, written_at timestamp"
 
 
 class KeptMart:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
-    def _log(self, name: str, schema: str) -> DataFrame:
+    def log(self) -> list:
+        """One small row per finished batch and per merge, oldest first."""
         try:
-            return self.spark.read.schema(schema).parquet(os.path.join(self.root, name))
+            return (self.spark.read.schema(LOG_SCHEMA).parquet(os.path.join(self.root, "_log"))
+                    .orderBy("batch_id", "merged").collect())
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            return []
 
     def progress(self) -> tuple[int, int | None]:
         """(number of the next batch, last processed load time in microseconds since 1970)."""
-        last, loaded = self._log("_progress", PROGRESS_SCHEMA).agg(
-            F.max("batch_id"), F.max("last_loaded_micros")).first()
-        return (0 if last is None else last + 1), loaded
+        log = self.log()
+        return (log[-1]["batch_id"] + 1, log[-1]["last_loaded_micros"]) if log else (0, None)
 
-    def bucket_paths(self) -> list[tuple[int, str]]:
-        """Current folder of every bucket (one small row per bucket)."""
-        manifest = self._log("_manifest", MANIFEST_SCHEMA)
-        latest = manifest.groupBy("bucket").agg(
-            F.max_by("path", F.struct("batch_id", "written_at")).alias("path"))
-        return [(r.bucket, r.path) for r in latest.collect()]
+    def current_paths(self) -> list[str]:
+        """The folders written by the last merge and the batches after it."""
+        paths = []
+        for entry in self.log():
+            paths = [entry["path"]] if entry["merged"] else [*paths, entry["path"]]
+        return paths
 
     def read(self) -> DataFrame | None:
-        paths = [p for _, p in self.bucket_paths()]
+        """The mart's current rows with the batch that wrote them."""
+        paths = self.current_paths()
         if not paths:
             return None
-        return self.spark.read.parquet(*paths)
+        rows = self.spark.read.parquet(*paths)
+        if len(paths) == 1:
+            return rows
+        return rows.join(rows.groupBy("lead_id").agg(F.max("_batch").alias("_batch")), ["lead_id", "_batch"], "left_semi")
 
-    def staged(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(os.path.join(self.root, "staged"))
-        except AnalysisException:
-            return None
+    def staged(self) -> DataFrame:
+        return self.spark.read.parquet(os.path.join(self.root, "staged"))
 
     def append_staged(self, batch_id: int, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(os.path.join(self.root, "staged", f"batch_id={batch_id}"))
 
-    def record(self, batch_id: int, entries: list[tuple[int, str]], last_loaded_micros: int) -> None:
+    def write(self, batch_id: int, rows: DataFrame, last_loaded_micros: int, merged: bool = False) -> None:
+        path = os.path.join(self.root, "rows", f"{batch_id}-{uuid.uuid4().hex}")
+        rows.write.parquet(path)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if entries:
-            self.spark.createDataFrame([(batch_id, b, p, now) for b, p in entries], MANIFEST_SCHEMA) \
-                .coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_manifest"))
-        self.spark.createDataFrame([(batch_id, last_loaded_micros, now)], PROGRESS_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_progress"))
+        (self.spark.createDataFrame([(batch_id, last_loaded_micros, path, merged, now)], LOG_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_log")))
 
 
-def affected_sets(staged_all: DataFrame, contracts: DataFrame, batch_ids: DataFrame,
-                  old_mart: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def affected_sets(staged_all: DataFrame, contracts: DataFrame, batch_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Closed sets (lead ids R, e-mails E) touched by a batch of lead ids.
 
     Each round's sets are written to the shared checkpoint folder, so the plan of the
     next round starts from files instead of growing with the rounds.
     """
-    lead_emails = staged_all.select("lead_id", "email").where(F.col("email").isNotNull()).distinct()
-    lead_emails = materialize(lead_emails, "lead_emails")
-    links = materialize(contracts.select("lead_id", "email").distinct(), "contract_links")
-    ids = batch_ids
+    lead_emails = staged_all.select("lead_id", "email").where(F.col("email").isNotNull())
+    links = contracts.select("lead_id", "email")
+    ids = materialize(batch_ids.distinct(), "affected_ids")
     emails = lead_emails.join(ids, "lead_id", "left_semi").select("email")
-    if old_mart is not None:
-        emails = emails.unionByName(old_mart.join(ids, "lead_id", "left_semi").select("email")
-                                    .where(F.col("email").isNotNull()))
-    ids = materialize(ids.distinct(), "affected_ids")
     emails = materialize(emails.distinct(), "affected_emails")
     size = (ids.count(), emails.count())
     while True:
@@ -125,35 +117,18 @@ def affected_sets(staged_all: DataFrame, contracts: DataFrame, batch_ids: DataFr
 
 def apply_batch(kept: KeptMart, batch_id: int, raw_batch: DataFrame, contracts: DataFrame,
                 window_days: int = ATTRIBUTION_WINDOW_DAYS) -> None:
-    """Stages one batch of raw lead rows and rewrites the buckets of affected customers."""
+    """Stages one batch of raw lead rows and writes the new rows of affected customers."""
     last_loaded = raw_batch.agg(F.max(F.unix_micros("_loaded_at"))).first()[0]
     kept.append_staged(batch_id, staging.stage_leads(raw_batch))
-    staged_all = kept.staged()
-    old_mart = kept.read()
-    batch_ids = kept.spark.read.parquet(os.path.join(kept.root, "staged", f"batch_id={batch_id}")) \
-        .select("lead_id").distinct()
-    ids, emails = affected_sets(staged_all.drop("batch_id"), contracts, batch_ids, old_mart)
-
-    merged = staging.merge_duplicate_leads(staged_all.drop("batch_id").join(ids, "lead_id", "left_semi"))
+    staged = kept.staged()
+    ids, emails = affected_sets(staged, contracts, staged.where(F.col("batch_id") == batch_id).select("lead_id"))
+    merged = staging.merge_duplicate_leads(staged.join(ids, "lead_id", "left_semi"))
     deals = (contracts.join(emails, "email", "left_semi")
              .unionByName(contracts.join(ids, "lead_id", "left_semi")).distinct())
-    fresh = attribution.attribute(merged, deals, window_days).withColumn("_bucket", _bucket(F.col("email")))
-
-    touched = fresh.select("_bucket")
-    if old_mart is not None:
-        old = old_mart.withColumn("_bucket", _bucket(F.col("email")))
-        touched = touched.unionByName(old.join(ids, "lead_id", "left_semi").select("_bucket"))
-    buckets = sorted(r[0] for r in touched.distinct().collect())
-    if not buckets:
-        kept.record(batch_id, [], last_loaded)
-        return
-    version = os.path.join(kept.root, "buckets", f"batch-{batch_id}-{uuid.uuid4().hex}")
-    keep = None
-    if old_mart is not None:
-        keep = (old.where(F.col("_bucket").isin(buckets)).join(ids, "lead_id", "left_anti"))
-    rows = fresh if keep is None else keep.unionByName(fresh)
-    rows.write.partitionBy("_bucket").parquet(version)
-    kept.record(batch_id, [(b, os.path.join(version, f"_bucket={b}")) for b in buckets], last_loaded)
+    fresh = attribution.attribute(merged, deals, window_days)
+    kept.write(batch_id, fresh.withColumn("_batch", F.lit(batch_id).cast("long")), last_loaded)
+    if len(kept.current_paths()) > MERGE_EVERY:
+        kept.write(batch_id, kept.read(), last_loaded, merged=True)
 
 
 def run_incremental(spark: SparkSession, raw_leads: DataFrame, contracts: DataFrame, root: str,

@@ -11,7 +11,9 @@ for being late, and a wrong date in one row affects no other day.
 * ``merged_leads``: one consensus row per lead id, exactly as the batch merge computes it.
 * ``daily_lead_counts``: rows and distinct lead ids per (creation day, channel).
 
-Once a stream has stopped, ``compact`` rewrites its kept partial results as one row per key.
+When a stream has worked off what arrived, ``fold`` merges its new partial results into the
+kept table of one row per key. The next run goes on from there: it reads new files only, and
+readers see the kept table and whatever came after it.
 """
 
 from __future__ import annotations
@@ -22,9 +24,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from leadline.operators.staging import UNKNOWN, stage_leads
 from leadline.sources.csv_exports import text_schema
+from leadline.sources.store import VersionedStore
 from leadline.sources.tables import LEAD_COLUMNS
 
 RAW_LEAD_SCHEMA = text_schema(LEAD_COLUMNS).add("_loaded_at", "timestamp")
@@ -41,12 +45,39 @@ def raw_lead_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
 def _start(staged: DataFrame, reduce: Callable[[DataFrame], DataFrame], kept_dir: str, progress_dir: str,
            name: str) -> StreamingQuery:
     def keep(batch: DataFrame, batch_id: int) -> None:
-        reduce(batch).write.mode("overwrite").parquet(os.path.join(kept_dir, f"batch_id={batch_id}"))
+        reduce(batch).write.mode("overwrite").parquet(os.path.join(kept_dir, "parts", f"batch_id={batch_id}"))
 
     return (staged.writeStream.queryName(name).option("checkpointLocation", progress_dir)
             .foreachBatch(keep).trigger(availableNow=True).start())
 
 
+# The kept table ------------------------------------------------------------------------
+FOLDED = "folded"
+
+
+def kept_rows(spark: SparkSession, kept_dir: str) -> DataFrame:
+    """The kept table and the partial results after it, with ``batch_id``."""
+    table = VersionedStore(spark, kept_dir).read_table(FOLDED)
+    try:
+        parts = spark.read.parquet(os.path.join(kept_dir, "parts"))
+    except AnalysisException:
+        if table is None:
+            raise
+        return table
+    parts = parts.withColumn("batch_id", F.col("batch_id").cast("long"))
+    if table is None:
+        return parts
+    last = table.agg(F.max("batch_id")).first()[0]
+    return parts.where(F.col("batch_id") > F.lit(-1 if last is None else last)).unionByName(table)
+
+
+def fold(spark: SparkSession, kept_dir: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merges everything kept into one row per key; one log entry makes the new table count."""
+    rows = kept_rows(spark, kept_dir)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    VersionedStore(spark, kept_dir).replace_table(FOLDED, combine(rows).withColumn("batch_id", F.lit(last).cast("long")))
+
+
 # Consensus rows -------------------------------------------------------------------------
 def _lead_parts(source: Callable[[str, str], Column]) -> list[Column]:
     """Partial results of the merge; ``source`` names the input of each one."""
@@ -72,7 +103,7 @@ def read_merged_leads(spark: SparkSession, kept_dir: str) -> DataFrame:
         low, high = F.col(f"{c}_min"), F.col(f"{c}_max")
         return F.coalesce(F.when(low == high, low), F.lit(UNKNOWN)).alias(c)
 
-    return combine_leads(spark.read.parquet(kept_dir)).select(
+    return combine_leads(kept_rows(spark, kept_dir)).select(
         "lead_id", "email", "lead_date", *[consensus(c) for c in ATTRIBUTES])
 
 
@@ -91,19 +122,27 @@ def combine_counts(kept: DataFrame) -> DataFrame:
 
 def read_daily_lead_counts(spark: SparkSession, kept_dir: str) -> DataFrame:
     """Rows and distinct lead ids per (creation day, channel) over everything that has arrived."""
-    return (combine_counts(spark.read.parquet(kept_dir)).groupBy("created_at", "source")
+    return (combine_counts(kept_rows(spark, kept_dir)).groupBy("created_at", "source")
             .agg(F.sum("rows").cast("long").alias("lead_rows"), F.count("lead_id").alias("lead_ids")))
 
 
-def compact(spark: SparkSession, kept_dir: str, combine: Callable[[DataFrame], DataFrame], target_dir: str) -> DataFrame:
-    """Writes the kept partial results as one row per key to the new folder ``target_dir``."""
-    combine(spark.read.parquet(kept_dir)).write.parquet(target_dir)
-    return spark.read.parquet(target_dir)
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Waits until an available-now query has processed everything, then stops it."""
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
         raise exc
+
+
+def follow_merged_leads(spark: SparkSession, source_dir: str, kept_dir: str, progress_dir: str) -> DataFrame:
+    """Takes in what has arrived since the last call and returns the consensus rows."""
+    run_to_end(merged_leads_query(spark, source_dir, kept_dir, progress_dir))
+    fold(spark, kept_dir, combine_leads)
+    return read_merged_leads(spark, kept_dir)
+
+
+def follow_daily_lead_counts(spark: SparkSession, source_dir: str, kept_dir: str, progress_dir: str) -> DataFrame:
+    """Takes in what has arrived since the last call and returns the daily counts."""
+    run_to_end(daily_lead_counts_query(spark, source_dir, kept_dir, progress_dir))
+    fold(spark, kept_dir, combine_counts)
+    return read_daily_lead_counts(spark, kept_dir)

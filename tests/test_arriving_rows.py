@@ -44,20 +44,18 @@ def test_streams_do_not_depend_on_batches_or_restarts(spark, scratch, parts):
         for i, rows in enumerate(half):
             arrive(spark, source, rows, f"{half is files}{len(half)}-{i}-{rows[0][0]}-{rows[0][6]:%d%H}")
         if half:
-            streams.run_to_end(streams.merged_leads_query(spark, f"{source}/*", *kept["merged"]))
-            streams.run_to_end(streams.daily_lead_counts_query(spark, f"{source}/*", *kept["counts"]))
-    counts = {(str(r.created_at), r.source): (r.lead_rows, r.lead_ids)
-              for r in streams.read_daily_lead_counts(spark, kept["counts"][0]).collect()}
+            merged = streams.follow_merged_leads(spark, f"{source}/*", *kept["merged"])
+            counted = streams.follow_daily_lead_counts(spark, f"{source}/*", *kept["counts"])
+    counts = {(str(r.created_at), r.source): (r.lead_rows, r.lead_ids) for r in counted.collect()}
     assert counts == {("2024-01-05", "google"): (3, 2), ("2204-03-01", "google"): (1, 1),
                       ("2024-01-05", "direct"): (1, 1), ("2024-01-20", "direct"): (1, 1)}
     batch = staging.merge_duplicate_leads(staging.stage_leads(spark.createDataFrame(ROWS, RAW)))
-    merged = streams.read_merged_leads(spark, kept["merged"][0])
     assert sorted(map(str, merged.collect())) == sorted(map(str, batch.collect()))
-    one_each = streams.compact(spark, kept["merged"][0], streams.combine_leads, os.path.join(scratch, "compact"))
-    assert one_each.count() == 5 and streams.read_merged_leads(spark, os.path.join(scratch, "compact")).count() == 5
+    assert streams.kept_rows(spark, kept["merged"][0]).count() == 5  # the kept table has one row per lead
 
 
-def test_incremental_mart_equals_a_full_rebuild(spark, scratch):
+def test_incremental_mart_equals_a_full_rebuild(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGE_EVERY", 2)
     contracts = staging.stage_conversions(spark.createDataFrame(
         [("80", "2", "ana@post.example", "100", "2024-02-01", "active"), ("81", "4", "ben@post.example", "7", "2024-02-02", "active")],
         "conversion_id string, lead_id string, email string, premium string, signed_date string, status string"))
@@ -68,6 +66,9 @@ def test_incremental_mart_equals_a_full_rebuild(spark, scratch):
     for rows in (ROWS[:3], ROWS[3:], ROWS):
         got = incremental.run_incremental(spark, spark.createDataFrame(rows, RAW), contracts, root, period="day")
     assert sorted(map(str, got.collect())) == want
+    # A batch writes the rows of its own customers only.
+    second, = [e["path"] for e in incremental.KeptMart(spark, root).log() if e["batch_id"] == 2 and not e["merged"]]
+    assert {r.lead_id for r in spark.read.parquet(second).collect()} == {3}
     whole = incremental.run_incremental(spark, spark.createDataFrame(ROWS, RAW), contracts, os.path.join(scratch, "whole"))
     assert sorted(map(str, whole.collect())) == want
 
