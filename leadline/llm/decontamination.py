@@ -260,20 +260,21 @@ class ItemIndex:
             yield int(owner[at]), int(item[at]), int(begin[at] - begins[owner[at]])
 
     def possible(self, line: np.ndarray, item: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        """Whether the pieces of each item, taken by themselves, need no more edits than the item may have."""
-        count = self.piece_count[item]
-        probe = np.repeat(np.arange(len(item)), count)
-        piece = np.arange(len(probe)) + np.repeat(self.first_piece[item] - np.cumsum(count) + count, count)
-        margin = np.array([a + self.slack(i) for i, a in enumerate(self.allowed)])[item[probe]]
-        order = np.argsort(margin, kind="stable")
-        edits = np.zeros(len(item))
-        for low in range(0, len(order), LANES):
-            part = order[low:low + LANES]
-            own, widest = piece[part], int(margin[part[-1]])
-            found = least_distances(self.places[own], self.sizes[own], line, begin[probe[part]] + self.offsets[own] - widest,
-                                    int(self.sizes[own].max()) + 2 * widest)
-            edits += np.bincount(probe[part], found, len(item))
-        return edits <= np.array(self.allowed)[item]
+        """Whether the pieces of each item, taken by themselves, need no more edits than the item may have.
+
+        Pieces are tried one after the other; most places need too many edits after the first two.
+        """
+        allowed = np.array(self.allowed)[item]
+        margin = allowed + np.array([self.slack(i) for i in range(len(self.items))])[item]
+        edits, left, number = np.zeros(len(item), np.int64), np.argsort(margin, kind="stable"), 0
+        while len(left := left[(edits[left] <= allowed[left]) & (number < self.piece_count[item[left]])]):
+            for low in range(0, len(left), LANES):
+                part = left[low:low + LANES]
+                own, widest = self.first_piece[item[part]] + number, int(margin[part[-1]])
+                edits[part] += least_distances(self.places[own], self.sizes[own], line, begin[part] + self.offsets[own] - widest,
+                                               int(self.sizes[own].max()) + 2 * widest)
+            number += 1
+        return edits <= allowed
 
     def slack(self, item: int) -> int:
         return max(1, self.allowed[item] // 2)
