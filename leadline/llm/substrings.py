@@ -26,7 +26,7 @@ HASHED_CHARACTERS = 16
 MEAN_CHUNK = 32
 LEAST_CHARACTERS = 100
 #: A run of at least the first number of characters counts if it and its neighbours have the second.
-SHORT_RUN, LONG_PASSAGE = 25, 240
+SHORT_RUN, LONG_PASSAGE = 25, 280
 GEAR = np.random.default_rng(20).integers(0, 1 << 32, 1 << 12, dtype=np.uint32)
 
 

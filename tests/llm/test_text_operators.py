@@ -340,9 +340,10 @@ def test_prefix_counts_answer_budgets(spark):
     for i, text in enumerate(texts):
         assert rows[i].n_tokens == count(text or "") and rows[i].n_bytes == len((text or "").encode())
     for i in (0, 3, 5, 6):
-        some = rows[i].prefixes[:60] + rows[i].prefixes[-3:]
-        assert [p.tokens for p in some] == [count(texts[i][:p.end]) for p in some] and some[-1].end == len(texts[i])
-    assert [p.end for p in rows[0].prefixes] == [4, 17, 22, 29, 34] and rows[0].part == count("Some unbelievably")
+        some = list(zip(*rows[i].prefixes))
+        some = some[:60] + some[-3:]
+        assert [n for _, n in some] == [count(texts[i][:end]) for end, _ in some] and some[-1][0] == len(texts[i])
+    assert rows[0].prefixes.ends == [4, 17, 22, 29, 34] and rows[0].part == count("Some unbelievably")
     assert rows[0].fit == 34 and rows[1].fit == 0
     assert 2040 <= count(texts[5][:rows[5].fit]) <= 2048
 
