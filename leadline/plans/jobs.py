@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline import ATTRIBUTION_WINDOW_DAYS as W
-from leadline.operators import (analyses, approx, attribution, channels, contract_book, customers, history,
-                                identity, intake, journeys, kpis, profiling, propensity, quality, rate_changes, reach,
-                                reports, restatement, spelling, staging)
+from leadline.operators import (analyses, approx, attribution, channels, contract_book, customers, dependencies,
+                                history, identity, intake, journeys, kpis, profiling, projection, propensity, quality,
+                                rate_changes, reach, reports, restatement, sequences, spelling, staging)
 from leadline.plans import daily, onboarding, revisions
 from leadline.plans.settings import read_settings, store_baselines
 from leadline.sources import tables
@@ -141,6 +141,19 @@ def channel_rate_differences(spark: SparkSession, root: str) -> DataFrame:
     return rate_changes.channel_rate_differences(Inputs(spark, root).mart)
 
 
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and dependencies between columns of the staged exports and of the contract history."""
+    i = Inputs(spark, root)
+    parts = [dependencies.column_dependencies(table).select(F.lit(name).alias("table_name"), "*") for name, table in (
+        ("stg_leads", i.leads), ("stg_conversions", i.contracts), (tables.CONTRACT_HISTORY, i.history))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def cross_sell_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The orders in which at least one customer in a hundred asks for and signs product lines."""
+    return sequences.frequent_sequences(sequences.customer_events(Inputs(spark, root).mart))
+
+
 def merge_duplicate_leads(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).merged
 
@@ -179,6 +192,11 @@ def restate_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
     return restatement.monthly_reports(materialize(versions, "mart_versions"), FIRST_REPORT, LAST_REPORT, W)
 
 
+def project_open_months(spark: SparkSession, root: str) -> DataFrame:
+    """Projected conversions of months still open at each month's start, from the first with settled leads."""
+    return projection.project_open_months(Inputs(spark, root).mart, dt.date(2024, 3, 1), LAST_REPORT, W)
+
+
 def monthly_kpi_changes(spark: SparkSession, root: str) -> DataFrame:
     """What every day changed in the monthly figures; a later call goes on from the last day done."""
     i = Inputs(spark, root)
