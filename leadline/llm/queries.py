@@ -25,7 +25,14 @@ LONGEST_SEQUENCE = 2048
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document the classifier chain rejects, with the probability of each category."""
-    return toxicity.toxic_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return toxicity.toxic_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"),
+                                    toxicity.QUALITY_FIRST)
+
+
+def toxic_share_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Share of toxic documents per source and language, to see which sources to leave out."""
+    return toxicity.toxic_share(read_table(spark, root, "documents"), read_table(spark, root, "labels"),
+                                ["source", "lang"], toxicity.QUALITY_FIRST)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -5,14 +5,16 @@ the presence of telling words and word stems, plus the probabilities of all earl
 training, those earlier probabilities come from models that have not seen the document
 (out-of-fold predictions), so a later model learns how far it can trust them.
 
-Only the label ``toxic`` is given by people. The narrower categories before it in the
-chain are weakly labelled: a toxic document belongs to one if it uses a word of its list.
+The categories are columns of people's judgements (0 or 1), listed in the order of the chain;
+the last one decides. A document may lack a judgement of an earlier category; it is then
+left out of that category's model only.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,14 +22,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadline.sources.checkpoints import ScratchTables
+from leadline.sources.checkpoints import ScratchTables, materialize
 
-#: Seed words of the weakly labelled categories.
-SEED_WORDS = {
-    "insult": ("idiot", "moron", "stupid", "loser", "clown", "fool"),
-    "contempt": ("trash", "scum", "worthless", "pathetic", "disgusting", "garbage"),
-}
-CATEGORIES = (*SEED_WORDS, "toxic")
+CATEGORIES = ("toxic",)
+#: The chain for labels that also tell whether a text is of good quality: insults in junk read differently.
+QUALITY_FIRST = ("quality", "toxic")
 MOST_LABELLED = 6_000
 MOST_CANDIDATES = 2_000
 MOST_FEATURES = 200
@@ -107,17 +106,18 @@ class Presence:
 
 
 def fit_chain(texts: list[set[str]], targets: np.ndarray) -> list[Link]:
-    """One model per column of ``targets``, in that order."""
+    """One model per column of ``targets``, in that order; NaN marks missing judgements."""
     presence, fold = Presence(texts), np.arange(len(texts)) % FOLDS
     earlier, chain = np.zeros((len(texts), 0)), []
-    for target in targets.T:
+    for judged in targets.T:
+        known, target = ~np.isnan(judged), np.nan_to_num(judged)
         unseen = np.zeros(len(texts))
         for k in range(FOLDS):
             mine = np.flatnonzero(fold == k)
             if len(mine):
-                part = presence.fit(np.flatnonzero(fold != k), earlier, target)
+                part = presence.fit(np.flatnonzero(known & (fold != k)), earlier, target)
                 unseen[mine] = part.score([texts[i] for i in mine], earlier[mine])
-        chain.append(presence.fit(np.arange(len(texts)), earlier, target))
+        chain.append(presence.fit(np.flatnonzero(known), earlier, target))
         earlier = np.column_stack([earlier, unseen])
     return chain
 
@@ -130,11 +130,11 @@ def predict_chain(chain: list[Link], texts: list[set[str]]) -> np.ndarray:
     return found
 
 
-def candidate_features(rows: DataFrame) -> list[str]:
+def candidate_features(rows: DataFrame, categories: Sequence[str]) -> list[str]:
     """The features of the labelled ``rows`` that tell most about any category, by chi-square."""
-    counts = {c: F.count_if(c).cast("double") for c in CATEGORIES}
+    counts = {c: F.count_if(F.col(c) == 1).cast("double") for c in categories}
     totals = rows.agg(F.count(F.lit(1)).alias("all"), *[n.alias(c) for c, n in counts.items()]).first()
-    seen = (rows.select(F.explode("features").alias("feature"), *CATEGORIES).groupBy("feature")
+    seen = (rows.select(F.explode("features").alias("feature"), *categories).groupBy("feature")
             .agg(F.count(F.lit(1)).alias("n"), *[n.alias(c) for c, n in counts.items()]).where("n >= 3"))
 
     def chi_square(c: str) -> Column:
@@ -142,42 +142,47 @@ def candidate_features(rows: DataFrame) -> list[str]:
         expected = F.col("n") * share + 1e-9
         return F.pow(F.greatest(F.abs(F.col(c) - expected) - 0.5, F.lit(0.0)), 2) / (expected * max(1 - share, 1e-9))
 
-    best = seen.select("feature", F.greatest(*[chi_square(c) for c in CATEGORIES]).alias("chi"))
+    best = seen.select("feature", F.greatest(*[F.lit(0.0), *[chi_square(c) for c in categories]]).alias("chi"))
     return [r["feature"] for r in best.where(F.col("chi") >= LEAST_CHI_SQUARE)
             .orderBy(F.desc("chi"), "feature").limit(MOST_CANDIDATES).collect()]
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED, id_col: str = "doc_id",
-          text_col: str = "text") -> list[Link]:
+def judgements(labels: DataFrame, categories: Sequence[str], id_col: str) -> DataFrame:
+    """(labelled_id, categories): one row per document judged in the last category, NULL for missing earlier judgements."""
+    return (labels.where(F.col(categories[-1]).isin(0, 1) & F.col(id_col).isNotNull())
+            .groupBy(F.col(id_col).alias("labelled_id"))
+            .agg(*[F.max(F.when(F.col(c).isin(0, 1), F.col(c))).cast("double").alias(c) for c in categories]))
+
+
+def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGORIES, most: int = MOST_LABELLED,
+          id_col: str = "doc_id", text_col: str = "text") -> list[Link]:
     """Trains on at most ``most`` labelled documents, picked by a hash of their id.
 
-    Rows without id, text or label are not used. Without any usable row the chain is empty.
-    The driver only gets the features that tell something about a category.
+    Rows without id, text or a judgement of the last category are not used. Without any usable
+    row the chain is empty. The driver only gets the features that tell something about a category.
     """
-    picked = (labels.where(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull())
-              .groupBy(F.col(id_col).alias("labelled_id")).agg(F.max("toxic").alias("toxic_label"))
+    picked = (judgements(labels, categories, id_col)
               .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most))
 
     @F.pandas_udf("array<string>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([sorted(features_of(t)) for t in texts])
 
-    tables, toxic = ScratchTables(docs.sparkSession, "toxicity"), F.col("toxic_label") == 1
-    seeded = [(toxic & F.arrays_overlap("features", F.lit(list(words)))).alias(c) for c, words in SEED_WORDS.items()]
+    tables = ScratchTables(docs.sparkSession, "toxicity")
     rows = tables.write(docs.select(F.col(id_col).alias("labelled_id"), F.col(text_col).alias("labelled_text"))
                         .where("labelled_text is not null").join(F.broadcast(picked), "labelled_id")
-                        .select("labelled_id", "toxic_label", features("labelled_text").alias("features"))
-                        .select("labelled_id", "features", *seeded, toxic.alias(CATEGORIES[-1])), "labelled")
-    telling = F.lit(candidate_features(rows)).cast("array<string>")
-    found = rows.select("labelled_id", F.array_intersect("features", telling).alias("features"), *CATEGORIES).toPandas()
+                        .select("labelled_id", features("labelled_text").alias("features"), *categories), "labelled")
+    telling = F.lit(candidate_features(rows, categories)).cast("array<string>")
+    found = rows.select("labelled_id", F.array_intersect("features", telling).alias("features"), *categories).toPandas()
     tables.drop(rows)
     if found.empty:
         return []
     found = found.sort_values("labelled_id", kind="stable")
-    return fit_chain([set(w) for w in found["features"]], found[list(CATEGORIES)].to_numpy(int))
+    return fit_chain([set(w) for w in found["features"]], found[list(categories)].to_numpy(float))
 
 
-def score_documents(docs: DataFrame, chain: list[Link], text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, chain: list[Link], categories: Sequence[str] = CATEGORIES,
+                    text_col: str = "text") -> DataFrame:
     """``docs`` with a struct column ``toxicity`` of one probability per category.
 
     Null and empty texts have no words and get the probabilities of an empty text. With an
@@ -185,24 +190,52 @@ def score_documents(docs: DataFrame, chain: list[Link], text_col: str = "text")
     """
     known = frozenset(f for link in chain for f in link.features)
 
-    @F.pandas_udf(", ".join(f"{c} double" for c in CATEGORIES))
+    @F.pandas_udf(", ".join(f"{c} double" for c in categories))
     def probabilities(texts: pd.Series) -> pd.DataFrame:
-        found = predict_chain(chain, [features_of(t) & known for t in texts]) if chain else np.zeros((len(texts), len(CATEGORIES)))
-        return pd.DataFrame(found, columns=list(CATEGORIES))
+        found = predict_chain(chain, [features_of(t) & known for t in texts]) if chain else np.zeros((len(texts), len(categories)))
+        return pd.DataFrame(found, columns=list(categories))
 
     return docs.withColumn("toxicity", probabilities(text_col))
 
 
-def toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """(id, one probability per category) of each document whose last category reaches ``threshold``."""
-    scored = score_documents(docs.select(id_col, text_col), train(docs, labels, id_col=id_col, text_col=text_col), text_col)
-    return scored.where(F.col("toxicity")[CATEGORIES[-1]] >= threshold).select(id_col, "toxicity.*")
+def toxic_documents(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGORIES, threshold: float = 0.5,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, one probability per category) of each document whose last category reaches ``threshold``.
+
+    A null text is judged like an empty one. Without labels nothing is toxic.
+    """
+    chain = train(docs, labels, categories, id_col=id_col, text_col=text_col)
+    scored = score_documents(docs.select(id_col, text_col), chain, categories, text_col)
+    return scored.where(F.col("toxicity")[categories[-1]] >= threshold).select(id_col, "toxicity.*")
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, id_col: str = "doc_id",
-               text_col: str = "text") -> DataFrame:
-    """``docs`` without its toxic documents; all columns of the others stay."""
+def drop_toxic(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGORIES, threshold: float = 0.5,
+               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without its toxic documents; all columns of the others stay, null texts included."""
     scored = score_documents(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")),
-                             train(docs, labels, id_col=id_col, text_col=text_col))
-    return scored.where(F.col("toxicity")[CATEGORIES[-1]] < threshold).select("row.*")
+                             train(docs, labels, categories, id_col=id_col, text_col=text_col), categories)
+    return scored.where(F.col("toxicity")[categories[-1]] < threshold).select("row.*")
+
+
+def toxic_share(docs: DataFrame, labels: DataFrame, groups: Sequence[str], categories: Sequence[str] = CATEGORIES,
+                threshold: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(groups, documents, labelled, labelled_toxic, toxic, toxic_share) per group of documents.
+
+    People's judgement of the last category stands; all other documents are scored by the chain, and
+    null and blank texts are not toxic. NULL is a group of its own. If people found only
+    toxic or only harmless documents, nothing can be learned: ``toxic`` and ``toxic_share`` are NULL.
+    """
+    verdict = F.col("judged") == 1
+    judged = judgements(labels, categories, id_col).select("labelled_id", F.col(categories[-1]).alias("judged"))
+    open_text = F.when(F.col("judged").isNull() & F.col("body").rlike(r"\S"), F.col("body"))
+    rows = (docs.select(F.struct(*groups).alias("group"), F.col(id_col).alias("id"), F.col(text_col).alias("body"))
+            .join(judged, F.col("id") == F.col("labelled_id"), "left").select("group", "judged", open_text.alias("text")))
+    scored = score_documents(rows, train(docs, labels, categories, id_col=id_col, text_col=text_col), categories)
+    learned = F.col("text").isNotNull() & (F.col("toxicity")[categories[-1]] >= threshold)
+    counted = materialize(scored.groupBy("group").agg(
+        F.count(F.lit(1)).alias("documents"), F.count("judged").alias("labelled"), F.count_if(verdict).alias("labelled_toxic"),
+        F.count_if(F.coalesce(verdict, learned)).alias("toxic")), "toxic_share")
+    people = counted.agg(F.sum("labelled").alias("labelled"), F.sum("labelled_toxic").alias("toxic")).first()
+    toxic = F.when(F.lit(0 < (people["toxic"] or 0) < (people["labelled"] or 0)), F.col("toxic"))
+    return counted.select("group.*", "documents", "labelled", "labelled_toxic", toxic.alias("toxic"),
+                          (toxic / F.col("documents")).alias("toxic_share"))

@@ -162,6 +162,43 @@ def test_toxicity_without_labels_rejects_nothing(spark):
     assert toxicity.toxic_documents(docs, none).count() == 0 and toxicity.drop_toxic(docs, none).count() == 2
 
 
+def test_later_categories_use_earlier_ones():
+    """Only junk is toxic here, and no word tells so by itself but those of junk."""
+    rng = random.Random(8)
+    texts = [{rng.choice(["spam", "fine"]), *rng.choices(string.ascii_lowercase, k=5)} for _ in range(600)]
+    junk = np.array(["spam" in t for t in texts], float)
+    judged = np.where(np.arange(600) % 4 == 0, np.nan, junk)
+    chain = toxicity.fit_chain(texts, np.column_stack([judged, junk]))
+    assert chain[1].weights[len(chain[1].features)] > 0.5
+    found = toxicity.predict_chain(chain, texts)
+    assert ((found > 0.5) == junk[:, None].astype(bool)).all()
+
+
+def test_toxic_share_counts_people_and_model(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(500):
+        toxic = rng.random() < 0.3
+        words = [passage(rng.randrange(200), 1) for _ in range(20)] + ["scum"] * toxic
+        rows.append((i, " ".join(words), rng.choice(["web", None]), rng.choice(["de", "en"]), int(toxic)))
+    rows += [(500, None, "odd", "de", 0), (501, " \n", "odd", "de", 0), (502, "quite harmless", "odd", "de", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, truth int")
+    people = [(r[0], r[0] % 2, r[4]) for r in rows if r[0] < 300 or r[0] == 502]
+    labels = spark.createDataFrame(people + [(300, 1, None), (9999, 1, 1)], "doc_id long, quality int, toxic int")
+
+    def shares(labels):
+        return {(r.source, r.lang): tuple(r)[2:] for r in toxicity.toxic_share(docs, labels, ["source", "lang"], ("quality", "toxic")).collect()}
+
+    expected = {}
+    for key in {r[2:4] for r in rows}:
+        mine = [r for r in rows if r[2:4] == key]
+        judged = [r for r in mine if r[0] < 300 or r[0] == 502]
+        toxic = sum(r[4] for r in mine)
+        expected[key] = (len(mine), len(judged), sum(r[4] for r in judged), toxic, toxic / len(mine))
+    assert shares(labels) == expected
+    assert {v[3:] for v in shares(labels.where("toxic = 0")).values()} == {(None, None)}
+
+
 # Languages ----------------------------------------------------------------------------
 def test_language_gradients_match_differences():
     rng = np.random.default_rng(1)
