@@ -19,14 +19,17 @@ from leadline.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return toxicity.drop_toxic(docs, read_table(spark, sf_dir, "labels"))
+    """Documents with a null text stay."""
+    return toxicity.drop_toxic(docs, read_table(spark, sf_dir, "labels"), toxicity.QUALITY_FIRST)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of documents without words, null texts included, one stays."""
     return simhash.keep_one_per_group(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with a null text stay."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -36,6 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """A null text is packed as an empty one."""
     return packing.number_sequences(packing.pack_documents(docs, default_tokenizer("byte_bpe_50k.json")))
 
 
