@@ -34,6 +34,13 @@ def test_slips_equal_comparing_all_pairs(spark):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_remainders_are_different_numbers(spark):
+    rows = spelling.remainders(spark.createDataFrame([(1, "anna@x"), (2, "")], "id long, email string"))
+    assert dict(rows.dtypes) == {"id": "bigint", "rest": "bigint"}
+    got = [tuple(r) for r in rows.collect()]
+    assert len(got) == len(set(got)) and sorted(i for i, _ in got) == [1] * 6 + [2]
+
+
 def test_misspelled_emails_count_rows(spark):
     leads = spark.createDataFrame([("anna1@x",), ("anna1@x",), ("anna2@x",), ("bob@x",), (None,)], "email string")
     contracts = spark.createDataFrame([("bbo@x",), ("anna1@x",)], "email string")
