@@ -100,7 +100,8 @@ def category_counts(raw_leads: DataFrame, raw_contracts: DataFrame,
                  .agg(F.approx_count_distinct("value", 0.05).alias("estimate")))
     candidates = estimates.where(F.col("estimate") <= 2 * max_categories + 5).select(
         "table_name", "column_name")
-    counts = (cells.join(candidates, ["table_name", "column_name"], "left_semi")
+    # One row per column at most; any other join would send all cells of a column to one task.
+    counts = (cells.join(F.broadcast(candidates), ["table_name", "column_name"], "left_semi")
               .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
     per_column = Window.partitionBy("table_name", "column_name")
     distinct_values = F.count("value").over(per_column)
