@@ -1,31 +1,34 @@
 """The lead mart as it was known at past runs, and what changed from run to run.
 
 A run at time T knows the lead rows loaded up to T and the contract versions in force at
-T. Building the mart anew for every run would repeat almost all of its work, since a run
-changes few customers. So customers are evaluated only at the runs that bring something
-new for them, and a result holds until the customer's next such run:
-
-* Customers that can influence each other (a contract may name a lead of another address)
-  form one group: connected components over the few differing addresses.
-* ``mart_versions`` evaluates every group at its own runs, all of them in one plan. Groups
-  and runs are kept apart by making them part of the keys that attribution compares.
-* Every row has the run it appears at and the run it is replaced at. Adding its figures at
-  the first and taking them back at the second gives the change per run (``kpi_changes``).
-
-An address that gets rows every day is evaluated for every day, so it costs its rows times
-the days of the range. Later runs continue from the last one (``after``) and then
-evaluate only what is new since.
+T. Building the mart anew for every run would repeat almost all of its work. So every step of
+attribution is done once, on rows that carry the runs between which they hold:
+
+* A merged lead holds until a further copy of it becomes known, a contract until its version
+  is replaced. A contract and the lead it names meet while both hold.
+* For each address, product line and day of leads, the next contract is a function of time
+  that changes only when a contract of the days behind it does. All leads of a day share it,
+  so an address that gets rows every day costs no more than its rows.
+* ``mart_versions`` returns every mart row with the run it appears at and the run it is
+  replaced at. Adding its figures at the first and taking them back at the second gives the
+  change per run (``kpi_changes``).
+
+Later runs continue from the last one (``after``) and then evaluate only customers with
+something new since. Customers that can influence each other (a contract may name a lead of
+another address) form one group: connected components over the few differing addresses.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline import ATTRIBUTION_WINDOW_DAYS
 from leadline.operators import attribution, staging
+from leadline.operators.bands import band_join
 from leadline.operators.components import connected_components
 from leadline.operators.kpis import MONEY_SUM
 from leadline.sources.checkpoints import materialize
@@ -69,6 +72,103 @@ def _with_groups(leads: DataFrame, versions: DataFrame) -> tuple[DataFrame, Data
     return grouped(leads), grouped(versions)
 
 
+def _new_since(leads: DataFrame, versions: DataFrame, after: dt.date, until: dt.date | None,
+               due_after_days: int | None) -> tuple[DataFrame, DataFrame]:
+    """The rows of all customers with an event after one run and up to another."""
+    leads, versions = (materialize(t, n) for t, n in zip(_with_groups(leads, versions), ("grouped_leads", "grouped_versions")))
+    events = leads.select("g", F.col("known").alias("run"))
+    for c in ("known", "gone"):
+        events = events.unionByName(versions.select("g", F.col(c).alias("run")))
+    if due_after_days is not None:
+        due = F.greatest("known", F.date_add("created_at", due_after_days + 1))
+        events = events.unionByName(leads.where("created_at is not null").select("g", due.alias("run")))
+    in_range = (F.col("run") > F.lit(after)) & (F.lit(True) if until is None else F.col("run") <= F.lit(until))
+    groups = materialize(events.where(in_range).select("g").distinct(), "new_groups")
+    return leads.join(groups, "g", "left_semi").drop("g"), versions.join(groups, "g", "left_semi").drop("g")
+
+
+def _holds(span: Column, run: Column) -> Column:
+    return (span["run_from"] <= run) & (span["run_to"].isNull() | (span["run_to"] > run))
+
+
+def _over_time(rows: DataFrame, keys: list[str], value: Column, pick: Callable[[Column], Column]) -> DataFrame:
+    """(keys, spans): what ``pick`` takes from the values that hold, and from when to when.
+
+    Each span has ``run_from``, ``run_to`` and the picked value ``v``; times without a value have none.
+    """
+    held = rows.groupBy(*keys).agg(F.collect_set(F.struct("run_from", "run_to", value.alias("v"))).alias("held"))
+    ends = F.array_sort(F.array_distinct(F.filter(F.flatten(F.transform(
+        "held", lambda h: F.array(h["run_from"], h["run_to"]))), lambda run: run.isNotNull())))
+    steps = held.select(*keys, F.transform(ends, lambda run: F.struct(run.alias("run"), pick(F.transform(
+        F.filter("held", lambda h: _holds(h, run)), lambda h: h["v"])).alias("v"))).alias("steps"))
+    changed = steps.select(*keys, F.filter("steps", lambda s, i: (i == 0) | ~s["v"].eqNullSafe(
+        F.get("steps", i - 1)["v"])).alias("steps"))
+    spans = F.transform("steps", lambda s, i: F.struct(
+        s["run"].alias("run_from"), F.get("steps", i + 1)["run"].alias("run_to"), s["v"].alias("v")))
+    return changed.select(*keys, F.filter(spans, lambda s: s["v"].isNotNull()).alias("spans"))
+
+
+def _gaps(spans: str) -> Column:
+    """The parts of a row's time, as (run_from, run_to), in which none of its ``spans`` holds."""
+    whole = F.array(F.struct("run_from", "run_to"))
+    starts = F.array_distinct(F.concat(F.array("run_from"), F.transform(spans, lambda s: s["run_to"])))
+    free = F.filter(starts, lambda t: (t >= F.col("run_from")) & (F.col("run_to").isNull() | (t < F.col("run_to")))
+                    & ~F.exists(spans, lambda s: _holds(s, t)))
+    ends = F.concat(F.array("run_to"), F.transform(spans, lambda s: s["run_from"]))
+    return F.when(F.col(spans).isNull(), whole).otherwise(F.transform(free, lambda t: F.struct(
+        t.alias("run_from"), F.array_min(F.filter(ends, lambda e: e > t)).alias("run_to"))))
+
+
+def _while_both_hold(rows: DataFrame, span: str) -> DataFrame:
+    """Cuts each row's time to that of its column ``span``; rows that never meet it are dropped."""
+    return rows.withColumns({"run_from": F.greatest("run_from", f"{span}.run_from"), "run_to": F.least("run_to", f"{span}.run_to")}).where(
+        "run_to is null or run_from < run_to")
+
+
+def _merged_over_time(leads: DataFrame) -> DataFrame:
+    """``merge_duplicate_leads`` for every run at which a copy of a lead becomes known."""
+    texts = ["vertical", "source", "region"]
+    known = (leads.repartition("lead_id").groupBy("lead_id", "known")
+             .agg(F.max("email").alias("email"), F.min("created_at").alias("lead_date"),
+                  *[f(c).alias(f"{c}_{n}") for c in texts for n, f in (("min", F.min), ("max", F.max))]))
+    by_run = Window.partitionBy("lead_id").orderBy("known")
+    so_far = by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def agreed(c: str) -> Column:
+        low, high = F.min(f"{c}_min").over(so_far), F.max(f"{c}_max").over(so_far)
+        return F.coalesce(F.when(low == high, low), F.lit(staging.UNKNOWN)).alias(c)
+
+    return known.select("lead_id", F.max("email").over(so_far).alias("email"), F.min("lead_date").over(so_far).alias("lead_date"),
+                        *[agreed(c) for c in texts], F.col("known").alias("run_from"), F.lead("known").over(by_run).alias("run_to"))
+
+
+def _next_contracts(free: DataFrame, linked: DataFrame, window_days: int) -> DataFrame:
+    """(email, vertical, lead_date, spans): the contract that leads of a day are credited to, over time."""
+    usable = "vertical != 'unknown' and email is not null and {} is not null"
+    contract = F.struct("conversion_id", "lead_id", "premium", "contract_status")
+    days = _over_time(linked.withColumn("email", F.col("contract_email")).where(usable.format("signed_date")),
+                      ["email", "vertical", "signed_date"], contract, F.array_min)
+    lead_days = free.where(usable.format("lead_date")).select("email", "vertical", "lead_date").distinct()
+    pairs = band_join(days, lead_days, ["email", "vertical"], "signed_date", "lead_date", -window_days, 0)
+    dated = pairs.select("email", "vertical", F.col("r_lead_date").alias("lead_date"),
+                         F.col("l_signed_date").alias("signed_date"), F.explode("l_spans").alias("s"))
+    return _over_time(dated.select("*", "s.*"), ["email", "vertical", "lead_date"], F.struct("signed_date", "v.*"), F.array_min)
+
+
+def _with_touch_flags(touches: DataFrame) -> DataFrame:
+    """Adds ``is_first_touch`` and ``is_last_touch``; a touch is divided where the ends of its contract change."""
+    ends = touches.groupBy("conversion_id", "run_from", "run_to").agg(
+        F.min(attribution.first_key("lead_date", "lead_id")).alias("first"),
+        F.max(attribution.last_key("lead_date", "lead_id")).alias("last"))
+    over_time = _over_time(ends, ["conversion_id"], F.struct("first", "last"), lambda held: F.when(F.size(held) > 0, F.struct(
+        F.array_min(F.transform(held, lambda v: v["first"]))["i"].alias("first"),
+        F.array_max(F.transform(held, lambda v: v["last"]))["i"].alias("last"))))
+    joined = touches.join(over_time.select("conversion_id", F.explode("spans").alias("ends")), "conversion_id")
+    return _while_both_hold(joined, "ends").withColumns({
+        "is_first_touch": F.col("lead_id") == F.col("ends.v.first"),
+        "is_last_touch": F.col("lead_id") == F.col("ends.v.last")}).drop("ends")
+
+
 def mart_versions(raw_leads: DataFrame, history: DataFrame, run_of=daily_run, after: dt.date | None = None,
                   until: dt.date | None = None, window_days: int = ATTRIBUTION_WINDOW_DAYS,
                   due_after_days: int | None = None) -> DataFrame:
@@ -81,39 +181,43 @@ def mart_versions(raw_leads: DataFrame, history: DataFrame, run_of=daily_run, af
     """
     leads = staging.stage_leads(raw_leads, None, run_of(F.col("_loaded_at")).alias("known"))
     versions = history.withColumns({"known": run_of(F.col("valid_from")), "gone": run_of(F.col("valid_to"))})
-    leads, versions = (materialize(t, n) for t, n in zip(_with_groups(leads, versions), ("grouped_leads", "grouped_versions")))
-
-    events = leads.select("g", F.col("known").alias("run"))
-    for c in ("known", "gone"):
-        events = events.unionByName(versions.select("g", F.col(c).alias("run")))
-    if due_after_days is not None:
-        due = F.greatest("known", F.date_add("created_at", due_after_days + 1))
-        events = events.unionByName(leads.where("created_at is not null").select("g", due.alias("run")))
-    events = events.where(F.col("run").isNotNull() & (F.lit(True) if until is None else F.col("run") <= F.lit(until)))
     if after is not None:
-        events = events.where(F.col("run") > F.lit(after))
-        events = events.unionByName(events.select("g", F.lit(after).alias("run")))
-    points = materialize(events.distinct().withColumn(
-        "next", F.lead("run").over(Window.partitionBy("g").orderBy("run"))), "evaluated_runs")
-
-    def at_runs(rows: DataFrame, holds: Column) -> DataFrame:
-        """The rows known at each run of their group, with group and run in every key."""
-        at = F.struct("g", "run", "next")
-        joined = rows.join(points, "g").where(holds).withColumn("at", at)
-        keyed = {c: F.when(F.col(c).isNotNull(), F.struct("at", F.col(c).alias("id")))
-                 for c in ("lead_id", "conversion_id") if c in rows.columns}
-        return joined.withColumns({**keyed, "email": F.concat("run", F.lit(" "), "g", F.lit(" "), "email")})
-
-    known_leads = at_runs(leads, F.col("known") <= F.col("run"))
-    in_force = at_runs(versions, (F.col("known") <= F.col("run")) & (F.col("gone").isNull() | (F.col("gone") > F.col("run"))))
-    latest = (in_force.groupBy("conversion_id")
-              .agg(F.max_by(F.struct("lead_id", "email", "premium", "signed_date", "status"), "valid_from").alias("v"))
-              .select("conversion_id", "v.*"))
-    mart = attribution.attribute(staging.merge_duplicate_leads(known_leads), latest, window_days)
-    return mart.withColumns({
-        "run_from": F.col("lead_id.at.run"), "run_to": F.col("lead_id.at.next"),
-        "email": F.regexp_replace("email", r"^\S+ \S+ ", ""),
-        "lead_id": F.col("lead_id.id"), "conversion_id": F.col("conversion_id.id")})
+        leads, versions = _new_since(leads, versions, after, until, due_after_days)
+    in_time = F.col("known").isNotNull() & (F.lit(True) if until is None else F.col("known") <= F.lit(until))
+    gone = F.col("gone") if until is None else F.when(F.col("gone") <= F.lit(until), F.col("gone"))
+
+    in_force = _over_time(
+        versions.where(in_time & (F.col("gone").isNull() | (F.col("gone") > F.col("known"))))
+        .withColumns({"run_from": F.col("known"), "run_to": gone}), ["conversion_id"],
+        F.struct("valid_from", "lead_id", "email", "premium", "signed_date", "status"), F.array_max)
+    naming = (in_force.select("conversion_id", F.explode("spans").alias("s")).where("s.v.lead_id is not null")
+              .groupBy(F.col("s.v.lead_id").alias("lead_id"))
+              .agg(F.collect_list(F.struct("s.run_from", "s.run_to", "conversion_id", F.col("s.v.email").alias("contract_email"),
+                                           "s.v.signed_date", F.col("s.v.status").alias("contract_status"), "s.v.premium")).alias("named_by")))
+    merged = materialize(_merged_over_time(leads.where(in_time)).join(naming, "lead_id", "left"), "merged_versions")
+    lead = ["lead_id", "lead_date", "vertical", "source", "region", "email"]
+    contract = ["conversion_id", "signed_date", "contract_status", "premium"]
+
+    linked = materialize(_while_both_hold(merged.withColumn("by", F.explode("named_by")), "by").select(
+        *lead, "run_from", "run_to", *[f"by.{c}" for c in contract], "by.contract_email"), "linked_versions")
+    free = merged.select(*lead, F.explode(_gaps("named_by")).alias("gap")).select(*lead, "gap.*")
+    # One pass gives both the times with a contract and those without one.
+    credited = free.join(_next_contracts(free, linked, window_days), ["email", "vertical", "lead_date"], "left")
+    no_contract = F.lit(None).cast(credited.schema["spans"].dataType.elementType["v"].dataType)
+    parts = F.concat(F.coalesce("spans", F.array()), F.transform(_gaps("spans"), lambda g: F.struct(
+        g["run_from"].alias("run_from"), g["run_to"].alias("run_to"), no_contract.alias("v"))))
+    credited = materialize(_while_both_hold(credited.select(*lead, "run_from", "run_to", F.explode(parts).alias("part")), "part").select(
+        *lead, "run_from", "run_to", *[f"part.v.{c}" for c in contract]), "credited_versions")
+
+    touches = _with_touch_flags(linked.drop("contract_email").unionByName(credited.where("conversion_id is not null")))
+    mart = touches.unionByName(credited.where("conversion_id is null").withColumns(
+        {"is_first_touch": F.lit(False), "is_last_touch": F.lit(False)})).withColumns({
+            "lead_month": F.trunc("lead_date", "month"), "is_converted": F.col("conversion_id").isNotNull(),
+            "days_to_sign": F.datediff("signed_date", "lead_date").cast("long")})
+    if after is not None:
+        mart = mart.where(F.col("run_to").isNull() | (F.col("run_to") > F.lit(after))).withColumn(
+            "run_from", F.greatest("run_from", F.lit(after)))
+    return mart.select(*attribution.MART_COLUMNS, "run_from", "run_to")
 
 
 def signed_changes(versions: DataFrame, keys: list[str], figures: dict[str, Column],

@@ -111,6 +111,15 @@ def test_alerts_equal_a_daily_look(tables):
     assert got == expected
 
 
+def test_an_address_with_rows_every_day_costs_no_more_than_its_rows(spark):
+    days = [START + dt.timedelta(d) for d in range(60)]
+    leads = [(str(i), "hub@x.de", "auto", "google", str(day.date()), None, day) for i, day in enumerate(days)]
+    history = [(900, 30, "hub@x.de", Decimal(5), days[30].date(), "active", days[31], None)]
+    versions = restatement.mart_versions(spark.createDataFrame(leads, LEADS), spark.createDataFrame(history, HISTORY)).collect()
+    assert sum(r.run_to is None for r in versions) == 60 and sum(r.is_last_touch for r in versions) == 1
+    assert len(versions) <= 2 * len(leads)
+
+
 def test_empty_tables(spark):
     raw, history = spark.createDataFrame([], LEADS), spark.createDataFrame([], HISTORY)
     versions = restatement.mart_versions(raw, history)
