@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,15 +55,20 @@ def _node(email: str, kind: str, key: str) -> Column:
     return F.coalesce(F.col(email), F.concat(F.lit(f"{kind} "), F.col(key).cast("string")))
 
 
-def _with_groups(leads: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Adds ``g``, equal for all leads and contracts that can influence each other."""
+def with_groups(leads: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Adds ``g``, equal for all leads and contracts that can influence each other.
+
+    ``versions`` are contracts, of which an id may have several rows.
+    """
     leads = leads.withColumn("node", _node("email", "lead", "lead_id"))
     versions = versions.withColumn("node", _node("email", "contract", "conversion_id"))
-    keys = (leads.select(F.concat(F.lit("l"), "lead_id").alias("key"), "node")
-            .unionByName(versions.select(F.concat(F.lit("l"), "lead_id").alias("key"), "node").where("key is not null"))
-            .unionByName(versions.select(F.concat(F.lit("c"), "conversion_id").alias("key"), "node")))
-    shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a != z")
-    links = keys.join(shared.select("key", "a"), "key").select("a", F.col("node").alias("b")).distinct()
+    keys = reduce(DataFrame.unionByName, [rows.select(F.lit(c).alias("kind"), F.col(c).alias("id"), "node") for rows, c in (
+        (leads, "lead_id"), (versions, "lead_id"), (versions, "conversion_id"))]).where("id is not null")
+    # Nodes are compared by hash first, since numbers are aggregated without sorting; few keys have several.
+    h = F.xxhash64("node")
+    shared = keys.groupBy("kind", "id").agg(F.min(h).alias("low"), F.max(h).alias("high")).where("low != high")
+    lowest = F.min("node").over(Window.partitionBy("kind", "id"))
+    links = keys.join(shared.select("kind", "id"), ["kind", "id"]).select(lowest.alias("a"), F.col("node").alias("b")).distinct()
     groups = materialize(connected_components(links), "customer_groups").select(F.col("v").alias("node"), "label")
 
     def grouped(rows: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def _with_groups(leads: DataFrame, versions: DataFrame) -> tuple[DataFrame, Data
 def _new_since(leads: DataFrame, versions: DataFrame, after: dt.date, until: dt.date | None,
                due_after_days: int | None) -> tuple[DataFrame, DataFrame]:
     """The rows of all customers with an event after one run and up to another."""
-    leads, versions = (materialize(t, n) for t, n in zip(_with_groups(leads, versions), ("grouped_leads", "grouped_versions")))
+    leads, versions = (materialize(t, n) for t, n in zip(with_groups(leads, versions), ("grouped_leads", "grouped_versions")))
     events = leads.select("g", F.col("known").alias("run"))
     for c in ("known", "gone"):
         events = events.unionByName(versions.select("g", F.col(c).alias("run")))

@@ -2,16 +2,10 @@
 
 A new lead row can change its lead's merged attributes, the touches and first/last
 flags of contracts of the same e-mail, and the rows of every lead those contracts
-touch. Per batch the affected part is closed over these links:
-
-* R: lead ids of the batch, plus every lead whose e-mail is in E, plus every lead a
-  contract in C names;
-* C: contracts whose e-mail is in E or that name a lead in R;
-* E: e-mails of leads in R (before and after the batch) and of contracts in C.
-
-The sets grow until nothing changes (a few small joins per round). Attribution run on
-R and C alone then gives exactly the full mart's rows for R, and no row outside R
-changes.
+touch. So customers that share a lead id or a contract form one group. Groups are found
+once per call, over all rows kept and new, and each batch then takes the leads loaded so
+far and the contracts of the groups R that it brings rows for. Attribution run on these
+alone gives exactly the full mart's rows for R, and no row outside R changes.
 
 A batch writes only the rows of R, to a folder of its own, and one log entry makes them
 count. Every affected lead has at least one row there, so the rows of its latest batch are
@@ -32,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from leadline import ATTRIBUTION_WINDOW_DAYS
-from leadline.operators import attribution, staging
+from leadline.operators import attribution, restatement, staging
 from leadline.sources.checkpoints import materialize
 
 MERGE_EVERY = 16
@@ -87,45 +81,28 @@ class KeptMart:
          .coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_log")))
 
 
-def affected_sets(staged_all: DataFrame, contracts: DataFrame, batch_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Closed sets (lead ids R, e-mails E) touched by a batch of lead ids.
+def grouped_rows(kept: KeptMart, number: int, done: int | None, new: DataFrame,
+                 contracts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Staged leads, kept and new, with their load time ``loaded``, and contracts, both with their group ``g``."""
+    leads = staging.stage_leads(new, None, F.unix_micros("_loaded_at").alias("loaded"))
+    if number:
+        # A batch that was stopped half-way may have left staged rows; they come again as new ones.
+        before = kept.staged().where(F.col("batch_id") < number).drop("batch_id")
+        leads = leads.unionByName(before.withColumn("loaded", F.lit(done).cast("long")))
+    leads, contracts = restatement.with_groups(leads.where("lead_id is not null and loaded is not null"), contracts)
+    return materialize(leads, "grouped_leads"), materialize(contracts, "grouped_contracts")
+
+
+def apply_batch(kept: KeptMart, batch_id: int, known: DataFrame, batch: DataFrame, contracts: DataFrame,
+                last_loaded: int, window_days: int = ATTRIBUTION_WINDOW_DAYS) -> None:
+    """Keeps one batch of staged lead rows and writes the new rows of affected customers.
 
-    Each round's sets are written to the shared checkpoint folder, so the plan of the
-    next round starts from files instead of growing with the rounds.
+    ``known`` are all lead rows loaded so far, those of the batch included.
     """
-    lead_emails = staged_all.select("lead_id", "email").where(F.col("email").isNotNull())
-    links = contracts.select("lead_id", "email")
-    ids = materialize(batch_ids.distinct(), "affected_ids")
-    emails = lead_emails.join(ids, "lead_id", "left_semi").select("email")
-    emails = materialize(emails.distinct(), "affected_emails")
-    size = (ids.count(), emails.count())
-    while True:
-        deals = (links.join(emails, "email", "left_semi")
-                 .unionByName(links.join(ids, "lead_id", "left_semi")))
-        new_ids = (ids.unionByName(lead_emails.join(emails, "email", "left_semi").select("lead_id"))
-                   .unionByName(deals.where(F.col("lead_id").isNotNull()).select("lead_id")).distinct())
-        new_ids = materialize(new_ids, "affected_ids")
-        new_emails = (emails.unionByName(lead_emails.join(new_ids, "lead_id", "left_semi").select("email"))
-                      .unionByName(deals.where(F.col("email").isNotNull()).select("email")).distinct())
-        new_emails = materialize(new_emails, "affected_emails")
-        new_size = (new_ids.count(), new_emails.count())
-        ids, emails = new_ids, new_emails
-        if new_size == size:
-            return ids, emails
-        size = new_size
-
-
-def apply_batch(kept: KeptMart, batch_id: int, raw_batch: DataFrame, contracts: DataFrame,
-                window_days: int = ATTRIBUTION_WINDOW_DAYS) -> None:
-    """Stages one batch of raw lead rows and writes the new rows of affected customers."""
-    last_loaded = raw_batch.agg(F.max(F.unix_micros("_loaded_at"))).first()[0]
-    kept.append_staged(batch_id, staging.stage_leads(raw_batch))
-    staged = kept.staged()
-    ids, emails = affected_sets(staged, contracts, staged.where(F.col("batch_id") == batch_id).select("lead_id"))
-    merged = staging.merge_duplicate_leads(staged.join(ids, "lead_id", "left_semi"))
-    deals = (contracts.join(emails, "email", "left_semi")
-             .unionByName(contracts.join(ids, "lead_id", "left_semi")).distinct())
-    fresh = attribution.attribute(merged, deals, window_days)
+    kept.append_staged(batch_id, batch.select(*staging.STAGED_LEAD_COLUMNS))
+    groups = materialize(batch.select("g").distinct(), "affected_groups")
+    merged = staging.merge_duplicate_leads(known.join(groups, "g", "left_semi"))
+    fresh = attribution.attribute(merged, contracts.join(groups, "g", "left_semi"), window_days)
     kept.write(batch_id, fresh.withColumn("_batch", F.lit(batch_id).cast("long")), last_loaded)
     if len(kept.current_paths()) > MERGE_EVERY:
         kept.write(batch_id, kept.read(), last_loaded, merged=True)
@@ -140,13 +117,16 @@ def run_incremental(spark: SparkSession, raw_leads: DataFrame, contracts: DataFr
     load time are passed over. A delivery must therefore be complete before it is applied.
     """
     kept = KeptMart(spark, root)
-    _, done = kept.progress()
+    number, done = kept.progress()
     loaded, part = F.unix_micros("_loaded_at"), F.date_trunc(period, "_loaded_at")
     new = raw_leads if done is None else raw_leads.where(loaded > done)
     ends = new.groupBy(part).agg(F.max(loaded).alias("last")).where("last is not null").orderBy("last").collect()
-    for row in ends:
-        number, done = kept.progress()
-        batch = new.where((loaded <= row["last"]) & (F.lit(True) if done is None else loaded > done))
-        apply_batch(kept, number, batch, contracts, window_days)
+    if ends:
+        leads, contracts = grouped_rows(kept, number, done, new, contracts)
+    for number, row in enumerate(ends, number):
+        known = leads.where(F.col("loaded") <= row["last"])
+        batch = known if done is None else known.where(F.col("loaded") > done)
+        apply_batch(kept, number, known, batch, contracts, row["last"], window_days)
+        done = row["last"]
     out = kept.read()
     return out.select(*attribution.MART_COLUMNS) if out is not None else None

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from leadline.operators import attribution, staging
+from leadline.operators import attribution, restatement, staging
 from leadline.plans import incremental
 from leadline.sources.store import VersionedStore
 from leadline.streaming import leads as streams
@@ -73,6 +73,20 @@ def test_incremental_mart_equals_a_full_rebuild(spark, scratch, monkeypatch):
     assert sorted(map(str, whole.collect())) == want
 
 
+def test_groups_of_customers_are_found_once_for_all_batches(spark, scratch, monkeypatch):
+    calls, find = [], restatement.connected_components
+    monkeypatch.setattr(restatement, "connected_components", lambda links: calls.append(1) or find(links))
+    monkeypatch.setattr(incremental.KeptMart, "staged", lambda kept: pytest.fail("a first call has no earlier rows to read again"))
+    # Contract 80 names a lead of another address, so the two customers are one group.
+    contracts = staging.stage_conversions(spark.createDataFrame(
+        [("80", "3", "ana@post.example", "100", "2024-02-01", "active")],
+        "conversion_id string, lead_id string, email string, premium string, signed_date string, status string"))
+    full = attribution.lead_attribution(staging.stage_leads(spark.createDataFrame(ROWS, RAW)), contracts)
+    got = incremental.run_incremental(spark, spark.createDataFrame(ROWS, RAW), contracts, os.path.join(scratch, "kept"), period="day")
+    assert sorted(map(str, got.collect())) == sorted(map(str, full.select(*attribution.MART_COLUMNS).collect()))
+    assert len(calls) == 1
+
+
 def test_a_stored_table_can_follow_from_its_last_state(spark, scratch):
     store = VersionedStore(spark, scratch)
     assert store.read_table("t") is None
