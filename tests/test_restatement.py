@@ -120,6 +120,15 @@ def test_an_address_with_rows_every_day_costs_no_more_than_its_rows(spark):
     assert len(versions) <= 2 * len(leads)
 
 
+def test_alerts_that_go_on_cost_no_more_than_the_rows(spark):
+    leads = [(str(i), "hub@x.de", "auto", "google", str((START + dt.timedelta(i)).date()), None, START + dt.timedelta(i)) for i in range(90)]
+    versions = restatement.mart_versions(spark.createDataFrame(leads, LEADS), spark.createDataFrame([], HISTORY),
+                                         after=DAYS[50], until=DAYS[89], due_after_days=40).cache()
+    assert versions.count() == len(leads)
+    alerts = restatement.unsigned_leads(versions, DAYS[50], DAYS[89]).collect()
+    assert sorted((r.lead_id, r.alert_date) for r in alerts) == [(i, DAYS[i + 41]) for i in range(10, 49)]
+
+
 def test_empty_tables(spark):
     raw, history = spark.createDataFrame([], LEADS), spark.createDataFrame([], HISTORY)
     versions = restatement.mart_versions(raw, history)
