@@ -129,6 +129,12 @@ def test_alerts_that_go_on_cost_no_more_than_the_rows(spark):
     assert sorted((r.lead_id, r.alert_date) for r in alerts) == [(i, DAYS[i + 41]) for i in range(10, 49)]
 
 
+def test_monthly_runs_do_not_repeat_rows_that_stay(spark):
+    leads = [(str(i), "hub@x.de", "auto", "google", "2024-01-01", None, START + dt.timedelta(30 * i)) for i in range(12)]
+    versions = restatement.mart_versions(spark.createDataFrame(leads, LEADS), spark.createDataFrame([], HISTORY), restatement.monthly_run)
+    assert versions.count() == len(leads)
+
+
 def test_empty_tables(spark):
     raw, history = spark.createDataFrame([], LEADS), spark.createDataFrame([], HISTORY)
     versions = restatement.mart_versions(raw, history)
