@@ -173,3 +173,11 @@ def test_staging_is_independent_of_partitioning(spark, small_root):
     a = staging.merge_duplicate_leads(staging.stage_leads(raw))
     b = staging.merge_duplicate_leads(staging.stage_leads(raw.repartition(7, "email")))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_merging_leads_does_not_sort_the_input_before_it_is_dealt_out(spark, capsys):
+    raw = spark.createDataFrame([("1", "a@x.de", "auto", "google", "2024-01-05", None)],
+                                "lead_id string, email string, vertical string, source string, created_at string, region string")
+    staging.merge_duplicate_leads(staging.stage_leads(raw)).explain()
+    before_exchange = capsys.readouterr().out.split("Exchange", 1)[1]  # a plan is printed from its last step to its first
+    assert "Sort" not in before_exchange and "Aggregate" not in before_exchange
