@@ -18,6 +18,7 @@ from leadline.functions.shapes import display_shape, value_shape
 from leadline.functions.text import clean, clean_lower, domain_part, is_blank, local_part, trimmed
 from leadline.operators.bands import band_join, earlier_pairs, range_join, spread_join
 from leadline.operators.staging import UNKNOWN
+from leadline.sources.checkpoints import materialize
 from leadline.sources.tables import CONTRACT_COLUMNS, LEAD_COLUMNS
 
 LEADS, CONVERSIONS = "leads", "conversions"
@@ -149,12 +150,17 @@ def date_reading(value: Column) -> Column:
 
 
 def date_format_evidence(raw_leads: DataFrame, raw_contracts: DataFrame) -> DataFrame:
-    """Distinct date values per (column, shape, format reading)."""
+    """Distinct date values per (column, shape, format reading).
+
+    Days repeat in many rows. The distinct values are written first, since Spark would move a
+    later filter on the reading down to the rows and try every reading on each of them.
+    """
     values = (raw_leads.select(F.lit("created_at").alias("column_name"), trimmed("created_at").alias("v"))
               .unionByName(raw_contracts.select(F.lit("signed_date").alias("column_name"),
                                                 trimmed("signed_date").alias("v")))
               .where(F.col("v").isNotNull() & (F.col("v") != ""))
               .distinct())
+    values = materialize(values, "date_values")
     return (values.groupBy("column_name", value_shape("v").alias("shape"),
                            date_reading(F.col("v")).alias("format"))
             .agg(F.count(F.lit(1)).alias("distinct_values")))
