@@ -190,3 +190,16 @@ def test_customer_lifecycle(spark):
     assert (got[kim].acquisition_source, got[kim].days_to_return, got[kim].return_source) == ("google", 10, "direct")
     assert (got[lee].conversions, got[lee].has_active_contract, got[lee].returned_after_contract) == (0, False, False)
     assert (got[max_].leads, got[max_].conversions, got[max_].has_active_contract) == (0, 1, False)
+
+
+def plan_of(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_the_mart_is_not_joined_back_to_the_leads(spark, capsys):
+    a = "a@x.example"
+    mart, _ = mart_of(spark, [("1", a, "auto", "google", "2024-06-01", "R"), ("2", a, "auto", "google", "2024-06-05", "R")],
+                      [("30", "1", a, "1", "2024-06-10", "active")])
+    assert mart.count() == 2 and "Join" not in plan_of(mart, capsys)
