@@ -203,3 +203,9 @@ def test_the_mart_is_not_joined_back_to_the_leads(spark, capsys):
     mart, _ = mart_of(spark, [("1", a, "auto", "google", "2024-06-01", "R"), ("2", a, "auto", "google", "2024-06-05", "R")],
                       [("30", "1", a, "1", "2024-06-10", "active")])
     assert mart.count() == 2 and "Join" not in plan_of(mart, capsys)
+
+
+def test_journeys_need_no_join_of_leads(spark, capsys):
+    mart = _mart_rows(spark, [(1, "a", "auto", "google", "2024-01-01", None, False, False, None)])
+    plan = plan_of(journeys.customer_journeys(mart, 40), capsys)
+    assert plan.count("Join") == plan.count("BroadcastNestedLoopJoin") == 1  # the one-row cutoff
