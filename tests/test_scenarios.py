@@ -209,3 +209,10 @@ def test_journeys_need_no_join_of_leads(spark, capsys):
     mart = _mart_rows(spark, [(1, "a", "auto", "google", "2024-01-01", None, False, False, None)])
     plan = plan_of(journeys.customer_journeys(mart, 40), capsys)
     assert plan.count("Join") == plan.count("BroadcastNestedLoopJoin") == 1  # the one-row cutoff
+
+
+def test_leads_of_customers_are_dealt_out_twice(spark, capsys):
+    first = spark.createDataFrame([], "customer_email string, first_contract_date date, first_vertical string")
+    mart = _mart_rows(spark, [(1, "a", "auto", "google", "2024-01-01", None, False, False, None)])
+    plan = plan_of(customers.lead_totals(first.hint("shuffle_merge"), mart), capsys)
+    assert plan.count("Exchange hashpartitioning") == 3  # by day, by e-mail, and the first contracts
