@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
 from leadline import ATTRIBUTION_WINDOW_DAYS
+from leadline.sources.checkpoints import materialize
 
 CATEGORICAL = ["source", "vertical", "region", "month_of_year"]
 OUTPUT_COLUMNS = ["lead_id", "lead_date", "email", "vertical", "source", "region", "propensity"]
@@ -65,7 +66,8 @@ def score(model, features: DataFrame) -> DataFrame:
 
 def lead_conversion_propensity(mart: DataFrame, window_days: int = ATTRIBUTION_WINDOW_DAYS) -> DataFrame:
     """Open leads with their modelled probability of converting; none as long as no lead is settled."""
-    features = lead_features(mart, window_days)
+    # Training reads the features once per categorical column and for the model.
+    features = materialize(lead_features(mart, window_days), "lead_features")
     if features.where(F.col("settled")).isEmpty():
         return features.limit(0).withColumn("propensity", F.lit(None).cast("double")).select(*OUTPUT_COLUMNS)
     model = fit_propensity(features)

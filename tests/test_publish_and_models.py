@@ -75,3 +75,8 @@ def test_propensity_is_calibrated_on_held_out_leads(spark, mid_root):
     row = scored.agg(F.avg("propensity").alias("p"), F.avg("label").alias("y"), F.count("*").alias("n")).collect()[0]
     assert row.n > 100
     assert abs(row.p - row.y) < 0.05
+
+
+def test_propensity_features_are_computed_once(spark, small_root):
+    files = propensity.lead_conversion_propensity(jobs.Inputs(spark, small_root).mart).inputFiles()
+    assert files and all("lead_features" in f for f in files)
