@@ -34,12 +34,14 @@ from leadline.sources.tables import LEAD_COLUMNS
 RAW_LEAD_SCHEMA = text_schema(LEAD_COLUMNS).add("_loaded_at", "timestamp")
 ATTRIBUTES = ("vertical", "source", "region")
 
+#: Bytes of files taken into one micro-batch by default; their number would not do, since every batch has fixed costs.
+BATCH_BYTES = 1 << 30
 
-def raw_lead_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+
+def raw_lead_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Raw lead rows as they arrive in ``source_dir`` (Parquet files, oldest first)."""
-    return (spark.readStream.schema(RAW_LEAD_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source_dir))
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(RAW_LEAD_SCHEMA).option(*limit).parquet(source_dir)
 
 
 def _start(staged: DataFrame, reduce: Callable[[DataFrame], DataFrame], kept_dir: str, progress_dir: str,
@@ -86,7 +88,7 @@ def _lead_parts(source: Callable[[str, str], Column]) -> list[Column]:
 
 
 def merged_leads_query(spark: SparkSession, source_dir: str, kept_dir: str, progress_dir: str,
-                       files_per_trigger: int = 1) -> StreamingQuery:
+                       files_per_trigger: int | None = None) -> StreamingQuery:
     """Starts the stream that keeps the consensus row of every lead id up to date."""
     return _start(stage_leads(raw_lead_stream(spark, source_dir, files_per_trigger)),
                   lambda batch: batch.groupBy("lead_id").agg(*_lead_parts(lambda raw, _: F.col(raw))),
@@ -109,7 +111,7 @@ def read_merged_leads(spark: SparkSession, kept_dir: str) -> DataFrame:
 
 # Daily counts ---------------------------------------------------------------------------
 def daily_lead_counts_query(spark: SparkSession, source_dir: str, kept_dir: str, progress_dir: str,
-                            files_per_trigger: int = 1) -> StreamingQuery:
+                            files_per_trigger: int | None = None) -> StreamingQuery:
     """Starts the stream that counts rows per (creation day, channel, lead id)."""
     staged = stage_leads(raw_lead_stream(spark, source_dir, files_per_trigger)).where("created_at is not null")
     return _start(staged, lambda batch: batch.groupBy("created_at", "source", "lead_id").agg(F.count(F.lit(1)).alias("rows")),

@@ -93,3 +93,11 @@ def test_a_stored_table_can_follow_from_its_last_state(spark, scratch):
     store.replace_table("t", spark.range(3))
     stored = store.replace_table("t", store.read_table("t").selectExpr("id + 1 as id"))
     assert sorted(r.id for r in store.read_table("t").collect()) == sorted(r.id for r in stored.collect()) == [1, 2, 3]
+
+
+def test_small_files_are_taken_in_together(spark, scratch):
+    source, kept = os.path.join(scratch, "files"), os.path.join(scratch, "kept")
+    row = ("1", "a@x.example", "auto", "google", "2024-01-05", None, dt.datetime(2024, 1, 6))  # made up for the test
+    spark.createDataFrame([row] * 6, streams.RAW_LEAD_SCHEMA).repartition(6).write.parquet(source)
+    assert streams.follow_merged_leads(spark, source, kept, os.path.join(scratch, "progress")).count() == 1
+    assert len([d for d in os.listdir(os.path.join(kept, "parts")) if d.startswith("batch_id=")]) == 1
