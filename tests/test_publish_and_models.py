@@ -80,3 +80,8 @@ def test_propensity_is_calibrated_on_held_out_leads(spark, mid_root):
 def test_propensity_features_are_computed_once(spark, small_root):
     files = propensity.lead_conversion_propensity(jobs.Inputs(spark, small_root).mart).inputFiles()
     assert files and all("lead_features" in f for f in files)
+
+
+def test_reports_on_the_mart_do_not_store_the_staged_leads(spark, small_root):
+    inputs = jobs.Inputs(spark, small_root, shared=True)
+    assert not inputs.mart.isEmpty() and not {"leads", "merged"} & set(inputs._cache)
