@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from leadline import ATTRIBUTION_WINDOW_DAYS
 from leadline.operators import attribution, staging
-from leadline.operators.bands import band_join
 from leadline.operators.components import connected_components
 from leadline.operators.kpis import MONEY_SUM
 from leadline.sources.checkpoints import materialize
@@ -154,10 +153,16 @@ def _next_contracts(free: DataFrame, linked: DataFrame, window_days: int) -> Dat
     contract = F.struct("conversion_id", "lead_id", "premium", "contract_status")
     days = _over_time(linked.withColumn("email", F.col("contract_email")).where(usable.format("signed_date")),
                       ["email", "vertical", "signed_date"], contract, F.array_min)
-    lead_days = free.where(usable.format("lead_date")).select("email", "vertical", "lead_date").distinct()
-    pairs = band_join(days, lead_days, ["email", "vertical"], "signed_date", "lead_date", -window_days, 0)
-    dated = pairs.select("email", "vertical", F.col("r_lead_date").alias("lead_date"),
-                         F.col("l_signed_date").alias("signed_date"), F.explode("l_spans").alias("s"))
+    # Both sides are dealt out by stretches of a window's length; days that repeat are dropped where the join finds them.
+    def stretch(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / F.lit(window_days + 1))
+
+    signed, place = F.col("signed_date"), ["email", "vertical", "stretch"]
+    lead_days = free.where(usable.format("lead_date")).select(
+        "email", "vertical", "lead_date", stretch(F.col("lead_date")).alias("stretch")).repartition(*place).distinct()
+    near = days.withColumn("stretch", F.explode(F.sequence(stretch(F.date_sub(signed, window_days)), stretch(signed))))
+    dated = lead_days.join(near, place).where(F.datediff("signed_date", "lead_date").between(0, window_days)).select(
+        "email", "vertical", "lead_date", "signed_date", F.explode("spans").alias("s"))
     return _over_time(dated.select("*", "s.*"), ["email", "vertical", "lead_date"], F.struct("signed_date", "v.*"), F.array_min)
 
 
@@ -287,9 +292,11 @@ def unsigned_leads(versions: DataFrame, after: dt.date | None = None, until: dt.
     closed = F.greatest("run_from", F.date_add("lead_date", window_days + 1))
     due = versions.where("lead_date is not null").withColumn("alert_date", closed).where(
         F.col("run_to").isNull() | (F.col("alert_date") < F.col("run_to")))
-    first = due.groupBy("lead_id").agg(F.min("alert_date").alias("alert_date"), F.min_by(
+    if until is not None:
+        due = due.where(F.col("alert_date") <= F.lit(until))
+    # Most leads have one version, so rows are dealt out as they are instead of being sorted for a partial aggregation.
+    first = due.repartition("lead_id").groupBy("lead_id").agg(F.min("alert_date").alias("alert_date"), F.min_by(
         F.struct("is_converted", "lead_date", "email", "vertical", "source"), "alert_date").alias("then"))
-    in_range = ((F.lit(True) if after is None else F.col("alert_date") > F.lit(after))
-                & (F.lit(True) if until is None else F.col("alert_date") <= F.lit(until)))
-    return first.where(in_range & ~F.col("then.is_converted")).select(
+    is_new = F.lit(True) if after is None else F.col("alert_date") > F.lit(after)
+    return first.where(is_new & ~F.col("then.is_converted")).select(
         "lead_id", "alert_date", "then.lead_date", "then.email", "then.vertical", "then.source")

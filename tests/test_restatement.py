@@ -140,3 +140,21 @@ def test_empty_tables(spark):
     versions = restatement.mart_versions(raw, history)
     assert restatement.kpi_changes(versions).isEmpty() and restatement.unsigned_leads(versions).isEmpty()
     assert restatement.monthly_reports(versions, dt.date(2024, 1, 1), dt.date(2024, 3, 1)).isEmpty()
+
+
+def test_days_of_leads_are_dealt_out_once_to_meet_their_contracts(spark):
+    free = spark.createDataFrame([("a@x.de", "auto", dt.date(2024, 1, 1))] * 2, "email string, vertical string, lead_date date")
+    linked = spark.createDataFrame(
+        [("a@x.de", "auto", dt.date(2024, 1, 9), 1, 5, Decimal(1), "active", dt.date(2024, 1, 10), None)],
+        "contract_email string, vertical string, signed_date date, conversion_id bigint, lead_id bigint, premium decimal(12,2), "
+        "contract_status string, run_from date, run_to date")
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        found = restatement._next_contracts(free, linked, 40)
+        # One for the days of leads, two for those of contracts, one for the result.
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 4
+        assert [(r.lead_date, r.spans[0].v.conversion_id) for r in found.collect()] == [(dt.date(2024, 1, 1), 1)]
+    finally:
+        spark.conf.set(broadcast, before)
