@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from leadline.sources.checkpoints import COMPRESSION
+
 PUBLISHED_SCHEMA = "run_id string, version_path string, published_at timestamp"
 CURRENT_SCHEMA = "table_name string, path string, written_at timestamp"
 AUDIT_SCHEMA = "run_id string, attempt string, table_name string, row_count bigint, recorded_at timestamp"
@@ -42,7 +44,7 @@ class VersionedStore:
     def write_table(self, version_path: str, name: str, df: DataFrame) -> DataFrame:
         """Writes one table of an attempt and returns it read back from storage."""
         path = os.path.join(version_path, name)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
         return self.spark.read.parquet(path)
 
     def replace_table(self, name: str, df: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ class VersionedStore:
         may be computed from its own last state, and a stop half-way changes nothing.
         """
         path = os.path.join(self.root, "tables", name, uuid.uuid4().hex)
-        df.write.parquet(path)
+        df.write.parquet(path, compression=COMPRESSION)
         now = dt.datetime.now(dt.timezone.utc)
         (self.spark.createDataFrame([(name, path, now)], CURRENT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_current")))

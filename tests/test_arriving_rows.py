@@ -12,6 +12,7 @@ import pytest
 
 from leadline.operators import attribution, restatement, staging
 from leadline.plans import incremental
+from leadline.sources.checkpoints import materialize
 from leadline.sources.store import VersionedStore
 from leadline.streaming import leads as streams
 
@@ -101,3 +102,9 @@ def test_small_files_are_taken_in_together(spark, scratch):
     spark.createDataFrame([row] * 6, streams.RAW_LEAD_SCHEMA).repartition(6).write.parquet(source)
     assert streams.follow_merged_leads(spark, source, kept, os.path.join(scratch, "progress")).count() == 1
     assert len([d for d in os.listdir(os.path.join(kept, "parts")) if d.startswith("batch_id=")]) == 1
+
+
+def test_stored_tables_are_well_compressed(spark, scratch):
+    tables = [materialize(spark.range(3)), VersionedStore(spark, scratch).replace_table("t", spark.range(3)),
+              VersionedStore(spark, scratch).write_table(os.path.join(scratch, "v"), "t", spark.range(3))]
+    assert all(name.endswith(".zstd.parquet") for t in tables for name in t.inputFiles())
