@@ -73,11 +73,11 @@ def kept_rows(spark: SparkSession, kept_dir: str) -> DataFrame:
     return parts.where(F.col("batch_id") > F.lit(-1 if last is None else last)).unionByName(table)
 
 
-def fold(spark: SparkSession, kept_dir: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Merges everything kept into one row per key; one log entry makes the new table count."""
+def fold(spark: SparkSession, kept_dir: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merges everything kept into one row per key and returns it; one log entry makes the new table count."""
     rows = kept_rows(spark, kept_dir)
     last = rows.agg(F.max("batch_id")).first()[0]
-    VersionedStore(spark, kept_dir).replace_table(FOLDED, combine(rows).withColumn("batch_id", F.lit(last).cast("long")))
+    return VersionedStore(spark, kept_dir).replace_table(FOLDED, combine(rows).withColumn("batch_id", F.lit(last).cast("long")))
 
 
 # Consensus rows -------------------------------------------------------------------------
@@ -99,14 +99,18 @@ def combine_leads(kept: DataFrame) -> DataFrame:
     return kept.groupBy("lead_id").agg(*_lead_parts(lambda _, part: F.col(part)))
 
 
-def read_merged_leads(spark: SparkSession, kept_dir: str) -> DataFrame:
-    """One consensus row per lead id over everything that has arrived."""
+def consensus_rows(combined: DataFrame) -> DataFrame:
+    """The consensus row of every lead id from its one combined row."""
     def consensus(c: str) -> Column:
         low, high = F.col(f"{c}_min"), F.col(f"{c}_max")
         return F.coalesce(F.when(low == high, low), F.lit(UNKNOWN)).alias(c)
 
-    return combine_leads(kept_rows(spark, kept_dir)).select(
-        "lead_id", "email", "lead_date", *[consensus(c) for c in ATTRIBUTES])
+    return combined.select("lead_id", "email", "lead_date", *[consensus(c) for c in ATTRIBUTES])
+
+
+def read_merged_leads(spark: SparkSession, kept_dir: str) -> DataFrame:
+    """One consensus row per lead id over everything that has arrived."""
+    return consensus_rows(combine_leads(kept_rows(spark, kept_dir)))
 
 
 # Daily counts ---------------------------------------------------------------------------
@@ -122,10 +126,15 @@ def combine_counts(kept: DataFrame) -> DataFrame:
     return kept.groupBy("created_at", "source", "lead_id").agg(F.sum("rows").alias("rows"))
 
 
+def counts_per_day(combined: DataFrame) -> DataFrame:
+    """Rows and distinct lead ids per (creation day, channel) from one combined row per lead id."""
+    return combined.groupBy("created_at", "source").agg(
+        F.sum("rows").cast("long").alias("lead_rows"), F.count("lead_id").alias("lead_ids"))
+
+
 def read_daily_lead_counts(spark: SparkSession, kept_dir: str) -> DataFrame:
     """Rows and distinct lead ids per (creation day, channel) over everything that has arrived."""
-    return (combine_counts(kept_rows(spark, kept_dir)).groupBy("created_at", "source")
-            .agg(F.sum("rows").cast("long").alias("lead_rows"), F.count("lead_id").alias("lead_ids")))
+    return counts_per_day(combine_counts(kept_rows(spark, kept_dir)))
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -139,12 +148,10 @@ def run_to_end(query: StreamingQuery) -> None:
 def follow_merged_leads(spark: SparkSession, source_dir: str, kept_dir: str, progress_dir: str) -> DataFrame:
     """Takes in what has arrived since the last call and returns the consensus rows."""
     run_to_end(merged_leads_query(spark, source_dir, kept_dir, progress_dir))
-    fold(spark, kept_dir, combine_leads)
-    return read_merged_leads(spark, kept_dir)
+    return consensus_rows(fold(spark, kept_dir, combine_leads))
 
 
 def follow_daily_lead_counts(spark: SparkSession, source_dir: str, kept_dir: str, progress_dir: str) -> DataFrame:
     """Takes in what has arrived since the last call and returns the daily counts."""
     run_to_end(daily_lead_counts_query(spark, source_dir, kept_dir, progress_dir))
-    fold(spark, kept_dir, combine_counts)
-    return read_daily_lead_counts(spark, kept_dir)
+    return counts_per_day(fold(spark, kept_dir, combine_counts))

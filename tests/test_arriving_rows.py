@@ -104,6 +104,15 @@ def test_small_files_are_taken_in_together(spark, scratch):
     assert len([d for d in os.listdir(os.path.join(kept, "parts")) if d.startswith("batch_id=")]) == 1
 
 
+def test_results_come_from_the_kept_table_without_merging_it_again(spark, scratch):
+    source = os.path.join(scratch, "files")
+    arrive(spark, source, ROWS, "all")
+    merged = streams.follow_merged_leads(spark, f"{source}/*", os.path.join(scratch, "m"), os.path.join(scratch, "m-progress"))
+    counted = streams.follow_daily_lead_counts(spark, f"{source}/*", os.path.join(scratch, "c"), os.path.join(scratch, "c-progress"))
+    exchanges = [t._jdf.queryExecution().executedPlan().toString().count("Exchange ") for t in (merged, counted)]
+    assert exchanges == [0, 1]
+
+
 def test_stored_tables_are_well_compressed(spark, scratch):
     tables = [materialize(spark.range(3)), VersionedStore(spark, scratch).replace_table("t", spark.range(3)),
               VersionedStore(spark, scratch).write_table(os.path.join(scratch, "v"), "t", spark.range(3))]
